@@ -172,3 +172,55 @@ def filter_combined(
 
 def conform_log_schema(spark: SparkSession, tables: str) -> DataFrame:
     return _log(spark, tables)
+
+
+# ---------------------------------------------------------------- snapshots
+
+from slowlens.operators import cursor_rule as CR
+from slowlens.operators import polls as PL
+from slowlens.sources.tables import read_snapshots
+
+
+def _snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    return read_snapshots(spark, tables)
+
+
+def snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:
+    return PL.snapshot_scan(_snapshots(spark, tables))
+
+
+def skip_failed_polls(spark: SparkSession, tables: str) -> DataFrame:
+    return PL.skip_failed_polls(_snapshots(spark, tables))
+
+
+def newest_per_poll(spark: SparkSession, tables: str, n: int = PL.DEFAULT_BATCH_SIZE) -> DataFrame:
+    return PL.newest_per_poll(_snapshots(spark, tables), n)
+
+
+def poll_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return PL.poll_summary(_snapshots(spark, tables))
+
+
+def failed_polls(spark: SparkSession, tables: str) -> DataFrame:
+    return PL.failed_polls(_snapshots(spark, tables))
+
+
+def new_entries(spark: SparkSession, tables: str) -> DataFrame:
+    return CR.new_entries(_snapshots(spark, tables))
+
+
+def counter_resets(spark: SparkSession, tables: str) -> DataFrame:
+    return CR.counter_resets(_snapshots(spark, tables))
+
+
+def capture_loss(spark: SparkSession, tables: str) -> DataFrame:
+    return CR.capture_loss(_snapshots(spark, tables))
+
+
+def missed_resets(spark: SparkSession, tables: str) -> DataFrame:
+    return CR.missed_resets(_snapshots(spark, tables))
+
+
+def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
+    return PL.merged_new_entries(_snapshots(spark, tables))

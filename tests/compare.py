@@ -26,7 +26,7 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
