@@ -224,3 +224,162 @@ def missed_resets(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
     return PL.merged_new_entries(_snapshots(spark, tables))
+
+
+# ---------------------------------------------------------------- registry and cursors
+
+from slowlens.operators import normalize as NZ
+from slowlens.plans import ingest as IN
+from slowlens.schemas import LOG_COLUMNS, REGISTRY as RG_SCHEMA
+from slowlens.session import cut_lineage, fresh_dir
+from slowlens.sources import archive as AR
+from slowlens.sources import cursors as CU
+from slowlens.sources import log_table as LT
+from slowlens.sources import registry as RG
+from slowlens.sources.tables import read_archive_lines, read_cluster_configs, read_exporter_state
+
+
+def _registry(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    return RG.cluster_registry(read_cluster_configs(spark, tables))
+
+
+def _imported_cursors(spark: SparkSession, tables: str) -> DataFrame:
+    return CU.import_cursors(read_exporter_state(spark, tables), _registry(spark, tables))
+
+
+def cluster_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """The registry, written as a small table and read back."""
+    path = fresh_dir(spark, "registry")
+    _registry(spark, tables).coalesce(1).write.parquet(path)
+    return spark.read.schema(RG_SCHEMA).parquet(path)
+
+
+def validate_registry(spark: SparkSession, tables: str, identity_auth: bool = False) -> DataFrame:
+    return RG.validate_registry(_registry(spark, tables), identity_auth)
+
+
+def cursor_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Saved cursor files imported into one cursor table, written and read back."""
+    root = fresh_dir(spark, "cursors")
+    CU.write_cursor_table(_imported_cursors(spark, tables), root)
+    return CU.read_cursor_table(spark, root)
+
+
+def advance_cursors(spark: SparkSession, tables: str) -> DataFrame:
+    """Cursors after all landed polls, from the saved ones; written as a new table version."""
+    root = fresh_dir(spark, "cursors")
+    cursors = CR.advance_cursors(_snapshots(spark, tables), _imported_cursors(spark, tables))
+    CU.write_cursor_table(cursors, root)
+    return CU.read_cursor_table(spark, root)
+
+
+def resume_from_cursors(spark: SparkSession, tables: str) -> DataFrame:
+    return CR.new_entries(_snapshots(spark, tables), _imported_cursors(spark, tables))
+
+
+def cursor_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Advanced cursors as one state document per endpoint, written and read back."""
+    path = fresh_dir(spark, "state-documents")
+    cursors = CR.advance_cursors(_snapshots(spark, tables), _imported_cursors(spark, tables))
+    CU.cursor_documents(cursors).write.parquet(path)
+    return spark.read.schema("endpoint string, body string").parquet(path)
+
+
+def label_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return NZ.labelled_rows(_snapshots(spark, tables), _registry(spark, tables))
+
+
+def normalize_entries(spark: SparkSession, tables: str) -> DataFrame:
+    return NZ.normalize_entries(_snapshots(spark, tables), _registry(spark, tables))
+
+
+def unregistered_endpoints(spark: SparkSession, tables: str) -> DataFrame:
+    return PL.unregistered_endpoints(_snapshots(spark, tables), _registry(spark, tables))
+
+
+# ---------------------------------------------------------------- archive and log table
+
+
+def _archive(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    use_utc(spark)
+    return AR.archive_scan(read_archive_lines(spark, tables))
+
+
+def archive_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed records of the archive files; damaged lines go to a quarantine folder."""
+    records, quarantine = _archive(spark, tables)
+    quarantine.write.parquet(fresh_dir(spark, "archive-quarantine"))
+    return records
+
+
+def to_log_rows(spark: SparkSession, tables: str) -> DataFrame:
+    records, _ = _archive(spark, tables)
+    return AR.records_to_log_rows(records)
+
+
+def archive_append(spark: SparkSession, tables: str) -> DataFrame:
+    """New entries appended as JSON lines to a fresh archive folder, read back."""
+    path = fresh_dir(spark, "archive")
+    labelled = NZ.label_clusters(CR.new_entries(_snapshots(spark, tables)), _registry(spark, tables))
+    AR.append_archive(NZ.archive_records(labelled), path)
+    return AR.read_archive(spark, path)
+
+
+def log_table_append(spark: SparkSession, tables: str) -> DataFrame:
+    """Every slow_log row appended to a fresh table partitioned by event date, read back."""
+    path = fresh_dir(spark, "log-table")
+    LT.append_log(_log(spark, tables), path)
+    return LT.read_log_table(spark, path)
+
+
+def log_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """Repeated deliveries removed; the table's date partitions replaced with the kept rows."""
+    path = fresh_dir(spark, "log-table")
+    LT.append_log(_log(spark, tables), path)
+    LT.replace_partitions(LT.compact_log(LT.read_log_table(spark, path)), path)
+    return LT.read_log_table(spark, path).select(*LOG_COLUMNS)
+
+
+def log_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Newly landed entries merged into a copy of the log table; returns the inserted rows."""
+    path = fresh_dir(spark, "log-table")
+    LT.append_log(_log(spark, tables), path)
+    labelled = NZ.label_clusters(CR.new_entries(_snapshots(spark, tables)), _registry(spark, tables))
+    inserted = cut_lineage(LT.upsert_candidates(NZ.log_rows_from_entries(labelled), LT.read_log_table(spark, path)))
+    LT.append_log(inserted, path)
+    return inserted
+
+
+def archive_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Archived entries the log table never received, appended to a table folder."""
+    records, quarantine = _archive(spark, tables)
+    quarantine.write.parquet(fresh_dir(spark, "archive-quarantine"))
+    missing = cut_lineage(LT.missing_records(AR.records_to_log_rows(records, keep_position=False), _log(spark, tables)))
+    LT.append_log(missing, fresh_dir(spark, "log-table"))
+    return missing
+
+
+def sink_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    records, _ = _archive(spark, tables)
+    return LT.reconcile(AR.records_to_log_rows(records, keep_position=False), _log(spark, tables))
+
+
+def fleet_ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole-fleet batch ingestion into fresh archive, table, cursor and reset folders."""
+    out = IN.ingest_batch(
+        _snapshots(spark, tables),
+        _registry(spark, tables),
+        _imported_cursors(spark, tables),
+        archive_path=fresh_dir(spark, "archive"),
+        table_path=fresh_dir(spark, "log-table"),
+        cursor_path=fresh_dir(spark, "cursors"),
+        resets_path=fresh_dir(spark, "counter-resets"),
+    )
+    if out.table_error is None:
+        return LT.read_log_table(spark, out.table_path).select(*LOG_COLUMNS)
+    return NZ.log_rows_from_entries(out.entries)
+
+
+def snapshot_top_commands(spark: SparkSession, tables: str) -> DataFrame:
+    return IN.snapshot_top_commands(_snapshots(spark, tables))

@@ -128,3 +128,17 @@ SELECT endpoint, poll_seq,
        node, id, start_time
 FROM n
 """
+
+
+def unregistered_endpoints(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
+    """Polled endpoints that no deployment lists, with landed volume and time span.
+
+    Failed polls count too. Registry entries with an empty host match nothing.
+    """
+    known = registry.where((F.col("redis_host") != "") & F.col("endpoint").isNotNull()).select("endpoint").distinct()
+    per_endpoint = distinct_rows(snapshots).groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("snapshot_rows"),
+        F.min("polled_at").alias("first_polled_at"),
+        F.max("polled_at").alias("last_polled_at"),
+    )
+    return per_endpoint.join(known, "endpoint", "left_anti")
