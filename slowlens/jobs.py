@@ -230,7 +230,7 @@ def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 from slowlens.operators import normalize as NZ
 from slowlens.plans import ingest as IN
-from slowlens.schemas import LOG_COLUMNS, REGISTRY as RG_SCHEMA
+from slowlens.schemas import LOG_COLUMNS, REGISTRY as RG_SCHEMA, RESET as RESET_SCHEMA
 from slowlens.session import cut_lineage, fresh_dir
 from slowlens.sources import archive as AR
 from slowlens.sources import cursors as CU
@@ -383,3 +383,54 @@ def fleet_ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_top_commands(spark: SparkSession, tables: str) -> DataFrame:
     return IN.snapshot_top_commands(_snapshots(spark, tables))
+
+
+# ---------------------------------------------------------------- streaming
+
+from slowlens.streaming import cursor_state as CS
+from slowlens.streaming import ingest as SI
+from slowlens.streaming import trends as ST
+from slowlens.sources.tables import table_path
+
+
+def stream_new_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed snapshots replayed as a stream; new entries written, then read back."""
+    use_utc(spark)
+    out, chk = fresh_dir(spark, "stream-entries"), fresh_dir(spark, "stream-entries-checkpoint")
+    q = SI.start_new_entries(SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots")), out, chk)
+    q.awaitTermination()
+    return spark.read.schema(CS.ENTRY_SCHEMA).parquet(out)
+
+
+def stream_reset_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    out, chk = fresh_dir(spark, "stream-resets"), fresh_dir(spark, "stream-resets-checkpoint")
+    q = SI.start_reset_alerts(SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots")), out, chk)
+    q.awaitTermination()
+    return spark.read.schema(RESET_SCHEMA).parquet(out)
+
+
+def stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Snapshots to archive, then archive to log table, as two streaming queries."""
+    use_utc(spark)
+    archive, table = fresh_dir(spark, "stream-archive"), fresh_dir(spark, "stream-log-table")
+    snaps = SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots"))
+    SI.start_archive(snaps, _registry(spark, tables), archive, fresh_dir(spark, "stream-archive-checkpoint")).awaitTermination()
+    SI.start_table(spark, archive, table, fresh_dir(spark, "stream-table-checkpoint")).awaitTermination()
+    return LT.read_log_table(spark, table).select(*LOG_COLUMNS)
+
+
+def stream_count_trend(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    out = fresh_dir(spark, "stream-count-trend")
+    log = ST.log_stream(spark, table_path(tables, "slow_log"))
+    ST.start_trend(ST.live_counts(log), out, fresh_dir(spark, "stream-count-trend-checkpoint")).awaitTermination()
+    return ST.read_trend(spark, out, "ClusterName string, TimeGenerated timestamp, Count bigint")
+
+
+def stream_duration_trend(spark: SparkSession, tables: str) -> DataFrame:
+    use_utc(spark)
+    out = fresh_dir(spark, "stream-duration-trend")
+    log = ST.log_stream(spark, table_path(tables, "slow_log"))
+    ST.start_trend(ST.live_mean_durations(log), out, fresh_dir(spark, "stream-duration-trend-checkpoint")).awaitTermination()
+    return ST.read_trend(spark, out, "ClusterName string, TimeGenerated timestamp, AvgDuration_ms double")

@@ -13,6 +13,19 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A glob that matches exactly ``path``.
+
+    The file stream source only takes folders or globs; this lets a stream
+    read a landing folder or a single landed file alike.
+    """
+    p = path.rstrip("/")
+    special = set("[]{}*?\\")
+    if not p or any(ch in special for ch in p[-1:]):
+        return p
+    return f"{p[:-1]}[{p[-1]}]"
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema (never inferred)."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))

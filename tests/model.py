@@ -202,3 +202,26 @@ def valid_archive_line(line: str):
 
 def parse_iso(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(UTC)
+
+
+def stream_rule(rows: list[dict]):
+    """The streaming cursor rule: polls in landing order, late polls add nothing.
+
+    Returns (emitted rows, reset alerts).
+    """
+    emitted, alerts = [], []
+    for shard, polls in polls_by_shard(rows).items():
+        order = sorted(polls, key=lambda seq: (min(r["landed_at"] for r in polls[seq]), seq))
+        c, last = -1, None
+        for seq in order:
+            if last is not None and seq <= last:
+                continue
+            batch = polls[seq]
+            m = max(r["id"] for r in batch)
+            if m < c:
+                alerts.append((shard[0], shard[1], seq, m, c))
+                emitted.extend(batch)
+            else:
+                emitted.extend(r for r in batch if r["id"] > c)
+            c, last = m, seq
+    return emitted, alerts
