@@ -18,11 +18,33 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slowlens.operators import cursor_rule as CR
 from slowlens.operators import filters as flt
+from slowlens.operators import normalize as NZ
+from slowlens.operators import polls as PL
 from slowlens.operators.filters import Filters, day_end_after_newest
+from slowlens.plans import ingest as IN
 from slowlens.plans import reports as R
-from slowlens.session import use_utc
-from slowlens.sources.tables import read_log_conformed
+from slowlens.plans.dashboard import refresh_as_rows
+from slowlens.schemas import LOG_COLUMNS
+from slowlens.schemas import REGISTRY as RG_SCHEMA
+from slowlens.schemas import RESET as RESET_SCHEMA
+from slowlens.session import cut_lineage, fresh_dir, use_utc
+from slowlens.sources import archive as AR
+from slowlens.sources import cursors as CU
+from slowlens.sources import log_table as LT
+from slowlens.sources import registry as RG
+from slowlens.sources.tables import (
+    read_archive_lines,
+    read_cluster_configs,
+    read_exporter_state,
+    read_log_conformed,
+    read_snapshots,
+    table_path,
+)
+from slowlens.streaming import cursor_state as CS
+from slowlens.streaming import ingest as SI
+from slowlens.streaming import trends as ST
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
@@ -174,11 +196,13 @@ def conform_log_schema(spark: SparkSession, tables: str) -> DataFrame:
     return _log(spark, tables)
 
 
-# ---------------------------------------------------------------- snapshots
+def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The twelve filtered reports of the last whole day of data, as (report, row) lines."""
+    log = _log(spark, tables)
+    return refresh_as_rows(log, default_filters(log))
 
-from slowlens.operators import cursor_rule as CR
-from slowlens.operators import polls as PL
-from slowlens.sources.tables import read_snapshots
+
+# ---------------------------------------------------------------- snapshots
 
 
 def _snapshots(spark: SparkSession, tables: str) -> DataFrame:
@@ -228,16 +252,6 @@ def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registry and cursors
 
-from slowlens.operators import normalize as NZ
-from slowlens.plans import ingest as IN
-from slowlens.schemas import LOG_COLUMNS, REGISTRY as RG_SCHEMA, RESET as RESET_SCHEMA
-from slowlens.session import cut_lineage, fresh_dir
-from slowlens.sources import archive as AR
-from slowlens.sources import cursors as CU
-from slowlens.sources import log_table as LT
-from slowlens.sources import registry as RG
-from slowlens.sources.tables import read_archive_lines, read_cluster_configs, read_exporter_state
-
 
 def _registry(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
@@ -387,11 +401,6 @@ def snapshot_top_commands(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-from slowlens.streaming import cursor_state as CS
-from slowlens.streaming import ingest as SI
-from slowlens.streaming import trends as ST
-from slowlens.sources.tables import table_path
-
 
 def stream_new_entries(spark: SparkSession, tables: str) -> DataFrame:
     """The landed snapshots replayed as a stream; new entries written, then read back."""

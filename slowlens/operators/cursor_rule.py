@@ -121,15 +121,41 @@ def is_new(id_col: Column | str = "id") -> Column:
     return F.col("is_reset") | (i > F.col("last_id"))
 
 
+def rows_by_poll(snapshots: DataFrame) -> DataFrame:
+    """``endpoint, node, poll_seq, rows``: each successful poll's distinct entries.
+
+    ``collect_set`` is a partial aggregate, so copies collapse in the map
+    tasks, and the single shuffle lands the rows already partitioned by poll
+    for the join with the cursor table. A poll holds at most one reply of the
+    server's slow log, so every set is small.
+    """
+    ok = snapshots.where(F.col("error").isNull() & F.col("id").isNotNull())
+    payload = [c for c in ENTRY_COLUMNS if c not in POLL]
+    return ok.groupBy(*POLL).agg(F.collect_set(F.struct(*payload)).alias("rows"))
+
+
 def annotated_entries(
     snapshots: DataFrame,
     seeds: DataFrame | None = None,
     polls_per_block: int = POLLS_PER_BLOCK,
+    only_new: bool = False,
 ) -> DataFrame:
     """Distinct entries with their poll's ``max_id``, ``min_id``, ``last_id``,
-    ``prev_poll_seq``, ``is_first`` and ``is_reset``."""
+    ``prev_poll_seq``, ``is_first`` and ``is_reset``.
+
+    With ``only_new``, entries the cursor rule drops are removed before the
+    poll's row set is exploded.
+    """
     polls = with_previous_poll(poll_stats(snapshots), seeds, polls_per_block)
-    return entries(snapshots).join(polls, POLL, "inner")
+    joined = rows_by_poll(snapshots).join(polls, POLL, "inner")
+    rows = F.col("rows")
+    if only_new:
+        rows = F.filter(rows, lambda r: F.col("is_reset") | (r["id"] > F.col("last_id")))
+    exploded = joined.select("*", F.explode(rows).alias("_r")).drop("rows")
+    payload = [c for c in ENTRY_COLUMNS if c not in POLL]
+    return exploded.select(
+        *POLL, *[F.col(f"_r.{c}").alias(c) for c in payload], *[c for c in polls.columns if c not in POLL]
+    ).select(*ENTRY_COLUMNS, *[c for c in polls.columns if c not in POLL])
 
 
 def new_entries(
@@ -138,8 +164,7 @@ def new_entries(
     polls_per_block: int = POLLS_PER_BLOCK,
 ) -> DataFrame:
     """Each entry once (or again after a counter reset), raw columns unchanged."""
-    a = annotated_entries(snapshots, seeds, polls_per_block)
-    return a.where(is_new()).select(*ENTRY_COLUMNS)
+    return annotated_entries(snapshots, seeds, polls_per_block, only_new=True).select(*ENTRY_COLUMNS)
 
 
 def counter_resets(snapshots: DataFrame, seeds: DataFrame | None = None) -> DataFrame:

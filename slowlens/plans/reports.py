@@ -38,7 +38,7 @@ def _filtered(log: DataFrame, filters: Filters | None) -> DataFrame:
     return log if filters is None else filters.apply(log)
 
 
-def _default_grain(filters: Filters | None) -> int:
+def default_grain(filters: Filters | None) -> int:
     """Bin width by range length, as the dashboard picks it automatically."""
     if filters is None or filters.start is None or filters.end is None:
         return TREND_GRAIN_S
@@ -173,7 +173,7 @@ def cluster_counts(log: DataFrame, filters: Filters | None = None) -> DataFrame:
 def count_trend(log: DataFrame, filters: Filters | None = None, grain_s: int | None = None) -> DataFrame:
     """Rows per cluster and epoch-aligned time bin; empty bins are absent."""
     f = _filtered(log, filters)
-    g = grain_s or _default_grain(filters)
+    g = grain_s or default_grain(filters)
     return f.groupBy("ClusterName", time_bin("TimeGenerated", g).alias("TimeGenerated")).agg(
         F.count(F.lit(1)).alias("Count")
     )
@@ -182,7 +182,7 @@ def count_trend(log: DataFrame, filters: Filters | None = None, grain_s: int | N
 def duration_trend(log: DataFrame, filters: Filters | None = None, grain_s: int | None = None) -> DataFrame:
     """Mean duration per cluster and epoch-aligned time bin."""
     f = _filtered(log, filters)
-    g = grain_s or _default_grain(filters)
+    g = grain_s or default_grain(filters)
     return (
         f.groupBy("ClusterName", time_bin("TimeGenerated", g).alias("TimeGenerated"))
         .agg(
