@@ -192,19 +192,17 @@ def missed_resets(snapshots: DataFrame) -> DataFrame:
     non-empty poll has a different (non-null) start time there, meaning the
     entry under that id is a different one. ``skipped`` counts the poll's rows
     at or below the cursor, which the rule drops.
+
+    The previous occurrence of each id comes from a ``lag`` over
+    (endpoint, node, id) on the same annotated rows, so the rows are gathered
+    once and shuffled once more; no self-join.
     """
-    a = annotated_entries(snapshots).where(~F.col("is_first") & ~F.col("is_reset"))
-    every = entries(snapshots).select(*SHARD, "id", "poll_seq", "start_time")
-    # Previous occurrence of the same id on the same shard, by poll order.
+    a = annotated_entries(snapshots).select(*POLL, "id", "start_time", "last_id", "max_id", "prev_poll_seq", "is_first", "is_reset")
     by_id = Window.partitionBy(*SHARD, "id").orderBy("poll_seq")
-    prior = every.select(
-        *SHARD,
-        "id",
-        "poll_seq",
-        F.lag("poll_seq").over(by_id).alias("_seen_seq"),
-        F.lag("start_time").over(by_id).alias("_seen_start"),
+    a = a.withColumn("_seen_seq", F.lag("poll_seq").over(by_id)).withColumn(
+        "_seen_start", F.lag("start_time").over(by_id)
     )
-    a = a.join(prior, [*SHARD, "id", "poll_seq"], "left")
+    a = a.where(~F.col("is_first") & ~F.col("is_reset"))
     changed = (
         (F.col("_seen_seq") == F.col("prev_poll_seq"))
         & F.col("start_time").isNotNull()
@@ -212,8 +210,8 @@ def missed_resets(snapshots: DataFrame) -> DataFrame:
         & (F.col("start_time") != F.col("_seen_start"))
     )
     per_poll = a.groupBy(*POLL).agg(
-        F.first("last_id").alias("last_id"),
-        F.first("max_id").alias("max_id"),
+        F.max("last_id").alias("last_id"),
+        F.max("max_id").alias("max_id"),
         F.max(changed.cast("int")).alias("_changed"),
         F.sum((F.col("id") <= F.col("last_id")).cast("long")).alias("skipped"),
     )

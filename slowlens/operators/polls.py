@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slowlens.operators.cursor_rule import POLL, SHARD, distinct_rows, entries, new_entries, successful
+from slowlens.operators.cursor_rule import POLL, SHARD, distinct_rows, new_entries, rows_by_poll, successful
 from slowlens.schemas import ENTRY_COLUMNS
 
 DEFAULT_BATCH_SIZE = 128
@@ -29,12 +29,16 @@ def skip_failed_polls(snapshots: DataFrame) -> DataFrame:
 def newest_per_poll(snapshots: DataFrame, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """At most the ``n`` highest ids of each poll, as a poll of that size returns them.
 
-    The window is per poll, and a poll is small, so no partition grows with
-    the data.
+    Each poll's distinct rows are gathered once (copies collapse map-side),
+    sorted by id descending inside the row and cut to ``n``; a poll is small,
+    so nothing grows with the data.
     """
-    w = Window.partitionBy(*POLL).orderBy(F.desc("id"))
-    e = entries(snapshots)
-    return e.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    polls = rows_by_poll(snapshots)
+    by_id = F.transform(F.col("rows"), lambda r: F.struct(r["id"].alias("k"), r.alias("r")))
+    kept = F.transform(F.slice(F.sort_array(by_id, asc=False), 1, n), lambda x: x["r"])
+    exploded = polls.select(*POLL, F.explode(kept).alias("_r"))
+    payload = [c for c in ENTRY_COLUMNS if c not in POLL]
+    return exploded.select(*POLL, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*ENTRY_COLUMNS)
 
 
 def poll_summary(snapshots: DataFrame) -> DataFrame:
