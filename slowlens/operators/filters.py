@@ -132,3 +132,21 @@ def day_end_after_newest(log: DataFrame) -> dt.datetime:
         return dt.datetime.now(UTC)
     day = newest // DAY_US + 1
     return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=day * DAY_US)
+
+
+# DuckDB statements stating what the filter jobs return with their default
+# parameters (the last whole UTC day of data for the time range).
+_NINE = """TimeGenerated, SlowlogId, Duration_us, Duration_ms, Command, RedisHost,
+       coalesce(ClusterName, '') AS ClusterName, Node, ExportedAt"""
+_LAST_DAY = """TimeGenerated >= (SELECT to_timestamp(((epoch_us(max(TimeGenerated)) // 86400000000) + 1) * 86400)
+                                 - INTERVAL 24 HOUR FROM slow_log)
+  AND TimeGenerated < (SELECT to_timestamp(((epoch_us(max(TimeGenerated)) // 86400000000) + 1) * 86400) FROM slow_log)"""
+
+FILTER_TIME_RANGE_SQL = f"SELECT {_NINE} FROM slow_log WHERE {_LAST_DAY}"
+FILTER_MIN_DURATION_SQL = f"SELECT {_NINE} FROM slow_log WHERE Duration_ms >= 50"
+FILTER_COMMAND_SQL = f"SELECT {_NINE} FROM slow_log WHERE contains(lower(Command), lower('USER:'))"
+FILTER_CLUSTER_SQL = f"SELECT {_NINE} FROM slow_log WHERE coalesce(ClusterName, '') = 'hub-cache-prod'"
+FILTER_COMBINED_SQL = f"""SELECT {_NINE} FROM slow_log
+WHERE {_LAST_DAY} AND Duration_ms >= 10 AND contains(lower(Command), 'get')
+  AND coalesce(ClusterName, '') = 'hub-cache-prod'"""
+CONFORM_LOG_SCHEMA_SQL = f"SELECT {_NINE} FROM slow_log"

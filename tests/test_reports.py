@@ -38,3 +38,22 @@ def test_report_matches_sql(spark, request, name, tables_fixture):
 def test_slow_query_details_is_slowest_first(spark, sf_small):
     durations = [r.Duration_ms for r in jobs.slow_query_details(spark, sf_small).collect()]
     assert durations == sorted(durations, reverse=True)
+
+
+FILTERS = {
+    "filter_time_range": "FILTER_TIME_RANGE_SQL",
+    "filter_min_duration": "FILTER_MIN_DURATION_SQL",
+    "filter_command": "FILTER_COMMAND_SQL",
+    "filter_cluster": "FILTER_CLUSTER_SQL",
+    "filter_combined": "FILTER_COMBINED_SQL",
+    "conform_log_schema": "CONFORM_LOG_SCHEMA_SQL",
+}
+
+
+@pytest.mark.parametrize("name", sorted(FILTERS))
+@pytest.mark.parametrize("tables_fixture", ["sf_small", "odd"])
+def test_filter_matches_sql(spark, request, name, tables_fixture):
+    from slowlens.operators import filters
+
+    tables = request.getfixturevalue(tables_fixture)
+    assert_same(getattr(jobs, name)(spark, tables), duck(tables), getattr(filters, FILTERS[name]))
