@@ -22,6 +22,7 @@ retried task polls again.
 
 from __future__ import annotations
 
+import sys
 import datetime as dt
 import json
 import math
@@ -29,12 +30,17 @@ from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slowlens.schemas import SNAPSHOT
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHARDED_POLICY = "oss"
 
 SHARDS = T.StructType(

@@ -14,9 +14,11 @@ with ``maxFilesPerTrigger`` on the source.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slowlens.schemas import ENTRY_COLUMNS, RESET, SNAPSHOT
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE = T.StructType([T.StructField("last_id", T.LongType()), T.StructField("last_poll_seq", T.LongType())])
 ENTRY_SCHEMA = T.StructType([SNAPSHOT[c] for c in ENTRY_COLUMNS])
 STATE_INPUT = ENTRY_COLUMNS + ["landed_at"]
