@@ -121,56 +121,84 @@ def is_new(id_col: Column | str = "id") -> Column:
     return F.col("is_reset") | (i > F.col("last_id"))
 
 
-def rows_by_poll(snapshots: DataFrame) -> DataFrame:
+PAYLOAD = [c for c in ENTRY_COLUMNS if c not in POLL]
+
+
+def rows_by_poll(snapshots: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """``endpoint, node, poll_seq, rows``: each successful poll's distinct entries.
 
     ``collect_set`` is a partial aggregate, so copies collapse in the map
     tasks, and the single shuffle lands the rows already partitioned by poll
     for the join with the cursor table. A poll holds at most one reply of the
-    server's slow log, so every set is small.
+    server's slow log, so every set is small. ``payload`` picks the entry
+    columns to carry (``id`` always comes along; ids are distinct within a
+    poll, so a narrower payload dedupes the same way).
     """
+    cols = PAYLOAD if payload is None else ["id", *[c for c in payload if c != "id"]]
     ok = snapshots.where(F.col("error").isNull() & F.col("id").isNotNull())
-    payload = [c for c in ENTRY_COLUMNS if c not in POLL]
-    return ok.groupBy(*POLL).agg(F.collect_set(F.struct(*payload)).alias("rows"))
+    return ok.groupBy(*POLL).agg(F.collect_set(F.struct(*cols)).alias("rows"))
 
 
-def annotated_entries(
+def entries_of_polls(
     snapshots: DataFrame,
-    seeds: DataFrame | None = None,
-    polls_per_block: int = POLLS_PER_BLOCK,
+    polls: DataFrame,
     only_new: bool = False,
+    payload: list[str] | None = None,
 ) -> DataFrame:
-    """Distinct entries with their poll's ``max_id``, ``min_id``, ``last_id``,
-    ``prev_poll_seq``, ``is_first`` and ``is_reset``.
+    """Explode each poll's distinct entries next to its row of ``polls``.
 
-    With ``only_new``, entries the cursor rule drops are removed before the
-    poll's row set is exploded.
+    ``polls`` is the output of ``with_previous_poll``. With ``only_new``,
+    entries the cursor rule drops are removed before the explode.
     """
-    polls = with_previous_poll(poll_stats(snapshots), seeds, polls_per_block)
-    joined = rows_by_poll(snapshots).join(polls, POLL, "inner")
+    cols = PAYLOAD if payload is None else ["id", *[c for c in payload if c != "id"]]
+    joined = rows_by_poll(snapshots, cols).join(polls, POLL, "inner")
     rows = F.col("rows")
     if only_new:
         rows = F.filter(rows, lambda r: F.col("is_reset") | (r["id"] > F.col("last_id")))
     exploded = joined.select("*", F.explode(rows).alias("_r")).drop("rows")
-    payload = [c for c in ENTRY_COLUMNS if c not in POLL]
-    return exploded.select(
-        *POLL, *[F.col(f"_r.{c}").alias(c) for c in payload], *[c for c in polls.columns if c not in POLL]
-    ).select(*ENTRY_COLUMNS, *[c for c in polls.columns if c not in POLL])
+    extra = [c for c in polls.columns if c not in POLL]
+    return exploded.select(*POLL, *[F.col(f"_r.{c}").alias(c) for c in cols], *extra)
+
+
+def annotated_entries(
+    snapshots: DataFrame,
+    seeds: DataFrame | None = None,
+    polls_per_block: int = POLLS_PER_BLOCK,
+    only_new: bool = False,
+) -> DataFrame:
+    """Distinct entries with their poll's ``max_id``, ``min_id``, ``last_id``,
+    ``prev_poll_seq``, ``is_first`` and ``is_reset``."""
+    polls = with_previous_poll(poll_stats(snapshots), seeds, polls_per_block)
+    annotated = entries_of_polls(snapshots, polls, only_new)
+    return annotated.select(*ENTRY_COLUMNS, *[c for c in polls.columns if c not in POLL])
 
 
 def new_entries(
     snapshots: DataFrame,
     seeds: DataFrame | None = None,
     polls_per_block: int = POLLS_PER_BLOCK,
+    payload: list[str] | None = None,
 ) -> DataFrame:
-    """Each entry once (or again after a counter reset), raw columns unchanged."""
-    return annotated_entries(snapshots, seeds, polls_per_block, only_new=True).select(*ENTRY_COLUMNS)
+    """Each entry once (or again after a counter reset).
+
+    Raw columns unchanged; with ``payload``, only the poll key, ``id`` and
+    those columns.
+    """
+    polls = with_previous_poll(poll_stats(snapshots), seeds, polls_per_block)
+    out = entries_of_polls(snapshots, polls, only_new=True, payload=payload)
+    if payload is None:
+        return out.select(*ENTRY_COLUMNS)
+    return out.select(*POLL, "id", *[c for c in payload if c != "id"])
+
+
+def resets_of_polls(polls: DataFrame) -> DataFrame:
+    """Counter-reset rows of an annotated poll table."""
+    return polls.where(F.col("is_reset")).select(*POLL, "max_id", "last_id")
 
 
 def counter_resets(snapshots: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Polls whose highest id fell below the shard's cursor (the counter was reset)."""
-    polls = with_previous_poll(poll_stats(snapshots), seeds)
-    return polls.where(F.col("is_reset")).select(*POLL, "max_id", "last_id")
+    return resets_of_polls(with_previous_poll(poll_stats(snapshots), seeds))
 
 
 def capture_loss(snapshots: DataFrame) -> DataFrame:
@@ -226,7 +254,11 @@ def advance_cursors(snapshots: DataFrame, imported: DataFrame | None = None) ->
     gone keeps its imported cursor. Partial aggregation keeps a hot shard from
     landing in one task.
     """
-    polls = poll_stats(snapshots)
+    return cursors_of_polls(poll_stats(snapshots), imported)
+
+
+def cursors_of_polls(polls: DataFrame, imported: DataFrame | None = None) -> DataFrame:
+    """Advanced cursors from a poll table (``endpoint, node, poll_seq, max_id``)."""
     latest = polls.groupBy(*SHARD).agg(
         F.max_by("max_id", "poll_seq").alias("last_id"), F.max("poll_seq").alias("last_poll_seq")
     )

@@ -26,6 +26,7 @@ from slowlens.functions.columns import decode_command, mean_us_to_ms_2dp, us_to_
 from slowlens.functions.percentiles import group_stats
 from slowlens.operators import cursor_rule as CR
 from slowlens.operators.normalize import archive_records, label_clusters, log_rows_from_entries
+from slowlens.schemas import ENTRY_COLUMNS
 from slowlens.session import cut_lineage
 from slowlens.sources.archive import append_archive
 from slowlens.sources.cursors import write_cursor_table
@@ -55,14 +56,16 @@ def ingest_batch(
 ) -> IngestOutputs:
     """Run one batch ingestion; returns the paths and the labelled new entries."""
     prepare_parquet_writes(snapshots.sparkSession)
-    new = CR.new_entries(snapshots, seeds)
+    # The annotated poll table is small (one row per poll) and feeds all three
+    # outputs, so it is computed once and materialised.
+    polls = cut_lineage(CR.with_previous_poll(CR.poll_stats(snapshots), seeds))
+    new = CR.entries_of_polls(snapshots, polls, only_new=True).select(*ENTRY_COLUMNS)
     labelled = cut_lineage(label_clusters(new, registry))
 
     append_archive(archive_records(labelled), archive_path)
 
-    cursors = CR.advance_cursors(snapshots, seeds)
-    write_cursor_table(cursors, cursor_path)
-    CR.counter_resets(snapshots, seeds).write.mode("append").parquet(resets_path)
+    write_cursor_table(CR.cursors_of_polls(polls, seeds), cursor_path)
+    CR.resets_of_polls(polls).write.mode("append").parquet(resets_path)
 
     table_error = None
     try:
@@ -78,7 +81,7 @@ def snapshot_top_commands(snapshots: DataFrame, k: int = 20) -> DataFrame:
     No time filter; a missing duration counts as 0 and the command is decoded
     as UTF-8 before the verb is taken.
     """
-    new = CR.new_entries(snapshots)
+    new = CR.new_entries(snapshots, payload=["command", "duration"])
     rows = new.select(
         verb(decode_command("command")).alias("Cmd"),
         F.coalesce(F.col("duration"), F.lit(0)).cast("long").alias("Duration_us"),
