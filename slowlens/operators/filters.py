@@ -125,8 +125,14 @@ def day_end_after_newest(log: DataFrame) -> dt.datetime:
 
     Used as the default end of a report range over a historical table, so the
     default report covers the last whole day of data. One small aggregate over
-    a single column.
+    a single column; on a table partitioned by ``event_date`` only the newest
+    partition is read.
     """
+    if "event_date" in log.columns:
+        day = log.select(F.max("event_date").alias("d")).first()["d"]
+        if day is None:
+            return dt.datetime.now(UTC)
+        log = log.where(F.col("event_date") == F.lit(day))
     newest = log.select(F.max(F.unix_micros(F.col("TimeGenerated"))).alias("m")).first()["m"]
     if newest is None:
         return dt.datetime.now(UTC)

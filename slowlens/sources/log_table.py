@@ -42,6 +42,15 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_PARTITIONED).parquet(path)
 
 
+def read_log_table_for_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The conformed nine columns plus ``event_date``, for filtered reports.
+
+    Report filters bound ``event_date`` as well as the event time, so only the
+    partitions of the requested days are listed and read.
+    """
+    return conform_log(read_log_table(spark, path), keep_partition=True)
+
+
 def compact_log(log: DataFrame) -> DataFrame:
     """One row per delivered entry: exact repeats and later re-sends collapse.
 
@@ -90,9 +99,11 @@ def upsert_candidates(new_rows: DataFrame, table: DataFrame) -> DataFrame:
     """Rows of ``new_rows`` whose upsert key the table lacks, one per key.
 
     Within the new rows, a key seen twice keeps the row with the least
-    ``ExportedAt``. Only the table partitions of the new rows' dates are read.
+    ``ExportedAt``. Only the table partitions of the new rows' dates are read;
+    the new rows are materialised once, since both the date list and the join
+    need them.
     """
-    rows = conform_log(new_rows)
+    rows = cut_lineage(conform_log(new_rows))
     first = rows.groupBy(*UPSERT_KEY).agg(F.min_by(F.struct(*LOG_COLUMNS), F.col("ExportedAt")).alias("_r"))
     first = first.select("_r.*")
     existing = rows_on_dates(table, event_dates(rows)).select(*UPSERT_KEY)
@@ -101,7 +112,7 @@ def upsert_candidates(new_rows: DataFrame, table: DataFrame) -> DataFrame:
 
 def missing_records(records: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct log rows of ``records`` that the table lacks (equal in all nine columns)."""
-    rows = conform_log(records).distinct()
+    rows = cut_lineage(conform_log(records).distinct())
     present = conform_log(rows_on_dates(table, event_dates(rows)))
     return rows.join(present, LOG_COLUMNS, "left_anti")
 
@@ -112,7 +123,7 @@ def reconcile(records: DataFrame, table: DataFrame) -> DataFrame:
     ``archive_entries`` counts a batch's distinct records and
     ``missing_entries`` those with no equal row in the table.
     """
-    rows = conform_log(records).distinct()
+    rows = cut_lineage(conform_log(records).distinct())
     present = conform_log(rows_on_dates(table, event_dates(rows))).distinct().withColumn("_present", F.lit(1))
     marked = rows.join(present, LOG_COLUMNS, "left")
     per_batch = marked.groupBy("RedisHost", "ExportedAt").agg(

@@ -51,12 +51,13 @@ def read_exporter_state(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "exporter_state")
 
 
-def conform_log(df: DataFrame) -> DataFrame:
+def conform_log(df: DataFrame, keep_partition: bool = False) -> DataFrame:
     """Exactly the nine log columns with their declared types.
 
     A missing or null ``ClusterName`` (early rows, older files) and a null
     ``Node`` become ``''`` so that every report groups and filters them the
-    same way. Extra columns (such as a partition column) are dropped.
+    same way. Extra columns are dropped; with ``keep_partition`` the table's
+    ``event_date`` is kept last, so time filters can prune whole days.
     """
     present = set(df.columns)
     cols = []
@@ -68,6 +69,8 @@ def conform_log(df: DataFrame) -> DataFrame:
         if field.name in ("ClusterName", "Node"):
             c = F.coalesce(c, F.lit(""))
         cols.append(c.alias(field.name))
+    if keep_partition and "event_date" in present:
+        cols.append(F.col("event_date"))
     return df.select(*cols)
 
 

@@ -87,3 +87,21 @@ def test_log_upsert_is_idempotent(spark, odd):
     assert inserted.count() == inserted.select(*keys).distinct().count()
     log = jobs.conform_log_schema(spark, odd)
     assert inserted.join(log, keys, "left_semi").count() == 0
+
+
+def test_reports_on_partitioned_table_prune_days(spark, sf_small):
+    from slowlens.operators.filters import Filters
+    from slowlens.plans import reports as R
+    from slowlens.sources import log_table as LT
+    from slowlens.session import fresh_dir
+
+    path = fresh_dir(spark, "log-table-test")
+    LT.append_log(jobs.conform_log_schema(spark, sf_small), path)
+    table = LT.read_log_table_for_reports(spark, path)
+    f = jobs.default_filters(table)
+    plan = f.apply(table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
+    flat = jobs.conform_log_schema(spark, sf_small)
+    got = R.top_commands(table, f).collect()
+    expected = R.top_commands(flat, Filters.last("24h", as_of=f.end)).collect()
+    assert got == expected
