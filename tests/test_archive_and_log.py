@@ -105,3 +105,52 @@ def test_reports_on_partitioned_table_prune_days(spark, sf_small):
     got = R.top_commands(table, f).collect()
     expected = R.top_commands(flat, Filters.last("24h", as_of=f.end)).collect()
     assert got == expected
+
+
+def _archive_log_rows(tables):
+    out = set()
+    for _, obj in _valid_lines(tables):
+        out.add(
+            (
+                model.parse_iso(obj["timestamp"]).replace(tzinfo=None),
+                obj["id"],
+                obj["duration_us"],
+                float(obj["duration_ms"]),
+                obj["command"],
+                obj["redis_host"],
+                obj["cluster_name"],
+                obj.get("node", ""),
+                model.parse_iso(obj["exported_at"]).replace(tzinfo=None),
+            )
+        )
+    return out
+
+
+def _table_rows(tables):
+    return {
+        tuple(_naive(v) for v in (dict(r, ClusterName=r["ClusterName"] or "")[c] for c in LOG_COLUMNS))
+        for r in model.load(tables, "slow_log")
+    }
+
+
+@pytest.mark.parametrize("tables_fixture", ["sf_small", "odd"])
+def test_archive_backfill_equals_model(spark, request, tables_fixture):
+    tables = request.getfixturevalue(tables_fixture)
+    expected = _archive_log_rows(tables) - _table_rows(tables)
+    got = [tuple(r) for r in jobs.archive_backfill(spark, tables).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
+
+
+@pytest.mark.parametrize("tables_fixture", ["sf_small", "odd"])
+def test_sink_reconcile_equals_model(spark, request, tables_fixture):
+    tables = request.getfixturevalue(tables_fixture)
+    records, present = _archive_log_rows(tables), _table_rows(tables)
+    batches = collections.defaultdict(lambda: [0, 0])
+    for rec in records:
+        b = batches[(rec[5], rec[8])]
+        b[0] += 1
+        b[1] += rec not in present
+    expected = {k: tuple(v) for k, v in batches.items() if v[1] > 0}
+    got = {(r.RedisHost, r.ExportedAt): (r.archive_entries, r.missing_entries) for r in jobs.sink_reconcile(spark, tables).collect()}
+    assert got == expected
