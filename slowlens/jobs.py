@@ -351,7 +351,7 @@ def log_compaction(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated deliveries removed; the table's date partitions replaced with the kept rows."""
     path = fresh_dir(spark, "log-table")
     LT.append_log(_log(spark, tables), path)
-    LT.replace_partitions(LT.compact_log(LT.read_log_table(spark, path)), path)
+    LT.compact_table(spark, path)
     return LT.read_log_table(spark, path).select(*LOG_COLUMNS)
 
 

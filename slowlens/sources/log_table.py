@@ -64,6 +64,18 @@ def compact_log(log: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min("ExportedAt").alias("ExportedAt")).select(*LOG_COLUMNS)
 
 
+def compact_table(spark: SparkSession, path: str, dates: list | None = None) -> None:
+    """Compact a log table in place, one set of ``event_date`` partitions at a time.
+
+    Repeats never span days (``TimeGenerated`` is part of the group), so only
+    the given days need reading and rewriting; ``None`` compacts every day.
+    """
+    table = read_log_table(spark, path)
+    if dates is not None:
+        table = rows_on_dates(table, dates)
+    replace_partitions(compact_log(table), path)
+
+
 def replace_partitions(rows: DataFrame, path: str) -> None:
     """Replace exactly the ``event_date`` partitions present in ``rows``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slowlens.functions.columns import event_date
-from slowlens.operators.normalize import BROADCAST_MAX_ROWS, archive_records, label_clusters
+from slowlens.operators.normalize import archive_records, label_clusters
 from slowlens.schemas import ARCHIVE_RECORD, LOG_COLUMNS, SNAPSHOT
 from slowlens.sources.archive import records_to_log_rows
 from slowlens.sources.tables import conform_log, stream_path
@@ -62,11 +62,12 @@ def start_archive(
     available_now: bool = True,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Snapshots -> new entries -> labelled archive records as JSON lines."""
-    labels_small = registry
-    if registry.count() <= BROADCAST_MAX_ROWS:
-        labels_small = F.broadcast(registry)
-    records = archive_records(label_clusters(stream_new_entries(snapshots), labels_small))
+    """Snapshots -> new entries -> labelled archive records as JSON lines.
+
+    The registry is a static table; its per-endpoint labels are joined to
+    each micro-batch (broadcast when their measured size allows).
+    """
+    records = archive_records(label_clusters(stream_new_entries(snapshots), registry))
     w = (
         records.writeStream.format("json")
         .option("ignoreNullFields", "true")
