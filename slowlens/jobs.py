@@ -23,6 +23,7 @@ from slowlens.operators import filters as flt
 from slowlens.operators import normalize as NZ
 from slowlens.operators import polls as PL
 from slowlens.operators.filters import Filters, day_end_after_newest
+from slowlens.plans import diagnostics as DG
 from slowlens.plans import ingest as IN
 from slowlens.plans import reports as R
 from slowlens.plans.dashboard import refresh_as_rows
@@ -152,6 +153,23 @@ def export_lag(spark: SparkSession, tables: str) -> DataFrame:
     return R.export_lag(_log(spark, tables))
 
 
+def hourly_tail_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster and hour over the whole table: entries, exact P95 and P99."""
+    return DG.hourly_tail_latency(_log(spark, tables))
+
+
+def key_prefix_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Per verb and keyspace over the last whole day of data."""
+    log = _log(spark, tables)
+    return DG.key_prefix_hotspots(log, default_filters(log))
+
+
+def shard_imbalance(spark: SparkSession, tables: str) -> DataFrame:
+    """Busiest-shard share per sharded cluster over the last whole day of data."""
+    log = _log(spark, tables)
+    return DG.shard_imbalance(log, default_filters(log))
+
+
 # ---------------------------------------------------------------- filters
 
 # Each part of the shared report filter on its own, and all four together.
