@@ -48,7 +48,8 @@ from slowlens.streaming import ingest as SI
 from slowlens.streaming import trends as ST
 
 
-def _log(spark: SparkSession, tables: str) -> DataFrame:
+def log_of(spark: SparkSession, tables: str) -> DataFrame:
+    """The shared log table of ``tables``, conformed to its nine columns."""
     use_utc(spark)
     return read_log_conformed(spark, tables)
 
@@ -62,111 +63,111 @@ def default_filters(log: DataFrame, **kwargs) -> Filters:
 
 
 def overview_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.overview_kpis(log, default_filters(log))
 
 
 def overview_kpis_approx(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.overview_kpis_approx(log, default_filters(log))
 
 
 def cluster_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.cluster_comparison(log, default_filters(log))
 
 
 def cluster_comparison_approx(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.cluster_comparison_approx(log, default_filters(log))
 
 
 def cluster_counts(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.cluster_counts(log, default_filters(log))
 
 
 def count_trend(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.count_trend(log, default_filters(log))
 
 
 def duration_trend(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.duration_trend(log, default_filters(log))
 
 
 def top_commands(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.top_commands(log, default_filters(log))
 
 
 def top_commands_approx(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.top_commands_approx(log, default_filters(log))
 
 
 def command_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.command_distribution(log, default_filters(log))
 
 
 def cluster_commands(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.cluster_commands(log, default_filters(log))
 
 
 def duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.duration_histogram(log, default_filters(log))
 
 
 def cluster_duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.cluster_duration_histogram(log, default_filters(log))
 
 
 def shard_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.shard_distribution(log, default_filters(log))
 
 
 def slow_query_details(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.slow_query_details(log, default_filters(log))
 
 
 def cluster_names(spark: SparkSession, tables: str) -> DataFrame:
-    return R.cluster_names(_log(spark, tables))
+    return R.cluster_names(log_of(spark, tables))
 
 
 def ingestion_check(spark: SparkSession, tables: str) -> DataFrame:
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return R.ingestion_check(log, as_of=day_end_after_newest(log))
 
 
 def slowest_entries(spark: SparkSession, tables: str) -> DataFrame:
-    return R.slowest_entries(_log(spark, tables))
+    return R.slowest_entries(log_of(spark, tables))
 
 
 def export_lag(spark: SparkSession, tables: str) -> DataFrame:
-    return R.export_lag(_log(spark, tables))
+    return R.export_lag(log_of(spark, tables))
 
 
 def hourly_tail_latency(spark: SparkSession, tables: str) -> DataFrame:
     """Per cluster and hour over the whole table: entries, exact P95 and P99."""
-    return DG.hourly_tail_latency(_log(spark, tables))
+    return DG.hourly_tail_latency(log_of(spark, tables))
 
 
 def key_prefix_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     """Per verb and keyspace over the last whole day of data."""
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return DG.key_prefix_hotspots(log, default_filters(log))
 
 
 def shard_imbalance(spark: SparkSession, tables: str) -> DataFrame:
     """Busiest-shard share per sharded cluster over the last whole day of data."""
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return DG.shard_imbalance(log, default_filters(log))
 
 
@@ -179,7 +180,7 @@ def filter_time_range(
     spark: SparkSession, tables: str, start: dt.datetime | None = None, end: dt.datetime | None = None
 ) -> DataFrame:
     """Rows in ``[start, end)``; by default the last whole day of data."""
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     if start is None and end is None:
         f = default_filters(log)
         start, end = f.start, f.end
@@ -187,15 +188,15 @@ def filter_time_range(
 
 
 def filter_min_duration(spark: SparkSession, tables: str, minimum_ms: int = 50) -> DataFrame:
-    return flt.min_duration(_log(spark, tables), minimum_ms)
+    return flt.min_duration(log_of(spark, tables), minimum_ms)
 
 
 def filter_command(spark: SparkSession, tables: str, keyword: str = "USER:") -> DataFrame:
-    return flt.command_contains(_log(spark, tables), keyword)
+    return flt.command_contains(log_of(spark, tables), keyword)
 
 
 def filter_cluster(spark: SparkSession, tables: str, cluster: str | None = "hub-cache-prod") -> DataFrame:
-    return flt.cluster_is(_log(spark, tables), cluster)
+    return flt.cluster_is(log_of(spark, tables), cluster)
 
 
 def filter_combined(
@@ -206,154 +207,158 @@ def filter_combined(
     cluster: str | None = "hub-cache-prod",
 ) -> DataFrame:
     """The last whole day of data, at least 10 ms, commands containing 'get', one cluster."""
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return default_filters(log, min_duration_ms=min_duration_ms, keyword=keyword, cluster=cluster).apply(log)
 
 
 def conform_log_schema(spark: SparkSession, tables: str) -> DataFrame:
-    return _log(spark, tables)
+    return log_of(spark, tables)
 
 
 def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The twelve filtered reports of the last whole day of data, as (report, row) lines."""
-    log = _log(spark, tables)
+    log = log_of(spark, tables)
     return refresh_as_rows(log, default_filters(log))
 
 
 # ---------------------------------------------------------------- snapshots
 
 
-def _snapshots(spark: SparkSession, tables: str) -> DataFrame:
+def snapshots_of(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed poll snapshots of ``tables``, with their declared schema."""
     use_utc(spark)
     return read_snapshots(spark, tables)
 
 
 def snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:
-    return PL.snapshot_scan(_snapshots(spark, tables))
+    return PL.snapshot_scan(snapshots_of(spark, tables))
 
 
 def skip_failed_polls(spark: SparkSession, tables: str) -> DataFrame:
-    return PL.skip_failed_polls(_snapshots(spark, tables))
+    return PL.skip_failed_polls(snapshots_of(spark, tables))
 
 
 def newest_per_poll(spark: SparkSession, tables: str, n: int = PL.DEFAULT_BATCH_SIZE) -> DataFrame:
-    return PL.newest_per_poll(_snapshots(spark, tables), n)
+    return PL.newest_per_poll(snapshots_of(spark, tables), n)
 
 
 def poll_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return PL.poll_summary(_snapshots(spark, tables))
+    return PL.poll_summary(snapshots_of(spark, tables))
 
 
 def failed_polls(spark: SparkSession, tables: str) -> DataFrame:
-    return PL.failed_polls(_snapshots(spark, tables))
+    return PL.failed_polls(snapshots_of(spark, tables))
 
 
 def new_entries(spark: SparkSession, tables: str) -> DataFrame:
-    return CR.new_entries(_snapshots(spark, tables))
+    return CR.new_entries(snapshots_of(spark, tables))
 
 
 def counter_resets(spark: SparkSession, tables: str) -> DataFrame:
-    return CR.counter_resets(_snapshots(spark, tables))
+    return CR.counter_resets(snapshots_of(spark, tables))
 
 
 def capture_loss(spark: SparkSession, tables: str) -> DataFrame:
-    return CR.capture_loss(_snapshots(spark, tables))
+    return CR.capture_loss(snapshots_of(spark, tables))
 
 
 def missed_resets(spark: SparkSession, tables: str) -> DataFrame:
-    return CR.missed_resets(_snapshots(spark, tables))
+    return CR.missed_resets(snapshots_of(spark, tables))
 
 
 def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
-    return PL.merged_new_entries(_snapshots(spark, tables))
+    return PL.merged_new_entries(snapshots_of(spark, tables))
 
 
 # ---------------------------------------------------------------- registry and cursors
 
 
-def _registry(spark: SparkSession, tables: str) -> DataFrame:
+def registry_of(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster registry built from the deployments' cluster lists."""
     use_utc(spark)
     return RG.cluster_registry(read_cluster_configs(spark, tables))
 
 
-def _imported_cursors(spark: SparkSession, tables: str) -> DataFrame:
-    return CU.import_cursors(read_exporter_state(spark, tables), _registry(spark, tables))
+def imported_cursors_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Cursors imported from the latest copy of every exporter state file."""
+    return CU.import_cursors(read_exporter_state(spark, tables), registry_of(spark, tables))
 
 
 def cluster_registry(spark: SparkSession, tables: str) -> DataFrame:
     """The registry, written as a small table and read back."""
     path = fresh_dir(spark, "registry")
-    _registry(spark, tables).coalesce(1).write.parquet(path)
+    registry_of(spark, tables).coalesce(1).write.parquet(path)
     return spark.read.schema(RG_SCHEMA).parquet(path)
 
 
 def validate_registry(spark: SparkSession, tables: str, identity_auth: bool = False) -> DataFrame:
-    return RG.validate_registry(_registry(spark, tables), identity_auth)
+    return RG.validate_registry(registry_of(spark, tables), identity_auth)
 
 
 def cursor_table(spark: SparkSession, tables: str) -> DataFrame:
     """Saved cursor files imported into one cursor table, written and read back."""
     root = fresh_dir(spark, "cursors")
-    CU.write_cursor_table(_imported_cursors(spark, tables), root)
+    CU.write_cursor_table(imported_cursors_of(spark, tables), root)
     return CU.read_cursor_table(spark, root)
 
 
 def advance_cursors(spark: SparkSession, tables: str) -> DataFrame:
     """Cursors after all landed polls, from the saved ones; written as a new table version."""
     root = fresh_dir(spark, "cursors")
-    cursors = CR.advance_cursors(_snapshots(spark, tables), _imported_cursors(spark, tables))
+    cursors = CR.advance_cursors(snapshots_of(spark, tables), imported_cursors_of(spark, tables))
     CU.write_cursor_table(cursors, root)
     return CU.read_cursor_table(spark, root)
 
 
 def resume_from_cursors(spark: SparkSession, tables: str) -> DataFrame:
-    return CR.new_entries(_snapshots(spark, tables), _imported_cursors(spark, tables))
+    return CR.new_entries(snapshots_of(spark, tables), imported_cursors_of(spark, tables))
 
 
 def cursor_export(spark: SparkSession, tables: str) -> DataFrame:
     """Advanced cursors as one state document per endpoint, written and read back."""
     path = fresh_dir(spark, "state-documents")
-    cursors = CR.advance_cursors(_snapshots(spark, tables), _imported_cursors(spark, tables))
+    cursors = CR.advance_cursors(snapshots_of(spark, tables), imported_cursors_of(spark, tables))
     CU.cursor_documents(cursors).write.parquet(path)
     return spark.read.schema("endpoint string, body string").parquet(path)
 
 
 def label_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    return NZ.labelled_rows(_snapshots(spark, tables), _registry(spark, tables))
+    return NZ.labelled_rows(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
 def normalize_entries(spark: SparkSession, tables: str) -> DataFrame:
-    return NZ.normalize_entries(_snapshots(spark, tables), _registry(spark, tables))
+    return NZ.normalize_entries(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
 def unregistered_endpoints(spark: SparkSession, tables: str) -> DataFrame:
-    return PL.unregistered_endpoints(_snapshots(spark, tables), _registry(spark, tables))
+    return PL.unregistered_endpoints(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
 # ---------------------------------------------------------------- archive and log table
 
 
-def _archive(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def archive_of(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """(typed records, quarantined lines) of the archive files."""
     use_utc(spark)
     return AR.archive_scan(read_archive_lines(spark, tables))
 
 
 def archive_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records of the archive files; damaged lines go to a quarantine folder."""
-    records, quarantine = _archive(spark, tables)
+    records, quarantine = archive_of(spark, tables)
     quarantine.write.parquet(fresh_dir(spark, "archive-quarantine"))
     return records
 
 
 def to_log_rows(spark: SparkSession, tables: str) -> DataFrame:
-    records, _ = _archive(spark, tables)
+    records, _ = archive_of(spark, tables)
     return AR.records_to_log_rows(records)
 
 
 def archive_append(spark: SparkSession, tables: str) -> DataFrame:
     """New entries appended as JSON lines to a fresh archive folder, read back."""
     path = fresh_dir(spark, "archive")
-    labelled = NZ.label_clusters(CR.new_entries(_snapshots(spark, tables)), _registry(spark, tables))
+    labelled = NZ.label_clusters(CR.new_entries(snapshots_of(spark, tables)), registry_of(spark, tables))
     AR.append_archive(NZ.archive_records(labelled), path)
     return AR.read_archive(spark, path)
 
@@ -361,14 +366,14 @@ def archive_append(spark: SparkSession, tables: str) -> DataFrame:
 def log_table_append(spark: SparkSession, tables: str) -> DataFrame:
     """Every slow_log row appended to a fresh table partitioned by event date, read back."""
     path = fresh_dir(spark, "log-table")
-    LT.append_log(_log(spark, tables), path)
+    LT.append_log(log_of(spark, tables), path)
     return LT.read_log_table(spark, path)
 
 
 def log_compaction(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated deliveries removed; the table's date partitions replaced with the kept rows."""
     path = fresh_dir(spark, "log-table")
-    LT.append_log(_log(spark, tables), path)
+    LT.append_log(log_of(spark, tables), path)
     LT.compact_table(spark, path)
     return LT.read_log_table(spark, path).select(*LOG_COLUMNS)
 
@@ -376,8 +381,8 @@ def log_compaction(spark: SparkSession, tables: str) -> DataFrame:
 def log_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Newly landed entries merged into a copy of the log table; returns the inserted rows."""
     path = fresh_dir(spark, "log-table")
-    LT.append_log(_log(spark, tables), path)
-    labelled = NZ.label_clusters(CR.new_entries(_snapshots(spark, tables)), _registry(spark, tables))
+    LT.append_log(log_of(spark, tables), path)
+    labelled = NZ.label_clusters(CR.new_entries(snapshots_of(spark, tables)), registry_of(spark, tables))
     inserted = cut_lineage(LT.upsert_candidates(NZ.log_rows_from_entries(labelled), LT.read_log_table(spark, path)))
     LT.append_log(inserted, path)
     return inserted
@@ -385,24 +390,24 @@ def log_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Archived entries the log table never received, appended to a table folder."""
-    records, quarantine = _archive(spark, tables)
+    records, quarantine = archive_of(spark, tables)
     quarantine.write.parquet(fresh_dir(spark, "archive-quarantine"))
-    missing = cut_lineage(LT.missing_records(AR.records_to_log_rows(records, keep_position=False), _log(spark, tables)))
+    missing = cut_lineage(LT.missing_records(AR.records_to_log_rows(records, keep_position=False), log_of(spark, tables)))
     LT.append_log(missing, fresh_dir(spark, "log-table"))
     return missing
 
 
 def sink_reconcile(spark: SparkSession, tables: str) -> DataFrame:
-    records, _ = _archive(spark, tables)
-    return LT.reconcile(AR.records_to_log_rows(records, keep_position=False), _log(spark, tables))
+    records, _ = archive_of(spark, tables)
+    return LT.reconcile(AR.records_to_log_rows(records, keep_position=False), log_of(spark, tables))
 
 
 def fleet_ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-fleet batch ingestion into fresh archive, table, cursor and reset folders."""
     out = IN.ingest_batch(
-        _snapshots(spark, tables),
-        _registry(spark, tables),
-        _imported_cursors(spark, tables),
+        snapshots_of(spark, tables),
+        registry_of(spark, tables),
+        imported_cursors_of(spark, tables),
         archive_path=fresh_dir(spark, "archive"),
         table_path=fresh_dir(spark, "log-table"),
         cursor_path=fresh_dir(spark, "cursors"),
@@ -414,7 +419,7 @@ def fleet_ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_top_commands(spark: SparkSession, tables: str) -> DataFrame:
-    return IN.snapshot_top_commands(_snapshots(spark, tables))
+    return IN.snapshot_top_commands(snapshots_of(spark, tables))
 
 
 # ---------------------------------------------------------------- streaming
@@ -442,7 +447,7 @@ def stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     archive, table = fresh_dir(spark, "stream-archive"), fresh_dir(spark, "stream-log-table")
     snaps = SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots"))
-    SI.start_archive(snaps, _registry(spark, tables), archive, fresh_dir(spark, "stream-archive-checkpoint")).awaitTermination()
+    SI.start_archive(snaps, registry_of(spark, tables), archive, fresh_dir(spark, "stream-archive-checkpoint")).awaitTermination()
     SI.start_table(spark, archive, table, fresh_dir(spark, "stream-table-checkpoint")).awaitTermination()
     return LT.read_log_table(spark, table).select(*LOG_COLUMNS)
 

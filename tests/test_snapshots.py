@@ -46,7 +46,7 @@ def test_new_entries_equal_sequential_model(spark, request, tables_fixture):
 
 def test_small_blocks_give_the_same_answer(spark, odd):
     """The two-level lag must not depend on the block width."""
-    snaps = jobs._snapshots(spark, odd)
+    snaps = jobs.snapshots_of(spark, odd)
     wide = CR.new_entries(snaps)
     narrow = CR.new_entries(snaps, polls_per_block=2)
     assert wide.exceptAll(narrow).count() == 0
