@@ -26,11 +26,17 @@ from slowlens.sources.tables import conform_log, stream_path
 from slowlens.streaming.cursor_state import stream_new_entries, stream_reset_alerts
 
 
-def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Landing files per micro-batch. Each poll lands as one file, so this bounds
+# the rows of one shard that the cursor state function holds at once; large
+# backfills belong to the batch cursor rule, which spreads a hot shard.
+MAX_FILES_PER_TRIGGER = 512
+
+
+def snapshot_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Landing snapshot files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SNAPSHOT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SNAPSHOT).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
 
 
