@@ -165,12 +165,17 @@ def annotated_entries(
     seeds: DataFrame | None = None,
     polls_per_block: int = POLLS_PER_BLOCK,
     only_new: bool = False,
+    payload: list[str] | None = None,
 ) -> DataFrame:
     """Distinct entries with their poll's ``max_id``, ``min_id``, ``last_id``,
-    ``prev_poll_seq``, ``is_first`` and ``is_reset``."""
+    ``prev_poll_seq``, ``is_first`` and ``is_reset``.
+
+    With ``payload``, only the poll key, ``id`` and those entry columns travel.
+    """
     polls = with_previous_poll(poll_stats(snapshots), seeds, polls_per_block)
-    annotated = entries_of_polls(snapshots, polls, only_new)
-    return annotated.select(*ENTRY_COLUMNS, *[c for c in polls.columns if c not in POLL])
+    annotated = entries_of_polls(snapshots, polls, only_new, payload)
+    lead = ENTRY_COLUMNS if payload is None else [*POLL, "id", *[c for c in payload if c != "id"]]
+    return annotated.select(*lead, *[c for c in polls.columns if c not in POLL])
 
 
 def new_entries(
@@ -225,7 +230,9 @@ def missed_resets(snapshots: DataFrame) -> DataFrame:
     (endpoint, node, id) on the same annotated rows, so the rows are gathered
     once and shuffled once more; no self-join.
     """
-    a = annotated_entries(snapshots).select(*POLL, "id", "start_time", "last_id", "max_id", "prev_poll_seq", "is_first", "is_reset")
+    a = annotated_entries(snapshots, payload=["start_time"]).select(
+        *POLL, "id", "start_time", "last_id", "max_id", "prev_poll_seq", "is_first", "is_reset"
+    )
     by_id = Window.partitionBy(*SHARD, "id").orderBy("poll_seq")
     a = a.withColumn("_seen_seq", F.lag("poll_seq").over(by_id)).withColumn(
         "_seen_start", F.lag("start_time").over(by_id)

@@ -86,7 +86,8 @@ def merge_shards(new_rows: DataFrame) -> DataFrame:
 
 
 def merged_new_entries(snapshots: DataFrame) -> DataFrame:
-    return merge_shards(new_entries(snapshots))
+    """New entries of every cluster poll, numbered across shards by time."""
+    return merge_shards(new_entries(snapshots, payload=["start_time"]))
 
 
 # DuckDB statements stating what the poll-level queries return.
