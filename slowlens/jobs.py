@@ -171,6 +171,16 @@ def shard_imbalance(spark: SparkSession, tables: str) -> DataFrame:
     return DG.shard_imbalance(log, default_filters(log))
 
 
+def latency_regressions(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster hours whose P95 is over twice the median of the previous 24 hourly P95s."""
+    return DG.latency_regressions(log_of(spark, tables))
+
+
+def verb_shift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster and verb: share of entries on the last two whole days of data."""
+    return DG.verb_shift(log_of(spark, tables))
+
+
 # ---------------------------------------------------------------- filters
 
 # Each part of the shared report filter on its own, and all four together.

@@ -6,6 +6,10 @@
   the text before its first ':') make which commands slow.
 * ``shard_imbalance``: per sharded cluster, how much of the slow-log volume
   its busiest shard carries, to spot hot shards.
+* ``latency_regressions``: hours whose P95 is far above the cluster's own
+  recent hours, for alerting.
+* ``verb_shift``: how each cluster's command mix moved between the last two
+  whole days of data.
 
 All are aggregations over the conformed log with partial aggregation; the
 percentiles use the two-level exact ranking of ``functions.percentiles``.
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowlens.functions.columns import mean_us_to_ms_2dp, time_bin, us_to_ms_2dp, verb
@@ -108,6 +112,72 @@ def shard_imbalance(log: DataFrame, filters: Filters | None = None) -> DataFrame
     ).orderBy(F.desc("Imbalance"), F.asc("ClusterName"))
 
 
+def latency_regressions(
+    log: DataFrame, trailing_hours: int = 24, min_history: int = 6, factor: int = 2
+) -> DataFrame:
+    """Cluster hours whose P95 exceeds ``factor`` times the trailing median.
+
+    The trailing median is the interpolated median of the P95 of the
+    cluster's previous ``trailing_hours`` hours that have entries; an hour is
+    judged only with at least ``min_history`` of them. Comparisons are made
+    in integer microseconds and the median is reported in milliseconds,
+    rounded half-up. A cluster's hours are few (one row per hour of history),
+    so the window per cluster is small.
+    """
+    f = log.where(F.col("TimeGenerated") != F.lit(EPOCH)).withColumn("Hour", time_bin("TimeGenerated", HOUR_S))
+    hourly = group_stats(f, ["ClusterName", "Hour"], "Duration_us", [95]).select(
+        "ClusterName", "Hour", F.col("n").cast("long").alias("Count"), F.col("p95").alias("_p95_us")
+    )
+    w = Window.partitionBy("ClusterName").orderBy("Hour").rowsBetween(-trailing_hours, -1)
+    judged = hourly.withColumn("_med_us", F.percentile(F.col("_p95_us"), 0.5).over(w)).withColumn(
+        "_history", F.count(F.lit(1)).over(w)
+    )
+    flagged = judged.where(
+        (F.col("_history") >= min_history) & (F.col("_p95_us") > F.col("_med_us") * factor)
+    )
+    # The median of integers is a multiple of 0.5, so 2 * median is exact.
+    median_ms = (F.floor((F.col("_med_us") * 2 + 10) / 20) / 100).cast("double")
+    return flagged.select(
+        "ClusterName",
+        "Hour",
+        "Count",
+        us_to_ms_2dp("_p95_us").alias("P95Duration_ms"),
+        median_ms.alias("TrailingMedianP95_ms"),
+    ).orderBy("ClusterName", "Hour")
+
+
+def verb_shift(log: DataFrame) -> DataFrame:
+    """Per cluster and verb: entries and share on the last two whole days of data.
+
+    ``Shift`` is the change of share in percentage points (two decimals,
+    half-up). One grouping with conditional counts, then a per-cluster window
+    for the day totals (a cluster has few verbs).
+    """
+    newest = log.where(F.col("TimeGenerated") != F.lit(EPOCH)).select(F.max("TimeGenerated").alias("m"))
+    last_day = F.to_date(newest.scalar())
+    day = F.to_date("TimeGenerated")
+    recent = log.where((day == last_day) | (day == F.date_sub(last_day, 1)))
+    counts = recent.groupBy("ClusterName", verb().alias("Cmd")).agg(
+        F.sum((day == F.date_sub(last_day, 1)).cast("long")).alias("PrevCount"),
+        F.sum((day == last_day).cast("long")).alias("LastCount"),
+    )
+    per_cluster = Window.partitionBy("ClusterName")
+    counts = counts.withColumn("_prev_total", F.sum("PrevCount").over(per_cluster)).withColumn(
+        "_last_total", F.sum("LastCount").over(per_cluster)
+    )
+    prev_bp = F.when(F.col("_prev_total") > 0, _ratio_half_up(F.col("PrevCount") * 100, F.col("_prev_total"), 2))
+    last_bp = F.when(F.col("_last_total") > 0, _ratio_half_up(F.col("LastCount") * 100, F.col("_last_total"), 2))
+    return counts.select(
+        "ClusterName",
+        "Cmd",
+        "PrevCount",
+        "LastCount",
+        prev_bp.alias("PrevShare_pct"),
+        last_bp.alias("LastShare_pct"),
+        F.round(F.coalesce(last_bp, F.lit(0.0)) - F.coalesce(prev_bp, F.lit(0.0)), 2).alias("Shift_pct"),
+    )
+
+
 HOURLY_TAIL_LATENCY_SQL = """
 WITH f AS (
   SELECT coalesce(ClusterName, '') AS ClusterName,
@@ -161,3 +231,55 @@ SELECT ClusterName, count(*) AS Shards, sum(n) AS Entries, arg_min(Node, (-n, No
 FROM s GROUP BY ClusterName
 ORDER BY Imbalance DESC, ClusterName
 """
+
+LATENCY_REGRESSIONS_SQL = """
+WITH f AS (
+  SELECT coalesce(ClusterName, '') AS ClusterName,
+         to_timestamp((epoch_us(TimeGenerated) // 3600000000) * 3600) AS Hour, Duration_us
+  FROM slow_log WHERE TimeGenerated <> to_timestamp(0)
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY ClusterName, Hour ORDER BY Duration_us) AS rn,
+         count(*) OVER (PARTITION BY ClusterName, Hour) AS n
+  FROM f
+),
+hourly AS (
+  SELECT ClusterName, Hour, count(*) AS Count,
+         max(Duration_us) FILTER (WHERE rn = (95 * n + 99) // 100) AS p95_us
+  FROM r GROUP BY ClusterName, Hour
+),
+judged AS (
+  SELECT *, quantile_cont(p95_us, 0.5) OVER w AS med_us, count(*) OVER w AS history
+  FROM hourly
+  WINDOW w AS (PARTITION BY ClusterName ORDER BY Hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT ClusterName, Hour, Count, ((p95_us + 5) // 10) / 100 AS P95Duration_ms,
+       floor((med_us * 2 + 10) / 20) / 100 AS TrailingMedianP95_ms
+FROM judged WHERE history >= 6 AND p95_us > med_us * 2
+ORDER BY ClusterName, Hour
+"""
+
+VERB_SHIFT_SQL = """
+WITH last AS (
+  SELECT CAST(max(TimeGenerated) AS DATE) AS d FROM slow_log WHERE TimeGenerated <> to_timestamp(0)
+),
+c AS (
+  SELECT coalesce(ClusterName, '') AS ClusterName, split_part(Command, ' ', 1) AS Cmd,
+         count(*) FILTER (WHERE CAST(TimeGenerated AS DATE) = last.d - 1) AS PrevCount,
+         count(*) FILTER (WHERE CAST(TimeGenerated AS DATE) = last.d) AS LastCount
+  FROM slow_log, last
+  WHERE CAST(TimeGenerated AS DATE) IN (last.d, last.d - 1)
+  GROUP BY 1, 2
+),
+t AS (
+  SELECT *, sum(PrevCount) OVER (PARTITION BY ClusterName) AS pt, sum(LastCount) OVER (PARTITION BY ClusterName) AS lt
+  FROM c
+),
+s AS (
+  SELECT ClusterName, Cmd, PrevCount, LastCount,
+         CASE WHEN pt > 0 THEN ((2 * 100 * 100 * PrevCount + pt) // (2 * pt)) / 100 END AS PrevShare_pct,
+         CASE WHEN lt > 0 THEN ((2 * 100 * 100 * LastCount + lt) // (2 * lt)) / 100 END AS LastShare_pct
+  FROM t
+)
+SELECT *, round(coalesce(LastShare_pct, 0.0) - coalesce(PrevShare_pct, 0.0), 2) AS Shift_pct FROM s
+"""
