@@ -36,17 +36,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/slowlens/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(spark)}/slowlens/rdd-checkpoints")
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in a fresh folder under the shared root.
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
-
-    Used where a result feeds several sinks, so that a lost executor does not
-    force a recomputation from the raw landing files.
+    Used where a result feeds several sinks or a merge reads and writes the
+    same table: the plan runs once, later readers get columnar files with the
+    same schema, and a lost executor does not force a recomputation from the
+    raw landing files.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"lineage-{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
