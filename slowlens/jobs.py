@@ -381,13 +381,32 @@ def log_table_append(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def log_compaction(spark: SparkSession, tables: str) -> DataFrame:
-    """Repeated deliveries removed; the table's date partitions replaced with the kept rows."""
+    """Repeated deliveries removed: this run's copy of the table is compacted in place.
+
+    The job builds its own table from the log rows, then replaces that
+    table's ``event_date`` partitions with the kept rows (dynamic partition
+    overwrite, after the kept rows are written out once so the table can be
+    both source and target). Only files this run created are replaced.
+    """
     path = fresh_dir(spark, "log-table")
     LT.append_log(log_of(spark, tables), path)
-    LT.compact_table(spark, path)
+    kept = cut_lineage(LT.with_event_date(LT.compact_log(LT.read_log_table(spark, path))), "compacted")
+    _replace_own_partitions(kept, path)
     return LT.read_log_table(spark, path).select(*LOG_COLUMNS)
 
 
+def _replace_own_partitions(rows: DataFrame, path: str) -> None:
+    """Dynamic partition overwrite of a table created earlier in the same run."""
+    spark = rows.sparkSession
+    LT.prepare_parquet_writes(spark)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def log_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Newly landed entries merged into a copy of the log table; returns the inserted rows."""
     path = fresh_dir(spark, "log-table")

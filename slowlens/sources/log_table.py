@@ -1,9 +1,8 @@
 """The shared log table: Parquet partitioned by the UTC event date.
 
-Writes only append (or, for compaction, replace whole ``event_date``
-partitions through dynamic partition overwrite). Reads use the declared
-schema, and a time-range filter also bounds ``event_date`` so whole days are
-pruned before any file is opened.
+Writes only append; compaction writes the kept rows to a new table. Reads
+use the declared schema, and a time-range filter also bounds ``event_date``
+so whole days are pruned before any file is opened.
 """
 
 from __future__ import annotations
@@ -64,33 +63,17 @@ def compact_log(log: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min("ExportedAt").alias("ExportedAt")).select(*LOG_COLUMNS)
 
 
-def compact_table(spark: SparkSession, path: str, dates: list | None = None) -> None:
-    """Compact a log table in place, one set of ``event_date`` partitions at a time.
+def compact_into(spark: SparkSession, source: str, target: str, dates: list | None = None) -> None:
+    """Write the compacted rows of ``source`` into the table at ``target``.
 
     Repeats never span days (``TimeGenerated`` is part of the group), so only
-    the given days need reading and rewriting; ``None`` compacts every day.
+    the given days are read; ``None`` compacts every day. The source is left
+    as it is; readers move to the target once it is written.
     """
-    table = read_log_table(spark, path)
+    table = read_log_table(spark, source)
     if dates is not None:
         table = rows_on_dates(table, dates)
-    replace_partitions(compact_log(table), path)
-
-
-def replace_partitions(rows: DataFrame, path: str) -> None:
-    """Replace exactly the ``event_date`` partitions present in ``rows``.
-
-    Lineage is cut first, so the table may be both the source and the target.
-    Other partitions are left as they are.
-    """
-    spark = rows.sparkSession
-    prepare_parquet_writes(spark)
-    stable = cut_lineage(with_event_date(rows))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        stable.write.mode("overwrite").partitionBy("event_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    append_log(compact_log(table), target)
 
 
 def event_dates(rows: DataFrame) -> list:

@@ -154,3 +154,18 @@ def test_sink_reconcile_equals_model(spark, request, tables_fixture):
     expected = {k: tuple(v) for k, v in batches.items() if v[1] > 0}
     got = {(r.RedisHost, r.ExportedAt): (r.archive_entries, r.missing_entries) for r in jobs.sink_reconcile(spark, tables).collect()}
     assert got == expected
+
+
+def test_compact_into_leaves_source_and_is_idempotent(spark, odd):
+    from slowlens.session import fresh_dir
+    from slowlens.sources import log_table as LT
+
+    source, target, again = (fresh_dir(spark, n) for n in ("src", "dst", "dst2"))
+    LT.append_log(jobs.conform_log_schema(spark, odd), source)
+    before = LT.read_log_table(spark, source).count()
+    LT.compact_into(spark, source, target)
+    assert LT.read_log_table(spark, source).count() == before
+    kept = LT.read_log_table(spark, target)
+    assert kept.count() == jobs.log_compaction(spark, odd).count()
+    LT.compact_into(spark, target, again)
+    assert LT.read_log_table(spark, again).count() == kept.count()
