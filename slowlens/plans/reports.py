@@ -295,9 +295,16 @@ DETAIL_COLUMNS = ["TimeGenerated", "ClusterName", "Duration_ms", "Command", "Red
 
 
 def slow_query_details(log: DataFrame, filters: Filters | None = None) -> DataFrame:
-    """Every matching entry, slowest first; callers chain ``where``/``limit``."""
+    """Every matching entry, slowest first; callers chain ``where``/``limit``.
+
+    Ties may come in any order; time, host, shard and id break them so that
+    the range-partitioned sort spreads many entries of one duration over
+    several tasks instead of one.
+    """
     f = _filtered(log, filters)
-    return f.select(*DETAIL_COLUMNS).orderBy(F.desc("Duration_ms"))
+    return f.select(*DETAIL_COLUMNS).orderBy(
+        F.desc("Duration_ms"), F.asc("TimeGenerated"), F.asc("RedisHost"), F.asc("Node"), F.asc("SlowlogId")
+    )
 
 
 def cluster_names(log: DataFrame) -> DataFrame:
