@@ -101,14 +101,16 @@ def upsert_candidates(new_rows: DataFrame, table: DataFrame) -> DataFrame:
     rows = cut_lineage(conform_log(new_rows))
     first = rows.groupBy(*UPSERT_KEY).agg(F.min_by(F.struct(*LOG_COLUMNS), F.col("ExportedAt")).alias("_r"))
     first = first.select("_r.*")
-    existing = rows_on_dates(table, event_dates(rows)).select(*UPSERT_KEY)
+    # Distinct keys first: repeated deliveries in the table collapse map-side
+    # instead of piling onto one join task.
+    existing = rows_on_dates(table, event_dates(rows)).select(*UPSERT_KEY).distinct()
     return first.join(existing, UPSERT_KEY, "left_anti")
 
 
 def missing_records(records: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct log rows of ``records`` that the table lacks (equal in all nine columns)."""
     rows = cut_lineage(conform_log(records).distinct())
-    present = conform_log(rows_on_dates(table, event_dates(rows)))
+    present = conform_log(rows_on_dates(table, event_dates(rows))).distinct()
     return rows.join(present, LOG_COLUMNS, "left_anti")
 
 
