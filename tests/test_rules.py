@@ -211,3 +211,12 @@ def test_rounding_is_half_up(spark):
     log = spark.createDataFrame(rows, LOG)
     got = R.top_commands(log, DAY).collect()[0]
     assert (got.AvgDuration_ms, got.P95Duration_ms, got.MaxDuration_ms) == (1.02, 1.03, 1.03)
+
+
+def test_missed_reset_needs_a_changed_known_start_time(spark):
+    same = snaps(spark, [("", 1, [2, 1], [10, 11]), ("", 2, [3, 2, 1], [12, 10, 11])])
+    assert CR.missed_resets(same).count() == 0
+    unknown = snaps(spark, [("", 1, [2, 1], [None, 11]), ("", 2, [3, 2], [12, 99])])
+    assert CR.missed_resets(unknown).count() == 0
+    changed = snaps(spark, [("", 1, [2, 1], [None, 11]), ("", 2, [3, 2, 1], [12, 99, 98])])
+    assert [tuple(r) for r in CR.missed_resets(changed).collect()] == [(EP, "", 2, 2, 3, 2)]
