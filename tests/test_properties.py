@@ -76,9 +76,16 @@ def test_stream_equals_batch_for_any_split(spark, seed):
     # the last file is landed a second time, later.
     cuts = sorted(rng.sample(range(1, len(polls)), 6))
     groups = [polls[a:b] for a, b in zip([0, *cuts], [*cuts, len(polls)])]
+    # The file source takes files oldest first by modification time; stamp
+    # them a second apart so the landing order is the one intended.
+    stamp = 1_700_000_000
     for i, g in enumerate(groups):
-        _write([r for poll in g for r in poll], os.path.join(landing, f"f{i:03d}.parquet"))
-    _write([r for poll in groups[-1] for r in poll], os.path.join(landing, "f999-again.parquet"))
+        path = os.path.join(landing, f"f{i:03d}.parquet")
+        _write([r for poll in g for r in poll], path)
+        os.utime(path, (stamp + i, stamp + i))
+    again = os.path.join(landing, "f999-again.parquet")
+    _write([r for poll in groups[-1] for r in poll], again)
+    os.utime(again, (stamp + len(groups), stamp + len(groups)))
 
     out, chk = os.path.join(work, "out"), os.path.join(work, "chk")
     SI.start_new_entries(SI.snapshot_stream(spark, landing, max_files_per_trigger=1), out, chk).awaitTermination()

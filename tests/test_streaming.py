@@ -40,6 +40,8 @@ def _land_in_files(tables: str, folder: str, parts: int) -> list[str]:
         chunk = table.slice(i * step, step)
         path = os.path.join(folder, f"landing-{i:03d}.parquet")
         pq.write_table(chunk, path)
+        # The file source takes files oldest first; make the order explicit.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(path)
     return paths
 
