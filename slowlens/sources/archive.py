@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_RECORD, LOG_COLUMNS
+from slowlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_RECORD
 
 # ISO-8601 date-time with an explicit offset (or Z), optional fraction.
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?([+-]\d{2}:\d{2}|Z)$"
@@ -132,7 +132,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "LOG_COLUMNS",
     "append_archive",
     "archive_scan",
     "parse_archive_lines",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowlens.schemas import LOG, LOG_COLUMNS, TABLE_SCHEMAS
+from slowlens.schemas import LOG, TABLE_SCHEMAS
 
 
 def table_path(tables: str, name: str) -> str:
@@ -79,7 +79,6 @@ def read_log_conformed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 __all__ = [
-    "LOG_COLUMNS",
     "conform_log",
     "read_archive_lines",
     "read_cluster_configs",

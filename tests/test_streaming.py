@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
