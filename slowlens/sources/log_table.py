@@ -104,7 +104,7 @@ def upsert_candidates(new_rows: DataFrame, table: DataFrame) -> DataFrame:
     # Distinct keys first: repeated deliveries in the table collapse map-side
     # instead of piling onto one join task.
     existing = rows_on_dates(table, event_dates(rows)).select(*UPSERT_KEY).distinct()
-    return first.join(existing, UPSERT_KEY, "left_anti")
+    return first.join(existing, UPSERT_KEY, "left_anti").select(*LOG_COLUMNS)
 
 
 def missing_records(records: DataFrame, table: DataFrame) -> DataFrame:
