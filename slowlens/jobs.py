@@ -63,94 +63,113 @@ def default_filters(log: DataFrame, **kwargs) -> Filters:
 
 
 def overview_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Five headline figures (entries, clusters, mean and P99 duration, verbs) as text rows."""
     log = log_of(spark, tables)
     return R.overview_kpis(log, default_filters(log))
 
 
 def overview_kpis_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """The headline figures in one row, with sketch-based distinct counts and P99."""
     log = log_of(spark, tables)
     return R.overview_kpis_approx(log, default_filters(log))
 
 
 def cluster_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster: entries, mean, P95, P99 and max duration, distinct verbs."""
     log = log_of(spark, tables)
     return R.cluster_comparison(log, default_filters(log))
 
 
 def cluster_comparison_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster volume and latency with sketch-based percentiles and verb counts."""
     log = log_of(spark, tables)
     return R.cluster_comparison_approx(log, default_filters(log))
 
 
 def cluster_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries per cluster, busiest first."""
     log = log_of(spark, tables)
     return R.cluster_counts(log, default_filters(log))
 
 
 def count_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries per cluster in 30-minute bins."""
     log = log_of(spark, tables)
     return R.count_trend(log, default_filters(log))
 
 
 def duration_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean duration per cluster in 30-minute bins."""
     log = log_of(spark, tables)
     return R.duration_trend(log, default_filters(log))
 
 
 def top_commands(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 most frequent verbs with mean, P95 and max duration."""
     log = log_of(spark, tables)
     return R.top_commands(log, default_filters(log))
 
 
 def top_commands_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 most frequent verbs with a sketch-based P95."""
     log = log_of(spark, tables)
     return R.top_commands_approx(log, default_filters(log))
 
 
 def command_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 most frequent verbs and their counts."""
     log = log_of(spark, tables)
     return R.command_distribution(log, default_filters(log))
 
 
 def cluster_commands(spark: SparkSession, tables: str) -> DataFrame:
+    """Every (cluster, verb) pair with count, mean and max duration."""
     log = log_of(spark, tables)
     return R.cluster_commands(log, default_filters(log))
 
 
 def duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries per fixed duration bucket."""
     log = log_of(spark, tables)
     return R.duration_histogram(log, default_filters(log))
 
 
 def cluster_duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries per duration bucket and cluster."""
     log = log_of(spark, tables)
     return R.cluster_duration_histogram(log, default_filters(log))
 
 
 def shard_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries and mean duration per shard of sharded clusters."""
     log = log_of(spark, tables)
     return R.shard_distribution(log, default_filters(log))
 
 
 def slow_query_details(spark: SparkSession, tables: str) -> DataFrame:
+    """Every matching entry, slowest first."""
     log = log_of(spark, tables)
     return R.slow_query_details(log, default_filters(log))
 
 
 def cluster_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cluster name in the table, for the cluster picker."""
     return R.cluster_names(log_of(spark, tables))
 
 
 def ingestion_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries per cluster in 5-minute bins over the hour before the end of the data."""
     log = log_of(spark, tables)
     return R.ingestion_check(log, as_of=day_end_after_newest(log))
 
 
 def slowest_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """The 100 slowest entries of the whole table, ranked."""
     return R.slowest_entries(log_of(spark, tables))
 
 
 def export_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster: how late entries reach the table (median, P95, max, late count)."""
     return R.export_lag(log_of(spark, tables))
 
 
@@ -198,14 +217,17 @@ def filter_time_range(
 
 
 def filter_min_duration(spark: SparkSession, tables: str, minimum_ms: int = 50) -> DataFrame:
+    """Rows at least ``minimum_ms`` milliseconds slow."""
     return flt.min_duration(log_of(spark, tables), minimum_ms)
 
 
 def filter_command(spark: SparkSession, tables: str, keyword: str = "USER:") -> DataFrame:
+    """Rows whose whole command contains ``keyword``, ignoring case."""
     return flt.command_contains(log_of(spark, tables), keyword)
 
 
 def filter_cluster(spark: SparkSession, tables: str, cluster: str | None = "hub-cache-prod") -> DataFrame:
+    """Rows of one cluster (``None`` for all)."""
     return flt.cluster_is(log_of(spark, tables), cluster)
 
 
@@ -222,6 +244,7 @@ def filter_combined(
 
 
 def conform_log_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """The log rows with exactly the nine declared columns; missing names become ''."""
     return log_of(spark, tables)
 
 
@@ -241,42 +264,52 @@ def snapshots_of(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct landed snapshot row (files landed twice collapse)."""
     return PL.snapshot_scan(snapshots_of(spark, tables))
 
 
 def skip_failed_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct rows of polls that did not fail."""
     return PL.skip_failed_polls(snapshots_of(spark, tables))
 
 
 def newest_per_poll(spark: SparkSession, tables: str, n: int = PL.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """At most the ``n`` newest entries of each poll."""
     return PL.newest_per_poll(snapshots_of(spark, tables), n)
 
 
 def poll_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One line per landed poll: times, entries, id range, failure."""
     return PL.poll_summary(snapshots_of(spark, tables))
 
 
 def failed_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """Per shard: failure count, first and last failure, latest error."""
     return PL.failed_polls(snapshots_of(spark, tables))
 
 
 def new_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """Each entry of the landed snapshots once, by the cursor rule, without saved cursors."""
     return CR.new_entries(snapshots_of(spark, tables))
 
 
 def counter_resets(spark: SparkSession, tables: str) -> DataFrame:
+    """Polls whose highest id fell below the shard's cursor."""
     return CR.counter_resets(snapshots_of(spark, tables))
 
 
 def capture_loss(spark: SparkSession, tables: str) -> DataFrame:
+    """Polls that skip ids past the cursor: entries lost between polls."""
     return CR.capture_loss(snapshots_of(spark, tables))
 
 
 def missed_resets(spark: SparkSession, tables: str) -> DataFrame:
+    """Resets the cursor rule misses, and the entries it skips there."""
     return CR.missed_resets(snapshots_of(spark, tables))
 
 
 def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """New entries of each cluster poll numbered across shards by time."""
     return PL.merged_new_entries(snapshots_of(spark, tables))
 
 
@@ -302,6 +335,7 @@ def cluster_registry(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_registry(spark: SparkSession, tables: str, identity_auth: bool = False) -> DataFrame:
+    """The first reason each registry entry cannot be polled, or null."""
     return RG.validate_registry(registry_of(spark, tables), identity_auth)
 
 
@@ -321,6 +355,7 @@ def advance_cursors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resume_from_cursors(spark: SparkSession, tables: str) -> DataFrame:
+    """New entries, each shard resuming from its saved cursor."""
     return CR.new_entries(snapshots_of(spark, tables), imported_cursors_of(spark, tables))
 
 
@@ -333,14 +368,17 @@ def cursor_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def label_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Each successful snapshot row with its cluster's configured host and name."""
     return NZ.labelled_rows(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
 def normalize_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """Each successful snapshot row as an archive record."""
     return NZ.normalize_entries(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
 def unregistered_endpoints(spark: SparkSession, tables: str) -> DataFrame:
+    """Polled endpoints no deployment lists, with landed volume and time span."""
     return PL.unregistered_endpoints(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
@@ -361,6 +399,7 @@ def archive_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def to_log_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid archive lines as the nine log columns, with file and line number."""
     records, _ = archive_of(spark, tables)
     return AR.records_to_log_rows(records)
 
@@ -427,6 +466,7 @@ def archive_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sink_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    """Export batches whose archived entries the log table lacks."""
     records, _ = archive_of(spark, tables)
     return LT.reconcile(AR.records_to_log_rows(records, keep_position=False), log_of(spark, tables))
 
@@ -448,6 +488,7 @@ def fleet_ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_top_commands(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 most frequent verbs among new entries, straight from the landed snapshots."""
     return IN.snapshot_top_commands(snapshots_of(spark, tables))
 
 
@@ -464,6 +505,7 @@ def stream_new_entries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_reset_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed snapshots replayed as a stream; one alert per counter reset."""
     use_utc(spark)
     out, chk = fresh_dir(spark, "stream-resets"), fresh_dir(spark, "stream-resets-checkpoint")
     q = SI.start_reset_alerts(SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots")), out, chk)
@@ -482,6 +524,7 @@ def stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_count_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """The log rows replayed as a stream; live entries per cluster in 5-minute windows."""
     use_utc(spark)
     out = fresh_dir(spark, "stream-count-trend")
     log = ST.log_stream(spark, table_path(tables, "slow_log"))
@@ -490,6 +533,7 @@ def stream_count_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_duration_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """The log rows replayed as a stream; live mean duration per cluster in 5-minute windows."""
     use_utc(spark)
     out = fresh_dir(spark, "stream-duration-trend")
     log = ST.log_stream(spark, table_path(tables, "slow_log"))
