@@ -92,3 +92,61 @@ def test_stream_duration_trend_equals_batch_aggregation(spark, odd):
     live = jobs.stream_duration_trend(spark, odd)
     assert live.exceptAll(batch.select(*live.columns)).count() == 0
     assert batch.exceptAll(live).count() == 0
+
+
+def test_table_query_catches_up_from_the_archive(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-catchup-")
+    staged, landing = os.path.join(work, "staged"), os.path.join(work, "landing")
+    os.makedirs(staged)
+    os.makedirs(landing)
+    files = _land_in_files(odd, staged, 4)
+    registry = jobs.registry_of(spark, odd)
+    archive, table = os.path.join(work, "archive"), os.path.join(work, "table")
+    archive_chk, table_chk = os.path.join(work, "archive-chk"), os.path.join(work, "table-chk")
+
+    def archive_run():
+        SI.start_archive(SI.snapshot_stream(spark, landing), registry, archive, archive_chk).awaitTermination()
+
+    for f in files[:2]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    archive_run()
+    SI.start_table(spark, archive, table, table_chk).awaitTermination()
+    # The table query is down while more polls land and are archived.
+    for f in files[2:]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    archive_run()
+    SI.start_table(spark, archive, table, table_chk).awaitTermination()
+
+    from slowlens.sources import log_table as LT
+    from slowlens.sources.archive import read_archive
+
+    rows = LT.read_log_table(spark, table)
+    once_out, once_chk = os.path.join(work, "once"), os.path.join(work, "once-chk")
+    SI.start_new_entries(SI.snapshot_stream(spark, landing), once_out, once_chk).awaitTermination()
+    expected = spark.read.schema(CS.ENTRY_SCHEMA).parquet(once_out).count()
+    assert read_archive(spark, archive).count() == expected
+    assert rows.count() == expected
+    keys = ["RedisHost", "Node", "SlowlogId", "ExportedAt"]
+    assert rows.select(*keys).distinct().count() == expected
+
+
+def test_trend_restart_does_not_double_count(spark, odd):
+    from slowlens.streaming import trends as ST
+
+    work = tempfile.mkdtemp(prefix="trend-restart-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(odd, "slow_log.parquet"))
+    half = table.num_rows // 2
+    first, second = os.path.join(landing, "a.parquet"), os.path.join(landing, "b.parquet")
+    pq.write_table(table.slice(0, half), first)
+    os.utime(first, (1_700_000_000, 1_700_000_000))
+    out, chk = os.path.join(work, "out"), os.path.join(work, "chk")
+    ST.start_trend(ST.live_counts(ST.log_stream(spark, landing)), out, chk).awaitTermination()
+    pq.write_table(table.slice(half), second)
+    os.utime(second, (1_700_000_001, 1_700_000_001))
+    ST.start_trend(ST.live_counts(ST.log_stream(spark, landing)), out, chk).awaitTermination()
+    live = ST.read_trend(spark, out, "ClusterName string, TimeGenerated timestamp, Count bigint")
+    batch = R.count_trend(jobs.conform_log_schema(spark, odd), None, grain_s=300)
+    assert live.count() == batch.count()
+    assert live.exceptAll(batch.select(*live.columns)).count() == 0
