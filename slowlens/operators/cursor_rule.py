@@ -220,28 +220,32 @@ def missed_resets(snapshots: DataFrame) -> DataFrame:
     entry under that id is a different one. ``skipped`` counts the poll's rows
     at or below the cursor, which the rule drops.
 
-    Work happens per pair of consecutive polls: each poll's gathered entries
-    meet its previous poll's entries in a join keyed by poll, and the ids are
-    compared inside the two (small) arrays, so an id that recurs after every
-    restart never becomes a hot key.
+    Each entry meets the same id of the previous poll in an equi-join keyed by
+    (shard, previous poll, id): keys are bounded by one poll, so an id that
+    recurs after every restart never becomes a hot key, and the comparison
+    stays in generated code.
     """
-    polls = with_previous_poll(poll_stats(snapshots)).where(~F.col("is_first") & ~F.col("is_reset"))
-    sets = rows_by_poll(snapshots, ["start_time"])
-    current = sets.join(polls.select(*POLL, "last_id", "max_id", "prev_poll_seq"), POLL, "inner")
-    previous = sets.select(*SHARD, F.col("poll_seq").alias("prev_poll_seq"), F.col("rows").alias("prev_rows"))
-    pairs = current.join(previous, [*SHARD, "prev_poll_seq"], "inner")
-    changed = F.exists(
-        "rows",
-        lambda r: F.exists(
-            "prev_rows",
-            lambda q: (q["id"] == r["id"])
-            & r["start_time"].isNotNull()
-            & q["start_time"].isNotNull()
-            & (q["start_time"] != r["start_time"]),
-        ),
+    polls = with_previous_poll(poll_stats(snapshots))
+    judged = polls.where(~F.col("is_first") & ~F.col("is_reset"))
+    current = entries_of_polls(snapshots, judged, payload=["start_time"]).select(
+        *POLL, "id", "start_time", "last_id", "max_id", "prev_poll_seq"
+    )
+    previous = entries_of_polls(snapshots, polls, payload=["start_time"]).select(
+        *SHARD, F.col("poll_seq").alias("prev_poll_seq"), "id", F.col("start_time").alias("_prev_start")
+    )
+    paired = current.join(previous, [*SHARD, "prev_poll_seq", "id"], "left")
+    changed = (
+        F.col("start_time").isNotNull()
+        & F.col("_prev_start").isNotNull()
+        & (F.col("start_time") != F.col("_prev_start"))
+    )
+    per_poll = paired.groupBy(*POLL).agg(
+        F.max("last_id").alias("last_id"),
+        F.max("max_id").alias("max_id"),
+        F.max(changed.cast("int")).alias("_changed"),
+        F.sum((F.col("id") <= F.col("last_id")).cast("long")).alias("skipped"),
     )
-    skipped = F.size(F.filter("rows", lambda r: r["id"] <= F.col("last_id"))).cast("long")
-    return pairs.where(changed).select(*POLL, "last_id", "max_id", skipped.alias("skipped"))
+    return per_poll.where(F.col("_changed") == 1).select(*POLL, "last_id", "max_id", "skipped")
 
 
 def advance_cursors(snapshots: DataFrame, imported: DataFrame | None = None) -> DataFrame:
