@@ -4,7 +4,8 @@ The cursor of a shard is inherently sequential, so it is kept as Spark
 state keyed by (endpoint, node): ``(last_id, last_poll_seq)``. Each
 micro-batch hands a shard's new rows to ``advance_shard``, which takes polls
 in landing order (poll number breaking ties), skips polls at or below the
-last one taken (late or repeated landings), and applies the cursor rule.
+last one taken (late or repeated landings), and applies the cursor rule with
+vectorised pandas/numpy steps (no loop over polls).
 State never expires: a shard that goes quiet keeps its cursor, exactly as the
 exporter does.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -35,31 +37,34 @@ ENTRY_SCHEMA = T.StructType([SNAPSHOT[c] for c in ENTRY_COLUMNS])
 STATE_INPUT = ENTRY_COLUMNS + ["landed_at"]
 
 
-def _polls_in_landing_order(rows: pd.DataFrame) -> list[tuple[int, pd.DataFrame]]:
-    rows = rows.drop_duplicates(subset=["poll_seq", "id"])
-    landed = rows.groupby("poll_seq")["landed_at"].min().reset_index()
-    landed = landed.sort_values(["landed_at", "poll_seq"], kind="mergesort")
-    groups = dict(tuple(rows.groupby("poll_seq")))
-    return [(int(seq), groups[seq]) for seq in landed["poll_seq"]]
-
-
 def advance_shard(rows: pd.DataFrame, last_id: int, last_seq: int | None):
-    """Apply the cursor rule to one shard's rows of one micro-batch.
-
-    Returns ``(emitted rows, reset alerts, last_id, last_poll_seq)``.
+    """Apply the cursor rule to one shard's rows of one micro-batch, vectorised.
+
+    Polls are taken in landing order (poll number breaking ties); a poll is
+    taken when its number is above every poll taken before it (and above
+    ``last_seq``). Since taken polls then rise in number, the cursor of each
+    is simply the previous taken poll's highest id. Returns ``(emitted rows,
+    reset alerts as (poll_seq, max_id, last_id) tuples, last_id,
+    last_poll_seq)``.
     """
-    emitted, alerts = [], []
-    for seq, poll in _polls_in_landing_order(rows):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        m = int(poll["id"].max())
-        if m < last_id:
-            alerts.append((seq, m, last_id))
-            emitted.append(poll)
-        else:
-            emitted.append(poll[poll["id"] > last_id])
-        last_id, last_seq = m, seq
-    return emitted, alerts, last_id, last_seq
+    rows = rows.drop_duplicates(subset=["poll_seq", "id"])
+    if rows.empty:
+        return rows.iloc[0:0], [], last_id, last_seq
+    polls = rows.groupby("poll_seq", sort=False).agg(landed=("landed_at", "min"), m=("id", "max")).reset_index()
+    polls = polls.sort_values(["landed", "poll_seq"], kind="mergesort")
+    seqs = polls["poll_seq"].to_numpy(dtype=np.int64)
+    floor = np.iinfo(np.int64).min if last_seq is None else int(last_seq)
+    before = np.maximum.accumulate(np.concatenate([[floor], seqs[:-1]]))
+    taken = polls[seqs > before]
+    if taken.empty:
+        return rows.iloc[0:0], [], last_id, last_seq
+    m = taken["m"].to_numpy(dtype=np.int64)
+    c = np.concatenate([[int(last_id)], m[:-1]])
+    decisions = pd.DataFrame({"poll_seq": taken["poll_seq"].to_numpy(dtype=np.int64), "_c": c, "_reset": m < c})
+    joined = rows.merge(decisions, on="poll_seq", how="inner")
+    emitted = joined[joined["_reset"] | (joined["id"] > joined["_c"])]
+    alerts = [(int(q), int(mm), int(cc)) for q, mm, cc in zip(decisions["poll_seq"], m, c) if mm < cc]
+    return emitted, alerts, int(m[-1]), int(decisions["poll_seq"].iloc[-1])
 
 
 def _state_of(state: GroupState) -> tuple[int, int | None]:
@@ -74,8 +79,8 @@ def _entries_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     last_id, last_seq = _state_of(state)
     emitted, _, last_id, last_seq = advance_shard(rows, last_id, last_seq)
     state.update((last_id, last_seq))
-    for part in emitted:
-        yield part[ENTRY_COLUMNS]
+    if not emitted.empty:
+        yield emitted[ENTRY_COLUMNS]
 
 
 def _alerts_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
