@@ -116,3 +116,24 @@ def test_reports_have_no_python_udf_and_push_filters(spark, sf_tiny, name):
         assert marker not in plan
     if name not in ("export_lag",):
         assert "PushedFilters: [IsNotNull(TimeGenerated)" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cursor_rule_moves_full_rows_once(spark, sf_tiny):
+    plan = _plan(jobs.new_entries(spark, sf_tiny))
+    # Rows are gathered per poll once (map-side partial, then one exchange) ...
+    assert plan.count("partial_collect_set") == 1
+    # ... and never deduplicated by a shuffle keyed on every column.
+    assert "hashpartitioning(landed_at" not in plan and "hashpartitioning(command" not in plan
+
+
+def test_exact_percentiles_share_one_histogram_shuffle(spark, sf_tiny):
+    df = jobs.top_commands(spark, sf_tiny)
+    df.collect()
+    # After execution the adaptive plan shows its final form first.
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "Reused" in final

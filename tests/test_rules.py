@@ -220,3 +220,24 @@ def test_missed_reset_needs_a_changed_known_start_time(spark):
     assert CR.missed_resets(unknown).count() == 0
     changed = snaps(spark, [("", 1, [2, 1], [None, 11]), ("", 2, [3, 2, 1], [12, 99, 98])])
     assert [tuple(r) for r in CR.missed_resets(changed).collect()] == [(EP, "", 2, 2, 3, 2)]
+
+
+def test_cursor_documents_shapes(spark):
+    from slowlens.sources.cursors import cursor_documents
+
+    rows = [("one:1", "", 7, -1), ("two:1", "b:1", 5, 3), ("two:1", "a:1", 9, 3), ("two:1", "", 4, 3)]
+    docs = {r.endpoint: r.body for r in cursor_documents(spark.createDataFrame(rows, CURSOR)).collect()}
+    assert docs == {"one:1": '{"last_id": 7}', "two:1": '{"nodes": {"a:1": 9, "b:1": 5}}'}
+
+
+def test_identity_auth_needs_no_key(spark):
+    from slowlens.sources.registry import cluster_registry, validate_registry
+
+    # Made-up cluster list for the test.
+    doc = '[{"CACHE_HOST": "h.example.net"}, {"CACHE_HOST": ""}, {"CACHE_HOST": "p.example.net", "CACHE_ACCESS_KEY": "k", "CACHE_PORT": "x"}]'
+    configs = spark.createDataFrame([("d", None, doc)], "deployment string, updated_at timestamp, clusters_json string")
+    reg = cluster_registry(configs)
+    without = {r.ordinal: r.problem for r in validate_registry(reg).collect()}
+    with_identity = {r.ordinal: r.problem for r in validate_registry(reg, identity_auth=True).collect()}
+    assert without == {0: "missing access key", 1: "missing host", 2: "bad setting"}
+    assert with_identity == {0: None, 1: "missing host", 2: "bad setting"}
