@@ -90,5 +90,9 @@ def test_unregistered_endpoints(spark, odd):
         if r["endpoint"] not in known:
             n, lo, hi = expected.get(r["endpoint"], (0, r["polled_at"], r["polled_at"]))
             expected[r["endpoint"]] = (n + 1, min(lo, r["polled_at"]), max(hi, r["polled_at"]))
-    got = {r.endpoint: r.snapshot_rows for r in jobs.unregistered_endpoints(spark, odd).collect()}
-    assert got == {k: v[0] for k, v in expected.items()}
+    got = {
+        r.endpoint: (r.snapshot_rows, r.first_polled_at, r.last_polled_at)
+        for r in jobs.unregistered_endpoints(spark, odd).collect()
+    }
+    naive = {k: (n, lo.replace(tzinfo=None), hi.replace(tzinfo=None)) for k, (n, lo, hi) in expected.items()}
+    assert got == naive

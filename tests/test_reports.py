@@ -57,3 +57,19 @@ def test_filter_matches_sql(spark, request, name, tables_fixture):
 
     tables = request.getfixturevalue(tables_fixture)
     assert_same(getattr(jobs, name)(spark, tables), duck(tables), getattr(filters, FILTERS[name]))
+
+
+def test_dashboard_refresh_equals_reports_run_alone(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from slowlens.plans.dashboard import FILTERED_REPORTS
+
+    log = jobs.log_of(spark, sf_small)
+    f = jobs.default_filters(log)
+    stacked = jobs.dashboard_refresh(spark, sf_small)
+    assert {r.report for r in stacked.select("report").distinct().collect()} == set(FILTERED_REPORTS)
+    for name in FILTERED_REPORTS:
+        alone = getattr(R, name)(log, f)
+        alone_rows = sorted(r[0] for r in alone.select(F.to_json(F.struct(*alone.columns))).collect())
+        got = sorted(r.row for r in stacked.where(F.col("report") == name).collect())
+        assert got == alone_rows, name
