@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from slowlens.functions import columns as C
 
 UTC = dt.timezone.utc
