@@ -137,3 +137,23 @@ def test_exact_percentiles_share_one_histogram_shuffle(spark, sf_tiny):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
     assert "Reused" in final
+
+
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_batch_cursor_rule_equals_sequential_model(spark, seed):
+    import model
+
+    rng = random.Random(seed)
+    rows = [r for poll in _synthetic_landing(rng, shards=4, polls=60) for r in poll]
+    rows += rng.sample(rows, 40)  # some rows landed twice
+    df = spark.createDataFrame(rows, SNAPSHOT)
+    as_dicts = [dict(zip(SNAPSHOT.names, r)) for r in rows]
+    new, resets, final = model.cursor_rule(as_dicts)
+    assert resets  # the generated histories include counter restarts
+    expected = sorted((r["node"], r["poll_seq"], r["id"]) for r in new)
+    for block in (1024, 3):
+        got = sorted((r.node, r.poll_seq, r.id) for r in CR.new_entries(df, polls_per_block=block).collect())
+        assert got == expected
+    assert sorted(tuple(r)[1:] for r in CR.counter_resets(df).collect()) == sorted(t[1:] for t in resets)
+    cursors = {r.node: (r.last_id, r.last_poll_seq) for r in CR.advance_cursors(df).collect()}
+    assert cursors == {k[1]: v for k, v in final.items()}
