@@ -195,6 +195,11 @@ def latency_regressions(spark: SparkSession, tables: str) -> DataFrame:
     return DG.latency_regressions(log_of(spark, tables))
 
 
+def client_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Per endpoint and caller: new entries of the landed snapshots and their durations."""
+    return DG.client_hotspots(snapshots_of(spark, tables))
+
+
 def verb_shift(spark: SparkSession, tables: str) -> DataFrame:
     """Per cluster and verb: share of entries on the last two whole days of data."""
     return DG.verb_shift(log_of(spark, tables))

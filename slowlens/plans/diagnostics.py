@@ -10,6 +10,8 @@
   recent hours, for alerting.
 * ``verb_shift``: how each cluster's command mix moved between the last two
   whole days of data.
+* ``client_hotspots``: which callers (client name and host) the new entries of
+  the landed snapshots come from, per endpoint.
 
 All are aggregations over the conformed log with partial aggregation; the
 percentiles use the two-level exact ranking of ``functions.percentiles``.
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from slowlens.functions.columns import mean_us_to_ms_2dp, time_bin, us_to_ms_2dp, verb
 from slowlens.functions.percentiles import group_stats
+from slowlens.operators.cursor_rule import new_entries
 from slowlens.operators.filters import Filters
 
 HOUR_S = 3600
@@ -178,6 +181,42 @@ def verb_shift(log: DataFrame) -> DataFrame:
     )
 
 
+def client_hotspots(snapshots: DataFrame) -> DataFrame:
+    """Per endpoint, client name and client host: new entries and their durations.
+
+    New entries come from the cursor rule over the landed snapshots. The
+    client host is the caller address without its port (ephemeral per
+    connection); a missing name or address counts as ''. A missing duration
+    counts as 0. Busiest first.
+    """
+    new = new_entries(snapshots, payload=["duration", "client_addr", "client_name"])
+    addr = F.coalesce(F.col("client_addr"), F.lit(""))
+    host = F.when(addr.contains(":"), F.regexp_extract(addr, r"^(.*):[^:]*$", 1)).otherwise(addr)
+    rows = new.select(
+        "endpoint",
+        F.coalesce(F.col("client_name"), F.lit("")).alias("ClientName"),
+        host.alias("ClientHost"),
+        F.coalesce(F.col("duration"), F.lit(0)).alias("_us"),
+    )
+    return (
+        rows.groupBy("endpoint", "ClientName", "ClientHost")
+        .agg(
+            F.count(F.lit(1)).alias("Count"),
+            F.sum(F.col("_us").cast("decimal(38,0)")).alias("_s"),
+            F.max("_us").alias("_m"),
+        )
+        .select(
+            "endpoint",
+            "ClientName",
+            "ClientHost",
+            "Count",
+            mean_us_to_ms_2dp("_s", "Count").alias("AvgDuration_ms"),
+            us_to_ms_2dp("_m").alias("MaxDuration_ms"),
+        )
+        .orderBy(F.desc("Count"), "endpoint", "ClientName", "ClientHost")
+    )
+
+
 HOURLY_TAIL_LATENCY_SQL = """
 WITH f AS (
   SELECT coalesce(ClusterName, '') AS ClusterName,
@@ -283,3 +322,23 @@ s AS (
 )
 SELECT *, round(coalesce(LastShare_pct, 0.0) - coalesce(PrevShare_pct, 0.0), 2) AS Shift_pct FROM s
 """
+
+CLIENT_HOTSPOTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM slowlog_snapshots),
+e AS (SELECT * FROM d WHERE error IS NULL AND id IS NOT NULL),
+p AS (SELECT endpoint, node, poll_seq, max(id) AS m FROM e GROUP BY ALL),
+c AS (SELECT *, coalesce(lag(m) OVER (PARTITION BY endpoint, node ORDER BY poll_seq), -1) AS c FROM p),
+n AS (SELECT e.* FROM e JOIN c USING (endpoint, node, poll_seq) WHERE c.m < c.c OR e.id > c.c),
+r AS (
+  SELECT endpoint, coalesce(client_name, '') AS ClientName,
+         CASE WHEN contains(coalesce(client_addr, ''), ':')
+              THEN regexp_extract(client_addr, '^(.*):[^:]*$', 1) ELSE coalesce(client_addr, '') END AS ClientHost,
+         coalesce(duration, 0) AS us
+  FROM n
+)
+SELECT endpoint, ClientName, ClientHost, count(*) AS Count,
+       ((sum(us) + 5 * count(*)) // (10 * count(*))) / 100 AS AvgDuration_ms,
+       ((max(us) + 5) // 10) / 100 AS MaxDuration_ms
+FROM r GROUP BY ALL
+ORDER BY Count DESC, endpoint, ClientName, ClientHost
+"""
