@@ -22,6 +22,7 @@ from slowlens.functions.columns import event_date
 from slowlens.operators.normalize import archive_records, label_clusters
 from slowlens.schemas import ARCHIVE_RECORD, LOG_COLUMNS, SNAPSHOT
 from slowlens.sources.archive import records_to_log_rows
+from slowlens.sources.log_table import prepare_parquet_writes
 from slowlens.sources.tables import conform_log, stream_path
 from slowlens.streaming.cursor_state import stream_new_entries, stream_reset_alerts
 
@@ -91,7 +92,7 @@ def start_table(
     interval: str = "60 seconds",
 ) -> StreamingQuery:
     """Archive JSON lines -> nine log columns -> log table partitioned by event date."""
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    prepare_parquet_writes(spark)
     records = spark.readStream.schema(ARCHIVE_RECORD).json(stream_path(archive_path))
     typed = records.select(
         "id",
