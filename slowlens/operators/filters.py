@@ -80,7 +80,10 @@ def _time_predicate(
         e = as_utc(end)
         preds.append(t < F.lit(e))
         if partitioned:
-            preds.append(F.col("event_date") <= F.lit(e.date()))
+            # A range ending exactly at midnight holds nothing of that day.
+            at_midnight = e == dt.datetime.combine(e.date(), dt.time(), tzinfo=UTC)
+            last_day = e.date() - dt.timedelta(days=1) if at_midnight else e.date()
+            preds.append(F.col("event_date") <= F.lit(last_day))
     if not preds:
         return None
     out = preds[0]

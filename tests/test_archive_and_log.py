@@ -101,6 +101,10 @@ def test_reports_on_partitioned_table_prune_days(spark, sf_small):
     f = jobs.default_filters(table)
     plan = f.apply(table)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
+    # The last whole day ends at midnight: only that day's partition is read.
+    bounds = plan.split("PartitionFilters: ")[1].split("], ")[0]
+    day = f.start.date().isoformat()
+    assert f">= {day})" in bounds and f"<= {day})" in bounds
     flat = jobs.conform_log_schema(spark, sf_small)
     got = R.top_commands(table, f).collect()
     expected = R.top_commands(flat, Filters.last("24h", as_of=f.end)).collect()
