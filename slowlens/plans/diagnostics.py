@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from slowlens.functions.columns import mean_us_to_ms_2dp, time_bin, us_to_ms_2dp, verb
 from slowlens.functions.percentiles import group_stats
 from slowlens.operators.cursor_rule import new_entries
-from slowlens.operators.filters import Filters
+from slowlens.operators.filters import Filters, day_end_after_newest, time_range
 
 HOUR_S = 3600
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -153,16 +153,19 @@ def verb_shift(log: DataFrame) -> DataFrame:
     """Per cluster and verb: entries and share on the last two whole days of data.
 
     ``Shift`` is the change of share in percentage points (two decimals,
-    half-up). One grouping with conditional counts, then a per-cluster window
-    for the day totals (a cluster has few verbs).
+    half-up). The two days are found once and bound as literals, so a
+    partitioned table reads only their partitions; then one grouping with
+    conditional counts and a per-cluster window for the day totals (a
+    cluster has few verbs).
     """
-    newest = log.where(F.col("TimeGenerated") != F.lit(EPOCH)).select(F.max("TimeGenerated").alias("m"))
-    last_day = F.to_date(newest.scalar())
+    end = day_end_after_newest(log)
+    last_day = (end - dt.timedelta(days=1)).date()
+    prev_day = last_day - dt.timedelta(days=1)
+    recent = time_range(log, end - dt.timedelta(days=2), end)
     day = F.to_date("TimeGenerated")
-    recent = log.where((day == last_day) | (day == F.date_sub(last_day, 1)))
     counts = recent.groupBy("ClusterName", verb().alias("Cmd")).agg(
-        F.sum((day == F.date_sub(last_day, 1)).cast("long")).alias("PrevCount"),
-        F.sum((day == last_day).cast("long")).alias("LastCount"),
+        F.sum((day == F.lit(prev_day)).cast("long")).alias("PrevCount"),
+        F.sum((day == F.lit(last_day)).cast("long")).alias("LastCount"),
     )
     per_cluster = Window.partitionBy("ClusterName")
     counts = counts.withColumn("_prev_total", F.sum("PrevCount").over(per_cluster)).withColumn(
