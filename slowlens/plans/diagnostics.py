@@ -303,14 +303,14 @@ ORDER BY ClusterName, Hour
 
 VERB_SHIFT_SQL = """
 WITH last AS (
-  SELECT CAST(max(TimeGenerated) AS DATE) AS d FROM slow_log WHERE TimeGenerated <> to_timestamp(0)
+  SELECT max(epoch_us(TimeGenerated)) // 86400000000 AS d FROM slow_log WHERE TimeGenerated <> to_timestamp(0)
 ),
 c AS (
   SELECT coalesce(ClusterName, '') AS ClusterName, split_part(Command, ' ', 1) AS Cmd,
-         count(*) FILTER (WHERE CAST(TimeGenerated AS DATE) = last.d - 1) AS PrevCount,
-         count(*) FILTER (WHERE CAST(TimeGenerated AS DATE) = last.d) AS LastCount
+         count(*) FILTER (WHERE epoch_us(TimeGenerated) // 86400000000 = last.d - 1) AS PrevCount,
+         count(*) FILTER (WHERE epoch_us(TimeGenerated) // 86400000000 = last.d) AS LastCount
   FROM slow_log, last
-  WHERE CAST(TimeGenerated AS DATE) IN (last.d, last.d - 1)
+  WHERE epoch_us(TimeGenerated) // 86400000000 IN (last.d, last.d - 1)
   GROUP BY 1, 2
 ),
 t AS (
