@@ -141,8 +141,13 @@ def imported_cursors(state: list[dict], reg: list[dict]) -> dict:
         except (ValueError, TypeError):
             continue
         pairs = []
+        def is_int(v):
+            return isinstance(v, int) and not isinstance(v, bool)
+
         if isinstance(body, dict) and isinstance(body.get("nodes"), dict):
-            pairs = [(k, v) for k, v in body["nodes"].items() if isinstance(v, int) and not isinstance(v, bool)]
+            # A map with any non-integer cursor is not of the shape: nothing.
+            nodes = body["nodes"]
+            pairs = list(nodes.items()) if all(is_int(v) for v in nodes.values()) else []
         elif isinstance(body, dict) and isinstance(body.get("last_id"), int) and not isinstance(body.get("last_id"), bool):
             pairs = [("", body["last_id"])]
         for node, n in pairs:
