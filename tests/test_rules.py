@@ -241,3 +241,31 @@ def test_identity_auth_needs_no_key(spark):
     with_identity = {r.ordinal: r.problem for r in validate_registry(reg, identity_auth=True).collect()}
     assert without == {0: "missing access key", 1: "missing host", 2: "bad setting"}
     assert with_identity == {0: None, 1: "missing host", 2: "bad setting"}
+
+
+def test_state_bodies_in_either_shape(spark):
+    from slowlens.sources.cursors import import_cursors
+    from slowlens.sources.registry import cluster_registry
+
+    # Made-up cluster list and state files for the test.
+    doc = '[{"CACHE_HOST": "a.example.net"}, {"CACHE_HOST": "b.example.net"}, {"CACHE_HOST": "c.example.net"}]'
+    configs = spark.createDataFrame([("d", None, doc)], "deployment string, updated_at timestamp, clusters_json string")
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    later = t + dt.timedelta(hours=1)
+    state = spark.createDataFrame(
+        [
+            ("p0", "d", 0, t, '{"last_id": 5}'),
+            ("p0", "d", 0, later, '{"last_id": 6}'),  # the later copy wins
+            ("p1", "d", 1, t, '{"nodes": {"s2:1": 4, "s1:1": 9}}'),
+            ("p2", "d", 2, t, '{"nodes": {"s:1": 1, "x:1": "7"}}'),  # not of the shape
+            ("p3", "d", 7, t, '{"last_id": 1}'),  # no cluster at that position
+            ("p4", "d", 2, t, '{"last_id": 3'),  # cut short
+        ],
+        "state_path string, deployment string, ordinal int, saved_at timestamp, body string",
+    )
+    got = {(r.endpoint, r.node): r.last_id for r in import_cursors(state, cluster_registry(configs)).collect()}
+    assert got == {
+        ("a.example.net:10000", ""): 6,
+        ("b.example.net:10000", "s1:1"): 9,
+        ("b.example.net:10000", "s2:1"): 4,
+    }
