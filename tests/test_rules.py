@@ -269,3 +269,54 @@ def test_state_bodies_in_either_shape(spark):
         ("b.example.net:10000", "s1:1"): 9,
         ("b.example.net:10000", "s2:1"): 4,
     }
+
+
+def test_archive_line_validation(spark):
+    from slowlens.sources.archive import archive_scan
+
+    # Made-up archive lines for the test, valid and damaged.
+    good = '"timestamp": "2026-03-01T00:00:00+00:00", "duration_us": 1500, "duration_ms": 1.5, "command": "GET k", "redis_host": "h", "cluster_name": "c"'
+    lines = [
+        ("f", 1, '{"id": 1, ' + good + ', "exported_at": "2026-03-01T00:00:02.5+00:00"}'),
+        ("f", 2, '{"id": 2, ' + good + ', "exported_at": "2026-03-01T05:30:02+05:30", "node": "n:1", "extra": [1]}'),
+        ("f", 3, '{"id": 3, ' + good + ', "exported_at": "2026-03-01T00:00:02Z", "node": null}'),
+        ("f", 4, '{"id": 4.0, ' + good + ', "exported_at": "2026-03-01T00:00:02+00:00"}'),
+        ("f", 5, '{"id": "5", ' + good + ', "exported_at": "2026-03-01T00:00:02+00:00"}'),
+        ("f", 6, '{"id": 6, ' + good + ', "exported_at": "2026-03-01 00:00:02"}'),
+        ("f", 7, "   "),
+        ("f", 8, '{"id": 8, "timestamp": "2026-03-01T00:0'),
+        ("f", 9, '{"id": 9, ' + good + ', "exported_at": "2026-03-01T00:00:02+00:00", "node": "n:2"}'),
+    ]
+    df = spark.createDataFrame(lines, "source_file string, line_no long, line string")
+    records, quarantine = archive_scan(df)
+    got = {r.line_no: (r.exported_at, r.node) for r in records.collect()}
+    assert got == {
+        1: (dt.datetime(2026, 3, 1, 0, 0, 2, 500000), None),
+        2: (dt.datetime(2026, 3, 1, 0, 0, 2), "n:1"),
+        9: (dt.datetime(2026, 3, 1, 0, 0, 2), "n:2"),
+    }
+    assert sorted(r.line_no for r in quarantine.collect()) == [3, 4, 5, 6, 8]
+
+
+def test_labels_resolve_by_least_deployment_and_fall_back_to_host(spark):
+    from slowlens.operators.normalize import label_clusters
+    from slowlens.sources.registry import cluster_registry
+
+    # Made-up cluster lists for the test.
+    configs = spark.createDataFrame(
+        [
+            ("b-deploy", None, '[{"CACHE_HOST": "x.example.net", "CACHE_CLUSTER_NAME": "from-b"}]'),
+            ("a-deploy", None, '[{"CACHE_HOST": "y.example.net"}, {"CACHE_HOST": "x.example.net", "CACHE_CLUSTER_NAME": ""}]'),
+        ],
+        "deployment string, updated_at timestamp, clusters_json string",
+    )
+    rows = spark.createDataFrame(
+        [("x.example.net:10000",), ("y.example.net:10000",), ("X.example.net:10000",), ("z.example.net:6380",)], "endpoint string"
+    )
+    got = {r.endpoint: (r.redis_host, r.cluster_name) for r in label_clusters(rows, cluster_registry(configs)).collect()}
+    assert got == {
+        "x.example.net:10000": ("x.example.net", ""),
+        "y.example.net:10000": ("y.example.net", "y.example.net"),
+        "X.example.net:10000": ("X.example.net", "X.example.net"),
+        "z.example.net:6380": ("z.example.net", "z.example.net"),
+    }
