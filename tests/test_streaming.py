@@ -1,8 +1,10 @@
 """Streaming jobs: landing-order cursor state, restarts, chained ingestion, live trends."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +152,36 @@ def test_trend_restart_does_not_double_count(spark, odd):
     batch = R.count_trend(jobs.conform_log_schema(spark, odd), None, grain_s=300)
     assert live.count() == batch.count()
     assert live.exceptAll(batch.select(*live.columns)).count() == 0
+
+
+def _arrow_snapshot_schema():
+    ts = pa.timestamp("us", tz="UTC")
+    return pa.schema(
+        [("endpoint", pa.string()), ("node", pa.string()), ("poll_seq", pa.int64()), ("polled_at", ts),
+         ("landed_at", ts), ("id", pa.int64()), ("start_time", pa.int64()), ("duration", pa.int64()),
+         ("command", pa.binary()), ("client_addr", pa.string()), ("client_name", pa.string()), ("error", pa.string())]
+    )
+
+
+def test_late_poll_adds_nothing(spark):
+    from slowlens.schemas import SNAPSHOT
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def poll(seq, ids, landed_s):
+        at = t0 + dt.timedelta(seconds=landed_s)
+        return [("c:1", "", seq, at, at, i, 1_700_000_000 + i, 100, b"GET k", "a", "", None) for i in ids]
+
+    work = tempfile.mkdtemp(prefix="late-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    batches = [poll(1, [2, 1], 1), poll(3, [6, 5, 4], 3), poll(2, [4, 3, 2], 5)]  # poll 2 lands last
+    for i, rows in enumerate(batches):
+        path = os.path.join(landing, f"p{i}.parquet")
+        table = pa.Table.from_pylist([dict(zip(SNAPSHOT.names, r)) for r in rows], schema=_arrow_snapshot_schema())
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, chk = os.path.join(work, "out"), os.path.join(work, "chk")
+    SI.start_new_entries(SI.snapshot_stream(spark, landing, max_files_per_trigger=1), out, chk).awaitTermination()
+    got = sorted((r.poll_seq, r.id) for r in spark.read.schema(CS.ENTRY_SCHEMA).parquet(out).collect())
+    assert got == [(1, 1), (1, 2), (3, 4), (3, 5), (3, 6)]
