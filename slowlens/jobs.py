@@ -465,7 +465,8 @@ def archive_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Archived entries the log table never received, appended to a table folder."""
     records, quarantine = archive_of(spark, tables)
     quarantine.write.parquet(fresh_dir(spark, "archive-quarantine"))
-    missing = cut_lineage(LT.missing_records(AR.records_to_log_rows(records, keep_position=False), log_of(spark, tables)))
+    rows = AR.records_to_log_rows(records, keep_position=False)
+    missing = cut_lineage(LT.missing_records(rows, log_of(spark, tables)))
     LT.append_log(missing, fresh_dir(spark, "log-table"))
     return missing
 
@@ -523,7 +524,8 @@ def stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     archive, table = fresh_dir(spark, "stream-archive"), fresh_dir(spark, "stream-log-table")
     snaps = SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots"))
-    SI.start_archive(snaps, registry_of(spark, tables), archive, fresh_dir(spark, "stream-archive-checkpoint")).awaitTermination()
+    archive_chk = fresh_dir(spark, "stream-archive-checkpoint")
+    SI.start_archive(snaps, registry_of(spark, tables), archive, archive_chk).awaitTermination()
     SI.start_table(spark, archive, table, fresh_dir(spark, "stream-table-checkpoint")).awaitTermination()
     return LT.read_log_table(spark, table).select(*LOG_COLUMNS)
 
@@ -542,5 +544,6 @@ def stream_duration_trend(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     out = fresh_dir(spark, "stream-duration-trend")
     log = ST.log_stream(spark, table_path(tables, "slow_log"))
-    ST.start_trend(ST.live_mean_durations(log), out, fresh_dir(spark, "stream-duration-trend-checkpoint")).awaitTermination()
+    chk = fresh_dir(spark, "stream-duration-trend-checkpoint")
+    ST.start_trend(ST.live_mean_durations(log), out, chk).awaitTermination()
     return ST.read_trend(spark, out, "ClusterName string, TimeGenerated timestamp, AvgDuration_ms double")

@@ -266,7 +266,9 @@ def cursors_of_polls(polls: DataFrame, imported: DataFrame | None = None) -> Dat
     )
     if imported is None:
         return latest
-    kept = imported.select(*SHARD, "last_id", F.coalesce("last_poll_seq", F.lit(-1)).cast("long").alias("last_poll_seq"))
+    kept = imported.select(
+        *SHARD, "last_id", F.coalesce("last_poll_seq", F.lit(-1)).cast("long").alias("last_poll_seq")
+    )
     both = latest.withColumn("_rank", F.lit(1)).unionByName(kept.withColumn("_rank", F.lit(0)))
     best = both.groupBy(*SHARD).agg(
         F.max_by(F.struct("last_id", "last_poll_seq"), F.struct("_rank", "last_poll_seq")).alias("_c")

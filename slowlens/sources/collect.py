@@ -125,6 +125,11 @@ def _entry_row(endpoint: str, node: str, seq: int, polled_at: dt.datetime, e: di
     )
 
 
+def _failed_row(endpoint: str, node: str, seq: int, polled_at, error: str) -> tuple:
+    """One snapshot row for a failed poll: entry fields null, ``error`` set."""
+    return (endpoint, node, seq, polled_at, None, None, None, None, None, None, None, error)
+
+
 def _fetch(connect: Callable[[dict], SlowlogClient], poll_seq: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         clients: dict[str, Any] = {}
@@ -133,7 +138,7 @@ def _fetch(connect: Callable[[dict], SlowlogClient], poll_seq: int):
             for row in pdf.to_dict("records"):
                 endpoint, node = row["endpoint"], row["node"]
                 if row["error"] is not None:
-                    out.append((endpoint, node, poll_seq, row["polled_at"], None, None, None, None, None, None, None, row["error"]))
+                    out.append(_failed_row(endpoint, node, poll_seq, row["polled_at"], row["error"]))
                     continue
                 polled_at = _now()
                 try:
@@ -142,7 +147,7 @@ def _fetch(connect: Callable[[dict], SlowlogClient], poll_seq: int):
                         client = clients[endpoint] = connect(json.loads(row["settings"]))
                     entries = client.slowlog(node or None, int(row["batch_size"]))
                 except Exception as exc:  # one failed shard lands as one error row
-                    out.append((endpoint, node, poll_seq, polled_at, None, None, None, None, None, None, None, f"{exc}"))
+                    out.append(_failed_row(endpoint, node, poll_seq, polled_at, f"{exc}"))
                     continue
                 out.extend(_entry_row(endpoint, node, poll_seq, polled_at, e) for e in entries)
             yield pd.DataFrame(out, columns=[f.name for f in SNAPSHOT.fields])

@@ -114,4 +114,6 @@ def endpoint_labels(registry: DataFrame) -> DataFrame:
     best = r.groupBy("endpoint").agg(
         F.min_by(F.struct("redis_host", "cluster_name"), F.struct("deployment", "ordinal")).alias("_l")
     )
-    return best.select("endpoint", F.col("_l.redis_host").alias("redis_host"), F.col("_l.cluster_name").alias("cluster_name"))
+    return best.select(
+        "endpoint", F.col("_l.redis_host").alias("redis_host"), F.col("_l.cluster_name").alias("cluster_name")
+    )
