@@ -320,3 +320,12 @@ def test_labels_resolve_by_least_deployment_and_fall_back_to_host(spark):
         "X.example.net:10000": ("X.example.net", "X.example.net"),
         "z.example.net:6380": ("z.example.net", "z.example.net"),
     }
+
+
+def test_trend_bins_follow_the_range_length():
+    def grain(span):
+        return R.default_grain(Filters.last(span, as_of=T0))
+
+    assert [grain(s) for s in ("1h", "4h", "12h", "24h", "48h", "7d")] == [60, 300, 900, 1800, 3600, 21600]
+    assert grain(dt.timedelta(days=30)) == 86400
+    assert R.default_grain(None) == 1800
