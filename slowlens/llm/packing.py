@@ -19,19 +19,22 @@ TIERS = (2048, 1024, 512, 256)
 #: Tokens of one training step.
 STEP_TOKENS = 8 * TIERS[0]
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: Marks that end a word without changing its ids.
+_MARKS = (b".", b",", b"!", b"?", b";", b":")
 
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit bytes.
 
     Where a tokenizer drops white space, words have the same ids wherever they stand, so
-    those of frequent words are remembered. Other tokenizers get whole texts.
+    those of frequent words are remembered, and a closing mark is looked up by
+    itself. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        whole, parts = self._ids(["aB,c  d\ne's 12"])[0], self._ids(["aB,c", "d", "e's", "12"])
+        whole, parts = self._ids(["aB,c  d\ne's 12."])[0], self._ids(["ab,c", "d", "e's", "12", "."])
         self.by_word = whole == b"".join(parts)
         self.known: dict[bytes, bytes] = {}
 
@@ -42,12 +45,16 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids([text])[0]
-        words = text.encode().split()
+        words = text.encode().lower().split()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
         if new := [w for w in set(words) if w not in known]:
-            known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
+            marked = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalnum()]
+            plain = {*new, *_MARKS}.difference(marked).union(w[:-1] for w in marked)
+            plain = [w for w in plain if w not in known]
+            known.update(zip(plain, self._ids([w.decode() for w in plain]), strict=True))
+            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
         return b"".join([known[w] for w in words])
 
 
