@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,12 @@ from slowlens.llm.common import read_table
 TIERS = (2048, 1024, 512, 256)
 #: Tokens of one training step.
 STEP_TOKENS = 8 * TIERS[0]
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers: the first it meets, which has the frequent ones among them.
+REMEMBERED = 400_000
 #: Marks that end a word without changing its ids.
 _MARKS = (b".", b",", b"!", b"?", b";", b":")
+#: Words of lower-case Latin letters whose UTF-8 bytes stand for themselves in byte-level vocabularies.
+_LATIN = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xac\xae-\xb6\xb8-\xbf])+")
 
 
 class Encoder:
@@ -29,31 +32,45 @@ class Encoder:
 
     Where a tokenizer drops white space, words have the same ids wherever they stand, so
     those of frequent words are remembered, and a closing mark is looked up by
-    itself. Other tokenizers get whole texts.
+    itself. Lower-case Latin words need no normalisation and go straight to
+    the tokenizer's model. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
+        # Spark runs a worker per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         whole, parts = self._ids(["aB,c  d\ne's 12."])[0], self._ids(["ab,c", "d", "e's", "12", "."])
         self.by_word = whole == b"".join(parts)
+        latin = ["the", "unforeseeably", "über", "préférée"]
+        self.direct = [self._model_ids(w.encode()) for w in latin] == self._ids(latin)
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _model_ids(self, word: bytes) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.decode("latin-1"))])
+
+    def _word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        found = {w: self._model_ids(w) for w in words if self.direct and _LATIN.fullmatch(w)}
+        rest = [w for w in words if w not in found]
+        return found | dict(zip(rest, self._ids([w.decode() for w in rest]), strict=True))
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids([text])[0]
         words = text.encode().lower().split()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         known = self.known
+        if len(known) > REMEMBERED:
+            known = {w: known[w] for w in {*words, *_MARKS} if w in known}
         if new := [w for w in set(words) if w not in known]:
             marked = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalnum()]
             plain = {*new, *_MARKS}.difference(marked).union(w[:-1] for w in marked)
             plain = [w for w in plain if w not in known]
-            known.update(zip(plain, self._ids([w.decode() for w in plain]), strict=True))
+            known.update(self._word_ids(plain))
             known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
         return b"".join([known[w] for w in words])
 
