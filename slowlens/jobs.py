@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slowlens.operators import cursor_rule as CR
 from slowlens.operators import filters as flt
@@ -41,6 +42,7 @@ from slowlens.sources.tables import (
     read_exporter_state,
     read_log_conformed,
     read_snapshots,
+    read_table,
     table_path,
 )
 from slowlens.streaming import cursor_state as CS
@@ -462,12 +464,19 @@ def log_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def archive_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """Archived entries the log table never received, appended to a table folder."""
+    """Archived entries the log table never received, appended to a copy of that table."""
     records, quarantine = archive_of(spark, tables)
     quarantine.write.parquet(fresh_dir(spark, "archive-quarantine"))
+    path = fresh_dir(spark, "log-table")
+    LT.append_log(log_of(spark, tables), path)
+    return backfill(spark, records, path)
+
+
+def backfill(spark: SparkSession, records: DataFrame, table: str) -> DataFrame:
+    """Append to a log table the archive records it lacks; returns them. A second run adds nothing."""
     rows = AR.records_to_log_rows(records, keep_position=False)
-    missing = cut_lineage(LT.missing_records(rows, log_of(spark, tables)))
-    LT.append_log(missing, fresh_dir(spark, "log-table"))
+    missing = cut_lineage(LT.missing_records(rows, LT.read_log_table(spark, table)))
+    LT.append_log(missing, table)
     return missing
 
 
@@ -488,9 +497,20 @@ def fleet_ingest_batch(spark: SparkSession, tables: str) -> DataFrame:
         cursor_path=fresh_dir(spark, "cursors"),
         resets_path=fresh_dir(spark, "counter-resets"),
     )
-    if out.table_error is None:
-        return LT.read_log_table(spark, out.table_path).select(*LOG_COLUMNS)
-    return NZ.log_rows_from_entries(out.entries)
+    return LT.read_log_table(spark, out.checked().table_path).select(*LOG_COLUMNS)
+
+
+def resumed_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """A landing folder ingested twice while it grows; each row with the run that added it.
+
+    The second run sees the first landing again, with the one that followed it.
+    """
+    registry, root = registry_of(spark, tables), fresh_dir(spark, "resumed-ingest")
+    first = snapshots_of(spark, tables)
+    later = read_table(spark, tables, "upgrade_snapshots").select(*first.columns)
+    runs = [IN.ingest_new(landed, registry, root).checked() for landed in (first, first.unionByName(later))]
+    rows = [NZ.log_rows_from_entries(out.entries).select(F.lit(i).alias("run"), *LOG_COLUMNS) for i, out in enumerate(runs, 1)]
+    return rows[0].unionByName(rows[1])
 
 
 def snapshot_top_commands(spark: SparkSession, tables: str) -> DataFrame:
@@ -507,7 +527,7 @@ def stream_new_entries(spark: SparkSession, tables: str) -> DataFrame:
     out, chk = fresh_dir(spark, "stream-entries"), fresh_dir(spark, "stream-entries-checkpoint")
     q = SI.start_new_entries(SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots")), out, chk)
     q.awaitTermination()
-    return spark.read.schema(CS.ENTRY_SCHEMA).parquet(out)
+    return CS.read_batches(spark, out, "entries", CS.ENTRY_SCHEMA)
 
 
 def stream_reset_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -516,7 +536,7 @@ def stream_reset_alerts(spark: SparkSession, tables: str) -> DataFrame:
     out, chk = fresh_dir(spark, "stream-resets"), fresh_dir(spark, "stream-resets-checkpoint")
     q = SI.start_reset_alerts(SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots")), out, chk)
     q.awaitTermination()
-    return spark.read.schema(RESET_SCHEMA).parquet(out)
+    return CS.read_batches(spark, out, "resets", RESET_SCHEMA)
 
 
 def stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -527,6 +547,8 @@ def stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     archive_chk = fresh_dir(spark, "stream-archive-checkpoint")
     SI.start_archive(snaps, registry_of(spark, tables), archive, archive_chk).awaitTermination()
     SI.start_table(spark, archive, table, fresh_dir(spark, "stream-table-checkpoint")).awaitTermination()
+    SI.start_quarantine(spark, archive, fresh_dir(spark, "stream-quarantine"),
+                        fresh_dir(spark, "stream-quarantine-checkpoint")).awaitTermination()
     return LT.read_log_table(spark, table).select(*LOG_COLUMNS)
 
 

@@ -27,9 +27,9 @@ from slowlens.functions.percentiles import group_stats
 from slowlens.operators import cursor_rule as CR
 from slowlens.operators.normalize import archive_records, label_clusters, log_rows_from_entries
 from slowlens.schemas import ENTRY_COLUMNS
-from slowlens.session import cut_lineage
+from slowlens.session import cut_lineage, path_exists
 from slowlens.sources.archive import append_archive
-from slowlens.sources.cursors import write_cursor_table
+from slowlens.sources.cursors import read_cursor_table, write_cursor_table
 from slowlens.sources.log_table import append_log, prepare_parquet_writes
 
 
@@ -44,6 +44,12 @@ class IngestOutputs:
     entries: DataFrame
     table_error: str | None = None
 
+    def checked(self) -> IngestOutputs:
+        """These outputs, or an error if the log table was not written; archive and cursors stay."""
+        if self.table_error is not None:
+            raise RuntimeError(f"the log table was not written, catch it up from {self.archive_path}: {self.table_error}")
+        return self
+
 
 def ingest_batch(
     snapshots: DataFrame,
@@ -75,6 +81,21 @@ def ingest_batch(
     return IngestOutputs(archive_path, table_path, cursor_path, resets_path, labelled, table_error)
 
 
+def ingest_new(snapshots: DataFrame, registry: DataFrame, root: str) -> IngestOutputs:
+    """Ingest what landed since the last run on ``root``, which holds the cursors, archive and log table.
+
+    Polls that an earlier run took are dropped before any row is shuffled, so
+    a run costs what is new. A repeated run adds nothing.
+    """
+    spark, cursor_path = snapshots.sparkSession, f"{root.rstrip('/')}/cursors"
+    saved = cut_lineage(read_cursor_table(spark, cursor_path), "cursors") if path_exists(spark, cursor_path) else None
+    if saved is not None:
+        taken = saved.select(*CR.SHARD, F.col("last_poll_seq").alias("_taken"))
+        snapshots = snapshots.join(taken, CR.SHARD, "left").where("_taken IS NULL OR poll_seq > _taken").drop("_taken")
+    paths = [f"{root.rstrip('/')}/{name}" for name in ("archive", "table", "cursors", "resets")]
+    return ingest_batch(snapshots, registry, saved, *paths)
+
+
 def snapshot_top_commands(snapshots: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent verbs among new entries, straight from the landed snapshots.
 

@@ -144,8 +144,15 @@ RESET = T.StructType(
     ]
 )
 
+# Snapshots that also carry the server's own log length and start time.
+UPGRADE_SNAPSHOT = T.StructType(
+    SNAPSHOT.fields
+    + [T.StructField("log_length", T.LongType()), T.StructField("server_started_at", T.TimestampType())]
+)
+
 TABLE_SCHEMAS = {
     "slowlog_snapshots": SNAPSHOT,
+    "upgrade_snapshots": UPGRADE_SNAPSHOT,
     "slow_log": LOG,
     "archive_lines": ARCHIVE_LINES,
     "cluster_configs": CLUSTER_CONFIGS,

@@ -48,3 +48,16 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = fresh_dir(spark, f"lineage-{label}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a finished folder its final name in one step, so readers see all of it or nothing."""
+    source, final = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (staged, target))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, final):
+        raise OSError(f"could not publish {staged} as {target}")

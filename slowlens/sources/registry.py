@@ -36,14 +36,15 @@ def _present(name: str) -> Column:
 
 
 def _int_setting(name: str, default: int) -> Column:
-    """An integer from a JSON number or digit text; the default when absent."""
-    return F.when(_present(name), F.expr(f"try_cast(trim(element_at(_item, '{name}')) AS INT)")).otherwise(
-        F.lit(default)
-    )
+    """A JSON number without its fraction, or text in whole digits; the default when absent."""
+    kind = F.expr(f"schema_of_variant(try_variant_get(_json, '$.{name}', 'variant'))")
+    number = F.expr(f"try_cast(try_variant_get(_json, '$.{name}', 'double') AS INT)")
+    text = F.expr(f"try_cast(trim(element_at(_item, '{name}')) AS INT)")
+    return F.when(_present(name), F.when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), number).otherwise(text)).otherwise(F.lit(default))
 
 
 def registry_items(configs: DataFrame) -> DataFrame:
-    """``deployment, ordinal, _item`` with one row per array item.
+    """``deployment, ordinal, _item, _json`` with one row per array item.
 
     A document that is not a JSON array gives no rows; an item that is not an
     object gives a row with an empty setting map.
@@ -56,6 +57,7 @@ def registry_items(configs: DataFrame) -> DataFrame:
         F.coalesce(F.from_json(F.col("_raw"), "map<string,string>"), F.create_map().cast("map<string,string>")).alias(
             "_item"
         ),
+        F.try_parse_json("_raw").alias("_json"),
     )
 
 

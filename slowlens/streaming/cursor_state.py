@@ -1,118 +1,81 @@
-"""Per-shard cursor state for streams of landing snapshots.
-
-The cursor of a shard is inherently sequential, so it is kept as Spark
-state keyed by (endpoint, node): ``(last_id, last_poll_seq)``. Each
-micro-batch hands a shard's new rows to ``advance_shard``, which takes polls
-in landing order (poll number breaking ties), skips polls at or below the
-last one taken (late or repeated landings), and applies the cursor rule with
-vectorised pandas/numpy steps (no loop over polls).
-State never expires: a shard that goes quiet keeps its cursor, exactly as the
-exporter does.
-
-Only the shard's rows of one micro-batch are in memory at a time; bound them
-with ``maxFilesPerTrigger`` on the source.
+"""The cursor rule over streams of landing snapshots.
+
+Each micro-batch applies the batch cursor rule to the polls that landed since
+the last one, starting from the cursors saved with it. Polls are taken in
+landing order; one whose number is not above those taken before it came late
+and adds nothing. No shard's rows ever meet in one function call.
+
+A micro-batch writes its entries, counter resets and the cursors of every
+shard to one new folder, which gets its final name when it is complete. A
+batch that Spark repeats after a failure finds that folder and does nothing,
+or starts afresh; what a failed attempt left is in ``_staged`` and is never read.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from slowlens.schemas import ENTRY_COLUMNS, RESET, SNAPSHOT
+from slowlens.operators import cursor_rule as CR
+from slowlens.schemas import CURSOR, ENTRY_COLUMNS, SNAPSHOT
+from slowlens.session import cut_lineage, path_exists, publish
 
-# Functions of this module run in Python workers; ship them by value so the
-# workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE = T.StructType([T.StructField("last_id", T.LongType()), T.StructField("last_poll_seq", T.LongType())])
 ENTRY_SCHEMA = T.StructType([SNAPSHOT[c] for c in ENTRY_COLUMNS])
-STATE_INPUT = ENTRY_COLUMNS + ["landed_at"]
 
 
-def advance_shard(rows: pd.DataFrame, last_id: int, last_seq: int | None):
-    """Apply the cursor rule to one shard's rows of one micro-batch, vectorised.
+def polls_in_landing_order(snapshots: DataFrame) -> DataFrame:
+    """The non-empty polls that did not come late, with their highest and lowest id.
 
-    Polls are taken in landing order (poll number breaking ties); a poll is
-    taken when its number is above every poll taken before it (and above
-    ``last_seq``). Since taken polls then rise in number, the cursor of each
-    is simply the previous taken poll's highest id. Returns ``(emitted rows,
-    reset alerts as (poll_seq, max_id, last_id) tuples, last_id,
-    last_poll_seq)``.
+    The highest poll number so far is found within each hour of landing, and
+    then carried over the hours, so a long backlog of one shard is split.
     """
-    rows = rows.drop_duplicates(subset=["poll_seq", "id"])
-    if rows.empty:
-        return rows.iloc[0:0], [], last_id, last_seq
-    polls = rows.groupby("poll_seq", sort=False).agg(landed=("landed_at", "min"), m=("id", "max")).reset_index()
-    polls = polls.sort_values(["landed", "poll_seq"], kind="mergesort")
-    seqs = polls["poll_seq"].to_numpy(dtype=np.int64)
-    floor = np.iinfo(np.int64).min if last_seq is None else int(last_seq)
-    before = np.maximum.accumulate(np.concatenate([[floor], seqs[:-1]]))
-    taken = polls[seqs > before]
-    if taken.empty:
-        return rows.iloc[0:0], [], last_id, last_seq
-    m = taken["m"].to_numpy(dtype=np.int64)
-    c = np.concatenate([[int(last_id)], m[:-1]])
-    decisions = pd.DataFrame({"poll_seq": taken["poll_seq"].to_numpy(dtype=np.int64), "_c": c, "_reset": m < c})
-    joined = rows.merge(decisions, on="poll_seq", how="inner")
-    emitted = joined[joined["_reset"] | (joined["id"] > joined["_c"])]
-    alerts = [(int(q), int(mm), int(cc)) for q, mm, cc in zip(decisions["poll_seq"], m, c) if mm < cc]
-    return emitted, alerts, int(m[-1]), int(decisions["poll_seq"].iloc[-1])
-
-
-def _state_of(state: GroupState) -> tuple[int, int | None]:
-    if state.exists:
-        last_id, last_seq = state.get
-        return int(last_id), (None if last_seq is None else int(last_seq))
-    return -1, None
-
-
-def _entries_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    last_id, last_seq = _state_of(state)
-    emitted, _, last_id, last_seq = advance_shard(rows, last_id, last_seq)
-    state.update((last_id, last_seq))
-    if not emitted.empty:
-        yield emitted[ENTRY_COLUMNS]
-
-
-def _alerts_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    last_id, last_seq = _state_of(state)
-    _, alerts, last_id, last_seq = advance_shard(rows, last_id, last_seq)
-    state.update((last_id, last_seq))
-    if alerts:
-        endpoint, node = key
-        yield pd.DataFrame(
-            [(endpoint, node, seq, m, c) for seq, m, c in alerts],
-            columns=["endpoint", "node", "poll_seq", "max_id", "last_id"],
-        )
-
-
-def _entries_of(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where(F.col("error").isNull() & F.col("id").isNotNull()).select(*STATE_INPUT)
-
-
-def stream_new_entries(snapshots: DataFrame) -> DataFrame:
-    """New entries of a snapshot stream, one shard's cursor kept as state."""
-    return (
-        _entries_of(snapshots)
-        .groupBy("endpoint", "node")
-        .applyInPandasWithState(_entries_fn, ENTRY_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def stream_reset_alerts(snapshots: DataFrame) -> DataFrame:
-    """One alert row per landing poll that shows a shard's counter was reset."""
-    return (
-        _entries_of(snapshots)
-        .groupBy("endpoint", "node")
-        .applyInPandasWithState(_alerts_fn, RESET, STATE, "append", GroupStateTimeout.NoTimeout)
-    )
+    ok = snapshots.where("error IS NULL AND id IS NOT NULL")
+    polls = ok.groupBy(*CR.POLL).agg(
+        F.max("id").alias("max_id"), F.min("id").alias("min_id"), F.min("landed_at").alias("_landed"))
+    polls = polls.withColumn("_hour", F.date_trunc("hour", "_landed"))
+    hours = polls.groupBy(*CR.SHARD, "_hour").agg(F.max("poll_seq").alias("_highest"))
+    earlier = Window.partitionBy(*CR.SHARD).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*CR.SHARD, "_hour", F.max("_highest").over(earlier).alias("_carried"))
+    before = Window.partitionBy(*CR.SHARD, "_hour").orderBy("_landed", "poll_seq").rowsBetween(Window.unboundedPreceding, -1)
+    polls = polls.withColumn("_before", F.max("poll_seq").over(before)).join(hours, [*CR.SHARD, "_hour"])
+    taken = F.col("poll_seq") > F.coalesce(F.greatest("_before", "_carried"), F.lit(-1))
+    return polls.where(taken).select(*CR.POLL, "max_id", "min_id")
+
+
+def batch_folder(out_path: str, batch_id: int) -> str:
+    return f"{out_path.rstrip('/')}/batch={batch_id:09d}"
+
+
+def cursor_step(out_path: str, write: Callable[[DataFrame, DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that advances the cursors saved under ``out_path``.
+
+    ``write`` gets the landed rows, their annotated polls and the folder to write to.
+    """
+
+    def step(snapshots: DataFrame, batch_id: int) -> None:
+        spark, target = snapshots.sparkSession, batch_folder(out_path, batch_id)
+        if path_exists(spark, target):
+            return
+        saved = spark.read.schema(CURSOR).parquet(f"{batch_folder(out_path, batch_id - 1)}/cursors") if batch_id else None
+        polls = cut_lineage(CR.with_previous_poll(polls_in_landing_order(snapshots), saved), "polls")
+        staged = f"{out_path.rstrip('/')}/_staged/{uuid.uuid4().hex}"
+        write(snapshots, polls, staged)
+        CR.cursors_of_polls(polls, saved).coalesce(1).write.parquet(f"{staged}/cursors")
+        publish(spark, staged, target)
+
+    return step
+
+
+def new_entries_of_batch(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
+    return CR.entries_of_polls(snapshots, polls, only_new=True).select(*ENTRY_COLUMNS)
+
+
+def read_batches(spark: SparkSession, out_path: str, kind: str, schema: T.StructType) -> DataFrame:
+    """What all completed micro-batches wrote of one kind (``entries`` or ``resets``)."""
+    if not path_exists(spark, batch_folder(out_path, 0)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_path.rstrip('/')}/batch=*/{kind}")

@@ -2,9 +2,9 @@
 
 Two chained queries, each with its own checkpoint:
 
-1. landing snapshots -> per-shard cursor state -> labels -> archive records,
-   written as JSON lines (the archive is written first);
-2. the archive folder, read as a file stream -> log rows -> the log table,
+1. landing snapshots -> cursor rule -> labels -> archive records, written as
+   JSON lines (the archive is written first);
+2. the archive's lines, checked as in batch -> log rows -> the log table,
    partitioned by event date.
 
 Because the table query reads the archive, a failed or stopped table query
@@ -19,25 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slowlens.functions.columns import event_date
+from slowlens.operators import cursor_rule as CR
 from slowlens.operators.normalize import archive_records, label_clusters
-from slowlens.schemas import ARCHIVE_RECORD, LOG_COLUMNS, SNAPSHOT
-from slowlens.sources.archive import records_to_log_rows
+from slowlens.schemas import LOG_COLUMNS, SNAPSHOT
+from slowlens.sources.archive import append_archive, archive_scan, records_to_log_rows
 from slowlens.sources.log_table import prepare_parquet_writes
 from slowlens.sources.tables import conform_log, stream_path
-from slowlens.streaming.cursor_state import stream_new_entries, stream_reset_alerts
+from slowlens.streaming.cursor_state import cursor_step, new_entries_of_batch
 
 
-# Landing files per micro-batch. Each poll lands as one file, so this bounds
-# the rows of one shard that the cursor state function holds at once; large
-# backfills belong to the batch cursor rule, which spreads a hot shard.
-MAX_FILES_PER_TRIGGER = 512
+def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing snapshot files as a stream, with the declared schema.
 
-
-def snapshot_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
-) -> DataFrame:
-    """Landing snapshot files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SNAPSHOT).option("maxFilesPerTrigger", max_files_per_trigger)
+    A micro-batch takes all files that are there, and so puts them in landing
+    order. Spark picks files by their modification time; limit them only where
+    that time follows the landing order, or polls count as late.
+    """
+    reader = spark.readStream.schema(SNAPSHOT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
 
 
@@ -45,20 +45,31 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _start_cursor_stream(snapshots, out_path, checkpoint, available_now, interval, write) -> StreamingQuery:
+    w = snapshots.writeStream.foreachBatch(cursor_step(out_path, write)).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
 def start_new_entries(
     snapshots: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str = "60 seconds"
 ) -> StreamingQuery:
-    """Write the new entries of a snapshot stream to a Parquet folder."""
-    w = stream_new_entries(snapshots).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).outputMode("append").start(out_path)
+    """Write the new entries of a snapshot stream; ``read_batches`` reads them as ``entries``."""
+
+    def write(rows: DataFrame, polls: DataFrame, folder: str) -> None:
+        new_entries_of_batch(rows, polls).write.parquet(f"{folder}/entries")
+
+    return _start_cursor_stream(snapshots, out_path, checkpoint, available_now, interval, write)
 
 
 def start_reset_alerts(
     snapshots: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str = "60 seconds"
 ) -> StreamingQuery:
-    """Write one alert row per counter reset, as soon as its poll lands."""
-    w = stream_reset_alerts(snapshots).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).outputMode("append").start(out_path)
+    """Write one alert row per counter reset, as soon as its poll lands; read as ``resets``."""
+
+    def write(rows: DataFrame, polls: DataFrame, folder: str) -> None:
+        CR.resets_of_polls(polls).write.parquet(f"{folder}/resets")
+
+    return _start_cursor_stream(snapshots, out_path, checkpoint, available_now, interval, write)
 
 
 def start_archive(
@@ -74,13 +85,22 @@ def start_archive(
     The registry is a static table; its per-endpoint labels are joined to
     each micro-batch (broadcast when their measured size allows).
     """
-    records = archive_records(label_clusters(stream_new_entries(snapshots), registry))
-    w = (
-        records.writeStream.format("json")
-        .option("ignoreNullFields", "true")
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(w, available_now, interval).outputMode("append").start(archive_path)
+
+    def write(rows: DataFrame, polls: DataFrame, folder: str) -> None:
+        append_archive(archive_records(label_clusters(new_entries_of_batch(rows, polls), registry)), f"{folder}/archive")
+
+    return _start_cursor_stream(snapshots, archive_path, checkpoint, available_now, interval, write)
+
+
+def archive_files(archive_path: str) -> str:
+    """The archive's JSON lines of all completed micro-batches."""
+    return f"{archive_path.rstrip('/')}/batch=*/archive"
+
+
+def _archive_stream(spark: SparkSession, archive_path: str) -> tuple[DataFrame, DataFrame]:
+    lines = spark.readStream.text(archive_files(archive_path)).select(
+        F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    return archive_scan(lines)
 
 
 def start_table(
@@ -91,23 +111,10 @@ def start_table(
     available_now: bool = True,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Archive JSON lines -> nine log columns -> log table partitioned by event date."""
+    """Valid archive lines -> nine log columns -> log table partitioned by event date."""
     prepare_parquet_writes(spark)
-    records = spark.readStream.schema(ARCHIVE_RECORD).json(stream_path(archive_path))
-    typed = records.select(
-        "id",
-        F.col("timestamp").try_cast("timestamp").alias("timestamp"),
-        "duration_us",
-        "duration_ms",
-        "command",
-        "redis_host",
-        "cluster_name",
-        F.col("exported_at").try_cast("timestamp").alias("exported_at"),
-        "node",
-    )
-    rows = conform_log(records_to_log_rows(typed, keep_position=False)).withColumn(
-        "event_date", event_date("TimeGenerated")
-    )
+    records, _ = _archive_stream(spark, archive_path)
+    rows = conform_log(records_to_log_rows(records, keep_position=False)).withColumn("event_date", event_date("TimeGenerated"))
     w = (
         rows.select(*LOG_COLUMNS, "event_date")
         .writeStream.format("parquet")
@@ -115,3 +122,17 @@ def start_table(
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(w, available_now, interval).outputMode("append").start(table_path)
+
+
+def start_quarantine(
+    spark: SparkSession,
+    archive_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "60 seconds",
+) -> StreamingQuery:
+    """Set damaged archive lines aside with the file they are in."""
+    _, damaged = _archive_stream(spark, archive_path)
+    w = damaged.select("source_file", "line").writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).outputMode("append").start(quarantine_path)

@@ -65,8 +65,8 @@ def cursor_rule(rows: list[dict], seeds: dict | None = None):
 def _int_text(v):
     if isinstance(v, bool):
         return None
-    if isinstance(v, int):
-        return v
+    if isinstance(v, (int, float)):
+        return int(v)
     if isinstance(v, str) and re.fullmatch(r"\s*[+-]?\d+\s*", v):
         return int(v)
     return None

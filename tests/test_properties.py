@@ -89,7 +89,7 @@ def test_stream_equals_batch_for_any_split(spark, seed):
 
     out, chk = os.path.join(work, "out"), os.path.join(work, "chk")
     SI.start_new_entries(SI.snapshot_stream(spark, landing, max_files_per_trigger=1), out, chk).awaitTermination()
-    streamed = spark.read.schema(CS.ENTRY_SCHEMA).parquet(out)
+    streamed = CS.read_batches(spark, out, "entries", CS.ENTRY_SCHEMA)
     batch = CR.new_entries(spark.read.schema(SNAPSHOT).parquet(landing))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0

@@ -11,6 +11,8 @@ from slowlens.operators.filters import Filters
 from slowlens.plans import reports as R
 from slowlens.schemas import CURSOR, LOG, SNAPSHOT
 
+import model
+
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 EP = "c.example.net:10000"
 
@@ -35,73 +37,59 @@ def cursor(spark, node, last_id, endpoint=EP):
     return spark.createDataFrame([(endpoint, node, last_id, -1)], CURSOR)
 
 
-# cursor, snapshot ids (newest first), emitted ids, next cursor
-CURSOR_CASES = [
-    ("nothing new", 5, [5, 3, 1], [], 5),
-    ("first poll", -1, [3, 2, 1], [1, 2, 3], 3),
-    ("overlap", 3, [5, 4, 3, 2], [4, 5], 5),
-    ("reset", 100, [3, 2, 1], [1, 2, 3], 3),
-    ("cursor at zero", 0, [2, 1], [1, 2], 2),
-    ("gaps in ids", -1, [5, 3, 1], [1, 3, 5], 5),
-    ("reset across a restart", 50, [2, 1], [1, 2], 2),
-    ("id zero, first poll", -1, [0], [0], 0),
-    ("reset to zero", 1, [0], [0], 0),
-    ("missed reset", 2, [3, 2, 1, 0], [3], 3),
-]
-
-
-@pytest.mark.parametrize("name,c,ids,emitted,nxt", CURSOR_CASES, ids=[c[0] for c in CURSOR_CASES])
-def test_cursor_rule_cases(spark, name, c, ids, emitted, nxt):
-    s = snaps(spark, [("", 7, ids)])
-    seeds = cursor(spark, "", c)
-    got = sorted(r.id for r in CR.new_entries(s, seeds).collect())
-    assert got == emitted
-    after = CR.advance_cursors(s, seeds).collect()
-    assert [(r.last_id, r.last_poll_seq) for r in after] == [(nxt, 7)]
-
-
-def test_empty_poll_keeps_cursor(spark):
-    s = snaps(spark, [])
-    after = CR.advance_cursors(s, cursor(spark, "", 10)).collect()
-    assert [(r.node, r.last_id, r.last_poll_seq) for r in after] == [("", 10, -1)]
-    assert CR.new_entries(s, cursor(spark, "", 10)).count() == 0
-
-
-def test_overlapping_polls_emit_each_entry_once(spark):
-    s = snaps(spark, [("", 1, [3, 2, 1]), ("", 2, [5, 4, 3]), ("", 3, [5, 4, 3]), ("", 4, [7, 6, 5])])
-    assert sorted(r.id for r in CR.new_entries(s).collect()) == [1, 2, 3, 4, 5, 6, 7]
-
-
-def test_separate_cursors_per_shard(spark):
-    s = snaps(spark, [("a:1", 1, [5, 3]), ("b:1", 1, [7, 6])])
-    got = {r.node: r.last_id for r in CR.advance_cursors(s).collect()}
-    assert got == {"a:1": 5, "b:1": 7}
-
-
-def test_same_id_on_two_shards(spark):
-    first = snaps(spark, [("a:1", 1, [2, 1]), ("b:1", 1, [1])])
-    assert CR.new_entries(first).count() == 3
-    both = snaps(spark, [("a:1", 1, [2, 1]), ("b:1", 1, [1]), ("a:1", 2, [3, 2, 1]), ("b:1", 2, [3, 2, 1])])
-    assert CR.new_entries(both).count() == 6
-
-
-def test_failed_shard_leaves_others(spark):
-    s = snaps(spark, [("a:1", 1, "Timeout reading from socket"), ("b:1", 1, [2, 1])])
-    assert sorted((r.node, r.id) for r in CR.new_entries(s).collect()) == [("b:1", 1), ("b:1", 2)]
-    assert {r.node for r in CR.advance_cursors(s).collect()} == {"b:1"}
-    assert PL.skip_failed_polls(s).where(F.col("node") == "a:1").count() == 0
-
-
-def test_failed_discovery_keeps_cursor(spark):
-    s = snaps(spark, [("", 3, "Failed to get primary nodes")])
-    after = CR.advance_cursors(s, cursor(spark, "a:1", 9)).collect()
-    assert [(r.node, r.last_id) for r in after] == [("a:1", 9)]
-
-
-def test_merge_order_by_time_then_id_then_node(spark):
-    s = snaps(spark, [("a:1", 1, [1], [1700000010]), ("b:1", 1, [1], [1700000005])])
-    got = [(r.merge_rank, r.node) for r in PL.merge_shards(CR.new_entries(s)).orderBy("merge_rank").collect()]
-    assert got == [(1, "b:1"), (2, "a:1")]
+def boundary_histories():
+    """Invented histories around every edge of the rule, one endpoint each.
+
+    A saved cursor ``c``, then a poll whose highest id ``m`` lies below, at or
+    above it, holding ids on both sides, then a failed or empty poll, then one
+    that goes on, repeats or restarts.
+    """
+    histories = {}
+    for c in (-1, 0, 12):
+        for m in sorted({max(0, c - 5), max(0, c - 1), max(0, c), c + 1, c + 9}):
+            for width in (1, 4):
+                for follow in (m + 2, m, 0):
+                    held = [i for i in range(m, m - width, -1) if i >= 0]
+                    after = [i for i in range(follow, follow - 3, -1) if i >= 0]
+                    polls = [("", 4, held), ("", 5, "no answer"), ("", 9, after)]
+                    if width == 4:
+                        polls += [("shard:1", 4, held[:2]), ("shard:1", 9, "no answer")]
+                    histories[f"h{len(histories)}.example.net:10000"] = (c, polls)
+    return histories
+
+
+def test_cursor_rule_at_every_boundary(spark):
+    rows, seeds = None, {}
+    for endpoint, (c, polls) in boundary_histories().items():
+        part = snaps(spark, polls, endpoint).collect()
+        rows = part if rows is None else rows + part
+        seeds |= {(endpoint, node): c for node, *_ in polls}
+    landed = spark.createDataFrame(rows, SNAPSHOT)
+    saved = spark.createDataFrame([(e, n, c, -1) for (e, n), c in seeds.items()], CURSOR)
+    new, resets, final = model.cursor_rule([r.asDict() for r in rows], seeds)
+
+    def keys(found):
+        return sorted((r["endpoint"], r["node"], r["poll_seq"], r["id"]) for r in found)
+
+    assert keys(CR.new_entries(landed, saved).collect()) == keys(new)
+    assert sorted(map(tuple, CR.counter_resets(landed, saved).collect())) == sorted(resets)
+    after = {(r.endpoint, r.node): (r.last_id, r.last_poll_seq) for r in CR.advance_cursors(landed, saved).collect()}
+    assert after == final
+    assert PL.skip_failed_polls(landed).count() == sum(r["error"] is None for r in rows)
+
+
+def test_shards_without_polls_keep_their_cursors(spark):
+    saved = cursor(spark, "shard:8", 41)
+    for polls in ([], [("", 6, "discovery failed")]):
+        landed = snaps(spark, polls)
+        assert CR.new_entries(landed, saved).count() == 0
+        assert [(r.node, r.last_id, r.last_poll_seq) for r in CR.advance_cursors(landed, saved).collect()] == [("shard:8", 41, -1)]
+
+
+def test_merged_shards_follow_time_then_id_then_node(spark):
+    landed = snaps(spark, [("s:2", 3, [8, 4], [1700000300, 1700000200]), ("s:1", 3, [8, 6], [1700000300, 1700000100])])
+    got = [(r.node, r.id) for r in PL.merge_shards(CR.new_entries(landed)).orderBy("merge_rank").collect()]
+    assert got == [("s:1", 6), ("s:2", 4), ("s:1", 8), ("s:2", 8)]
 
 
 def test_landed_twice_counts_once(spark):
