@@ -20,7 +20,7 @@ TIERS = (2048, 1024, 512, 256)
 #: Tokens of one training step.
 STEP_TOKENS = 8 * TIERS[0]
 #: Words whose ids a worker remembers: the first it meets, which has the frequent ones among them.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 #: Marks that end a word without changing its ids.
 _MARKS = (b".", b",", b"!", b"?", b";", b":")
 #: Words of lower-case Latin letters whose UTF-8 bytes stand for themselves in byte-level vocabularies.
@@ -45,7 +45,7 @@ class Encoder:
         self.by_word = whole == b"".join(parts)
         latin = ["the", "unforeseeably", "über", "préférée"]
         self.direct = [self._model_ids(w.encode()) for w in latin] == self._ids(latin)
-        self.known: dict[bytes, bytes] = {}
+        self.known = self._word_ids(list(_MARKS))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -63,16 +63,16 @@ class Encoder:
         if not self.by_word:
             return self._ids([text])[0]
         words = text.encode().lower().split()
-        known = self.known
-        if len(known) > REMEMBERED:
-            known = {w: known[w] for w in {*words, *_MARKS} if w in known}
+        known, fresh = self.known, {}
         if new := [w for w in set(words) if w not in known]:
             marked = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalnum()]
-            plain = {*new, *_MARKS}.difference(marked).union(w[:-1] for w in marked)
-            plain = [w for w in plain if w not in known]
-            known.update(self._word_ids(plain))
-            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
-        return b"".join([known[w] for w in words])
+            plain = set(new).difference(marked).union([w[:-1] for w in marked])
+            fresh = self._word_ids([w for w in plain if w not in known])
+            for w in marked:
+                fresh[w] = (known.get(w[:-1]) or fresh[w[:-1]]) + known[w[-1:]]
+            if len(known) < REMEMBERED:
+                known.update(fresh)
+        return b"".join([known.get(w) or fresh.get(w, b"") for w in words])
 
 
 _encoders: dict[str, Encoder] = {}
