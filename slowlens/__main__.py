@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from slowlens import jobs
 
-HELPERS = {"default_filters", "log_of", "snapshots_of", "registry_of", "imported_cursors_of", "archive_of"}
+HELPERS = {"default_filters", "log_of", "snapshots_of", "registry_of", "imported_cursors_of", "archive_of", "upgrade_snapshots_of"}
 
 
 def job_names() -> list[str]:

@@ -23,10 +23,14 @@ from slowlens.operators import cursor_rule as CR
 from slowlens.operators import filters as flt
 from slowlens.operators import normalize as NZ
 from slowlens.operators import polls as PL
-from slowlens.operators.filters import Filters, day_end_after_newest
+from slowlens.operators import restarts as RS
+from slowlens.operators.filters import Filters, day_end_after_newest, hour_end_after_newest
 from slowlens.plans import diagnostics as DG
 from slowlens.plans import ingest as IN
 from slowlens.plans import reports as R
+from slowlens.plans import fleet as FL
+from slowlens.plans import presets as PS
+from slowlens.plans import storms as SS
 from slowlens.plans.dashboard import refresh_as_rows
 from slowlens.schemas import LOG_COLUMNS
 from slowlens.schemas import REGISTRY as RG_SCHEMA
@@ -37,6 +41,7 @@ from slowlens.sources import cursors as CU
 from slowlens.sources import log_table as LT
 from slowlens.sources import registry as RG
 from slowlens.sources.tables import (
+    conform_log,
     read_archive_lines,
     read_cluster_configs,
     read_exporter_state,
@@ -261,6 +266,20 @@ def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return refresh_as_rows(log, default_filters(log))
 
 
+def dashboard_presets(spark: SparkSession, tables: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Headline figures for every range and cluster of the pickers, ending at ``as_of``.
+
+    By default that is the first midnight after the newest entry.
+    """
+    log = log_of(spark, tables)
+    return PS.dashboard_presets(log, as_of or day_end_after_newest(log))
+
+
+def slow_storms(spark: SparkSession, tables: str) -> DataFrame:
+    """Storms of slow commands on one shard in the whole history, with length, cost and leading verb."""
+    return SS.slow_storms(log_of(spark, tables))
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -315,6 +334,27 @@ def missed_resets(spark: SparkSession, tables: str) -> DataFrame:
     return CR.missed_resets(snapshots_of(spark, tables))
 
 
+def upgrade_snapshots_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed snapshots that also carry the server's log length and start time."""
+    use_utc(spark)
+    return read_table(spark, tables, "upgrade_snapshots")
+
+
+def recover_skipped(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries the cursor rule never emitted because it missed a server restart."""
+    return RS.recover_skipped(upgrade_snapshots_of(spark, tables))
+
+
+def loss_causes(spark: SparkSession, tables: str) -> DataFrame:
+    """Lost entries per late poll: cut off by the batch size, or already dropped by the server."""
+    return RS.loss_causes(upgrade_snapshots_of(spark, tables))
+
+
+def fleet_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster: configured or not, shards answering, new, lost and failed polls, last success."""
+    return FL.fleet_health(snapshots_of(spark, tables), registry_of(spark, tables))
+
+
 def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
     """New entries of each cluster poll numbered across shards by time."""
     return PL.merged_new_entries(snapshots_of(spark, tables))
@@ -457,12 +497,39 @@ def log_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Newly landed entries merged into a copy of the log table; returns the inserted rows."""
     path = fresh_dir(spark, "log-table")
     LT.append_log(log_of(spark, tables), path)
+    return merge_landed(spark, tables, path)
+
+
+def merge_landed(spark: SparkSession, tables: str, table: str) -> DataFrame:
+    """Append the landed entries that a log table lacks; returns them. A second run adds nothing."""
     labelled = NZ.label_clusters(CR.new_entries(snapshots_of(spark, tables)), registry_of(spark, tables))
-    inserted = cut_lineage(LT.upsert_candidates(NZ.log_rows_from_entries(labelled), LT.read_log_table(spark, path)))
-    LT.append_log(inserted, path)
+    inserted = cut_lineage(LT.upsert_candidates(NZ.log_rows_from_entries(labelled), LT.read_log_table(spark, table)))
+    LT.append_log(inserted, table)
     return inserted
 
 
+def ingest_to_report(spark: SparkSession, tables: str) -> DataFrame:
+    """One full cycle: landed entries merged into a log table, then its last 24 hours by cluster."""
+    path = fresh_dir(spark, "log-table")
+    LT.append_log(log_of(spark, tables), path)
+    return merge_and_report(spark, tables, path)
+
+
+def merge_and_report(spark: SparkSession, tables: str, table: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Merge the landed entries into a log table and compare its clusters over the 24 hours before ``as_of``.
+
+    ``NewCount`` are the entries this run added. By default the range ends at the first full hour after the
+    newest entry, and only the days it touches are read.
+    """
+    inserted = merge_landed(spark, tables, table)
+    log = LT.read_log_table_for_reports(spark, table)
+    last_day = Filters.last("24h", as_of=as_of or hour_end_after_newest(log))
+    added = R.cluster_counts(conform_log(inserted), last_day).withColumnRenamed("Count", "NewCount")
+    report = R.cluster_comparison(log, last_day).join(added, "ClusterName", "left")
+    figures = ["AvgDuration_ms", "P95Duration_ms", "P99Duration_ms", "MaxDuration_ms", "UniqueCommands"]
+    return report.select("ClusterName", "Count", F.coalesce("NewCount", F.lit(0)).cast("long").alias("NewCount"), *figures)
+
+
 def archive_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Archived entries the log table never received, appended to a copy of that table."""
     records, quarantine = archive_of(spark, tables)

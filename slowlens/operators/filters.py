@@ -123,6 +123,11 @@ class Filters:
         return cluster_is(df, self.cluster)
 
 
+def hour_end_after_newest(log: DataFrame) -> dt.datetime:
+    """The first full UTC hour after the newest entry of ``log``."""
+    return _end_after_newest(log, DAY_US // 24)
+
+
 def day_end_after_newest(log: DataFrame) -> dt.datetime:
     """The first UTC midnight after the newest entry of ``log``.
 
@@ -131,6 +136,10 @@ def day_end_after_newest(log: DataFrame) -> dt.datetime:
     a single column; on a table partitioned by ``event_date`` only the newest
     partition is read.
     """
+    return _end_after_newest(log, DAY_US)
+
+
+def _end_after_newest(log: DataFrame, unit_us: int) -> dt.datetime:
     if "event_date" in log.columns:
         day = log.select(F.max("event_date").alias("d")).first()["d"]
         if day is None:
@@ -139,8 +148,7 @@ def day_end_after_newest(log: DataFrame) -> dt.datetime:
     newest = log.select(F.max(F.unix_micros(F.col("TimeGenerated"))).alias("m")).first()["m"]
     if newest is None:
         return dt.datetime.now(UTC)
-    day = newest // DAY_US + 1
-    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=day * DAY_US)
+    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=(newest // unit_us + 1) * unit_us)
 
 
 # DuckDB statements stating what the filter jobs return with their default
