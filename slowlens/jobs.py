@@ -7,14 +7,15 @@ table, cursor table) write into a fresh folder under the shared root the
 session names in ``spark.checkpoint.dir`` and return what they wrote, read
 back.
 
-Report jobs use the dashboard's default parameters over a historical table:
-the 24 hours ending at the first UTC midnight after the newest entry, with no
-duration, keyword or cluster filter.
+Report jobs take the dashboard's parameters by name (see ``report``). By default
+they cover the 24 hours ending at the first UTC midnight after the newest
+entry, with no duration, keyword or cluster filter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,10 @@ from slowlens.sources.tables import (
     read_archive_lines,
     read_cluster_configs,
     read_exporter_state,
-    read_log_conformed,
+    read_log,
     read_snapshots,
     read_table,
+    rows_of_cluster,
     table_path,
 )
 from slowlens.streaming import cursor_state as CS
@@ -55,108 +57,115 @@ from slowlens.streaming import ingest as SI
 from slowlens.streaming import trends as ST
 
 
-def log_of(spark: SparkSession, tables: str) -> DataFrame:
-    """The shared log table of ``tables``, conformed to its nine columns."""
+def log_of(spark: SparkSession, tables: str, cluster: str | None = None) -> DataFrame:
+    """The shared log table of ``tables`` (or one cluster's part of it), conformed to its nine columns."""
     use_utc(spark)
-    return read_log_conformed(spark, tables)
+    return conform_log(rows_of_cluster(read_log(spark, tables), cluster))
 
 
-def default_filters(log: DataFrame, **kwargs) -> Filters:
-    """The last whole day of data (24 hours before the midnight after the newest entry)."""
-    return Filters.last("24h", as_of=day_end_after_newest(log), **kwargs)
+def default_filters(log: DataFrame, last: str = "24h", as_of: dt.datetime | None = None, **kwargs) -> Filters:
+    """The range ``last`` before ``as_of``; by default the last whole day of data.
+
+    That is the 24 hours before the midnight after the newest entry. Name
+    ``as_of`` where an entry may carry a time in the future.
+    """
+    return Filters.last(last, as_of=as_of or day_end_after_newest(log), **kwargs)
+
+
+def report(
+    spark: SparkSession,
+    tables: str,
+    build: Callable[[DataFrame, Filters], DataFrame],
+    log_table: str | None = None,
+    **chosen,
+) -> DataFrame:
+    """A report with chosen parameters: ``last``, ``as_of``, ``min_duration_ms``, ``keyword`` and ``cluster``.
+
+    With ``log_table``, it reads the log table at that path, partitioned by event date,
+    instead of the one in ``tables``, and opens only the days of its range.
+    """
+    use_utc(spark)
+    log = LT.read_log_table(spark, log_table) if log_table else read_log(spark, tables)
+    filters = default_filters(log, **chosen)
+    return build(conform_log(rows_of_cluster(log, filters.cluster), keep_partition=True), filters)
 
 
 # ---------------------------------------------------------------- reports
 
 
-def overview_kpis(spark: SparkSession, tables: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Five headline figures (entries, clusters, mean and P99 duration, verbs) as text rows."""
-    log = log_of(spark, tables)
-    return R.overview_kpis(log, default_filters(log))
+    return report(spark, tables, R.overview_kpis, **chosen)
 
 
-def overview_kpis_approx(spark: SparkSession, tables: str) -> DataFrame:
+def overview_kpis_approx(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """The headline figures in one row, with sketch-based distinct counts and P99."""
-    log = log_of(spark, tables)
-    return R.overview_kpis_approx(log, default_filters(log))
+    return report(spark, tables, R.overview_kpis_approx, **chosen)
 
 
-def cluster_comparison(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_comparison(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Per cluster: entries, mean, P95, P99 and max duration, distinct verbs."""
-    log = log_of(spark, tables)
-    return R.cluster_comparison(log, default_filters(log))
+    return report(spark, tables, R.cluster_comparison, **chosen)
 
 
-def cluster_comparison_approx(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_comparison_approx(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Per cluster volume and latency with sketch-based percentiles and verb counts."""
-    log = log_of(spark, tables)
-    return R.cluster_comparison_approx(log, default_filters(log))
+    return report(spark, tables, R.cluster_comparison_approx, **chosen)
 
 
-def cluster_counts(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_counts(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Entries per cluster, busiest first."""
-    log = log_of(spark, tables)
-    return R.cluster_counts(log, default_filters(log))
+    return report(spark, tables, R.cluster_counts, **chosen)
 
 
-def count_trend(spark: SparkSession, tables: str) -> DataFrame:
+def count_trend(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Entries per cluster in 30-minute bins."""
-    log = log_of(spark, tables)
-    return R.count_trend(log, default_filters(log))
+    return report(spark, tables, R.count_trend, **chosen)
 
 
-def duration_trend(spark: SparkSession, tables: str) -> DataFrame:
+def duration_trend(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Mean duration per cluster in 30-minute bins."""
-    log = log_of(spark, tables)
-    return R.duration_trend(log, default_filters(log))
+    return report(spark, tables, R.duration_trend, **chosen)
 
 
-def top_commands(spark: SparkSession, tables: str) -> DataFrame:
+def top_commands(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """The 20 most frequent verbs with mean, P95 and max duration."""
-    log = log_of(spark, tables)
-    return R.top_commands(log, default_filters(log))
+    return report(spark, tables, R.top_commands, **chosen)
 
 
-def top_commands_approx(spark: SparkSession, tables: str) -> DataFrame:
+def top_commands_approx(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """The 20 most frequent verbs with a sketch-based P95."""
-    log = log_of(spark, tables)
-    return R.top_commands_approx(log, default_filters(log))
+    return report(spark, tables, R.top_commands_approx, **chosen)
 
 
-def command_distribution(spark: SparkSession, tables: str) -> DataFrame:
+def command_distribution(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """The 10 most frequent verbs and their counts."""
-    log = log_of(spark, tables)
-    return R.command_distribution(log, default_filters(log))
+    return report(spark, tables, R.command_distribution, **chosen)
 
 
-def cluster_commands(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_commands(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Every (cluster, verb) pair with count, mean and max duration."""
-    log = log_of(spark, tables)
-    return R.cluster_commands(log, default_filters(log))
+    return report(spark, tables, R.cluster_commands, **chosen)
 
 
-def duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
+def duration_histogram(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Entries per fixed duration bucket."""
-    log = log_of(spark, tables)
-    return R.duration_histogram(log, default_filters(log))
+    return report(spark, tables, R.duration_histogram, **chosen)
 
 
-def cluster_duration_histogram(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_duration_histogram(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Entries per duration bucket and cluster."""
-    log = log_of(spark, tables)
-    return R.cluster_duration_histogram(log, default_filters(log))
+    return report(spark, tables, R.cluster_duration_histogram, **chosen)
 
 
-def shard_distribution(spark: SparkSession, tables: str) -> DataFrame:
+def shard_distribution(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Entries and mean duration per shard of sharded clusters."""
-    log = log_of(spark, tables)
-    return R.shard_distribution(log, default_filters(log))
+    return report(spark, tables, R.shard_distribution, **chosen)
 
 
-def slow_query_details(spark: SparkSession, tables: str) -> DataFrame:
+def slow_query_details(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Every matching entry, slowest first."""
-    log = log_of(spark, tables)
-    return R.slow_query_details(log, default_filters(log))
+    return report(spark, tables, R.slow_query_details, **chosen)
 
 
 def cluster_names(spark: SparkSession, tables: str) -> DataFrame:
@@ -185,16 +194,14 @@ def hourly_tail_latency(spark: SparkSession, tables: str) -> DataFrame:
     return DG.hourly_tail_latency(log_of(spark, tables))
 
 
-def key_prefix_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+def key_prefix_hotspots(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Per verb and keyspace over the last whole day of data."""
-    log = log_of(spark, tables)
-    return DG.key_prefix_hotspots(log, default_filters(log))
+    return report(spark, tables, DG.key_prefix_hotspots, **chosen)
 
 
-def shard_imbalance(spark: SparkSession, tables: str) -> DataFrame:
+def shard_imbalance(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """Busiest-shard share per sharded cluster over the last whole day of data."""
-    log = log_of(spark, tables)
-    return DG.shard_imbalance(log, default_filters(log))
+    return report(spark, tables, DG.shard_imbalance, **chosen)
 
 
 def latency_regressions(spark: SparkSession, tables: str) -> DataFrame:
@@ -240,7 +247,7 @@ def filter_command(spark: SparkSession, tables: str, keyword: str = "USER:") ->
 
 def filter_cluster(spark: SparkSession, tables: str, cluster: str | None = "hub-cache-prod") -> DataFrame:
     """Rows of one cluster (``None`` for all)."""
-    return flt.cluster_is(log_of(spark, tables), cluster)
+    return flt.cluster_is(log_of(spark, tables, cluster), cluster)
 
 
 def filter_combined(
@@ -251,8 +258,8 @@ def filter_combined(
     cluster: str | None = "hub-cache-prod",
 ) -> DataFrame:
     """The last whole day of data, at least 10 ms, commands containing 'get', one cluster."""
-    log = log_of(spark, tables)
-    return default_filters(log, min_duration_ms=min_duration_ms, keyword=keyword, cluster=cluster).apply(log)
+    chosen = {"min_duration_ms": min_duration_ms, "keyword": keyword, "cluster": cluster}
+    return report(spark, tables, lambda log, filters: filters.apply(log), **chosen)
 
 
 def conform_log_schema(spark: SparkSession, tables: str) -> DataFrame:
@@ -260,10 +267,9 @@ def conform_log_schema(spark: SparkSession, tables: str) -> DataFrame:
     return log_of(spark, tables)
 
 
-def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables: str, **chosen) -> DataFrame:
     """The twelve filtered reports of the last whole day of data, as (report, row) lines."""
-    log = log_of(spark, tables)
-    return refresh_as_rows(log, default_filters(log))
+    return report(spark, tables, refresh_as_rows, **chosen)
 
 
 def dashboard_presets(spark: SparkSession, tables: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -38,36 +38,36 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     ``cluster_name`` and ``exported_at`` (both times ISO-8601 with an offset),
     and ``node`` either absent or a string. Other keys are ignored.
     """
-    v = F.try_parse_json(F.col("line"))
+    # Inlined from an array of one, a line is parsed once, and later filters are not pushed below the parse.
+    record = F.transform(F.array(F.try_parse_json(F.col("line"))), _record)
+    return lines.select("source_file", "line_no", "line", F.col("line").rlike(r"^\s*$").alias("blank"), F.inline_outer(record))
+
+
+def _record(v: Column) -> Column:
+    """A parsed line as ``valid`` and the typed fields."""
+    times = {}
+    for field in ("timestamp", "exported_at"):
+        text = F.try_variant_get(v, f"$.{field}", "string")
+        times[field] = F.when(text.rlike(ISO_WITH_OFFSET), text.try_cast("timestamp"))
+    node_type = _type_of(v, "node")
     checks = [F.schema_of_variant(v).startswith("OBJECT")]
     checks += [_type_of(v, f).isin(*INTEGER_TYPES) for f in INTEGER_FIELDS]
     checks += [_type_of(v, f) == "STRING" for f in STRING_FIELDS]
-    checks.append(_is_number(_type_of(v, "duration_ms")))
-    node_t = _type_of(v, "node")
-    checks.append(node_t.isNull() | (node_t == "STRING"))
-    ts = F.try_variant_get(v, "$.timestamp", "string")
-    ex = F.try_variant_get(v, "$.exported_at", "string")
-    ts_i = F.when(ts.rlike(ISO_WITH_OFFSET), ts.try_cast("timestamp"))
-    ex_i = F.when(ex.rlike(ISO_WITH_OFFSET), ex.try_cast("timestamp"))
-    checks += [ts_i.isNotNull(), ex_i.isNotNull()]
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & F.coalesce(c, F.lit(False))
-    valid = F.coalesce(valid, F.lit(False))
-    return lines.select(
-        "source_file",
-        "line_no",
-        "line",
-        F.col("line").rlike(r"^\s*$").alias("blank"),
+    checks += [_is_number(_type_of(v, "duration_ms")), node_type.isNull() | (node_type == "STRING")]
+    checks += [t.isNotNull() for t in times.values()]
+    valid = F.lit(True)
+    for check in checks:
+        valid = valid & F.coalesce(check, F.lit(False))
+    return F.struct(
         valid.alias("valid"),
         F.try_variant_get(v, "$.id", "bigint").alias("id"),
-        ts_i.alias("timestamp"),
+        times["timestamp"].alias("timestamp"),
         F.try_variant_get(v, "$.duration_us", "bigint").alias("duration_us"),
         F.try_variant_get(v, "$.duration_ms", "double").alias("duration_ms"),
         F.try_variant_get(v, "$.command", "string").alias("command"),
         F.try_variant_get(v, "$.redis_host", "string").alias("redis_host"),
         F.try_variant_get(v, "$.cluster_name", "string").alias("cluster_name"),
-        ex_i.alias("exported_at"),
+        times["exported_at"].alias("exported_at"),
         F.try_variant_get(v, "$.node", "string").alias("node"),
     )
 

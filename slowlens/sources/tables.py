@@ -74,6 +74,15 @@ def conform_log(df: DataFrame, keep_partition: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def rows_of_cluster(log: DataFrame, cluster: str | None) -> DataFrame:
+    """One named cluster's rows of a raw log; all rows for ``None`` or ``''``.
+
+    Conforming fills in missing names, which keeps a later filter from
+    reaching the files; this one does reach them.
+    """
+    return log.where(F.col("ClusterName") == cluster) if cluster else log
+
+
 def read_log_conformed(spark: SparkSession, tables: str) -> DataFrame:
     return conform_log(read_log(spark, tables))
 
@@ -87,5 +96,6 @@ __all__ = [
     "read_log_conformed",
     "read_snapshots",
     "read_table",
+    "rows_of_cluster",
     "table_path",
 ]
