@@ -165,12 +165,17 @@ def collect(
 
     ``registry`` is the output of ``cluster_registry`` (entries with a
     ``problem`` should be filtered out first) plus any extra columns
-    ``connect`` needs. ``landed_at`` is left null for the landing step to set.
+    ``connect`` needs. An endpoint that several entries name is polled once, with the
+    settings of the least deployment and then ordinal. ``landed_at`` is left
+    null for the landing step to set.
     """
-    clusters = registry.where(F.col("endpoint").isNotNull() & (F.col("redis_host") != ""))
+    n = shard_partitions or registry.sparkSession.sparkContext.defaultParallelism
+    # Spread before discovery: the registry is small and often comes as one partition.
+    clusters = registry.where(F.col("endpoint").isNotNull() & (F.col("redis_host") != "")).repartition(n, "endpoint")
+    chosen = F.min_by(F.struct(*registry.columns), F.struct("deployment", "ordinal")).alias("_chosen")
+    clusters = clusters.groupBy("endpoint").agg(chosen).select("_chosen.*")
     clusters = clusters.withColumn("batch_size", F.coalesce(F.col("batch_size"), F.lit(128)))
     shards = clusters.mapInPandas(_discover(connect), SHARDS)
-    n = shard_partitions or registry.sparkSession.sparkContext.defaultParallelism
     spread = shards.repartition(n, "endpoint", "node")
     return spread.mapInPandas(_fetch(connect, poll_seq), SNAPSHOT)
 
