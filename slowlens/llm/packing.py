@@ -27,52 +27,54 @@ _MARKS = (b".", b",", b"!", b"?", b";", b":")
 _LATIN = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xac\xae-\xb6\xb8-\xbf])+")
 
 
+class WordIds(dict):
+    """Token ids, as little-endian 32-bit bytes, of words in UTF-8, found when first asked for.
+
+    A closing mark is looked up by itself. Lower-case Latin words need no
+    normalisation and go straight to the tokenizer's model if it agrees on samples.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.marks = {mark: self.whole(mark) for mark in _MARKS}
+        self.latin = all(self.direct(w.encode()) == self.whole(w.encode())
+                         for w in ("the", "unforeseeably", "über", "préférée"))
+
+    def whole(self, text: bytes) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0]
+        return np.array(found.ids, "<u4").tobytes()
+
+    def direct(self, word: bytes) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.decode("latin-1"))])
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in self.marks and word[-2:-1].isalnum():
+            return self[word[:-1]] + self.marks[word[-1:]]
+        ids = self.direct(word) if self.latin and _LATIN.fullmatch(word) else self.whole(word)
+        if len(self) < REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit bytes.
 
-    Where a tokenizer drops white space, words have the same ids wherever they stand, so
-    those of frequent words are remembered, and a closing mark is looked up by
-    itself. Lower-case Latin words need no normalisation and go straight to
-    the tokenizer's model. Other tokenizers get whole texts.
+    Where a tokenizer drops white space, words have the same ids wherever they
+    stand, so those of frequent words are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
         # Spark runs a worker per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        whole, parts = self._ids(["aB,c  d\ne's 12."])[0], self._ids(["ab,c", "d", "e's", "12", "."])
-        self.by_word = whole == b"".join(parts)
-        latin = ["the", "unforeseeably", "über", "préférée"]
-        self.direct = [self._model_ids(w.encode()) for w in latin] == self._ids(latin)
-        self.known = self._word_ids(list(_MARKS))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _model_ids(self, word: bytes) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.decode("latin-1"))])
-
-    def _word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
-        found = {w: self._model_ids(w) for w in words if self.direct and _LATIN.fullmatch(w)}
-        rest = [w for w in words if w not in found]
-        return found | dict(zip(rest, self._ids([w.decode() for w in rest]), strict=True))
+        self.words = WordIds(Tokenizer.from_file(path))
+        parts = (b"ab,c", b"d", b"e's", b"12", b".")
+        self.by_word = self.words.whole(b"aB,c  d\ne's 12.") == b"".join([self.words.whole(part) for part in parts])
 
     def encode(self, text: str) -> bytes:
         if not self.by_word:
-            return self._ids([text])[0]
-        words = text.encode().lower().split()
-        known, fresh = self.known, {}
-        if new := [w for w in set(words) if w not in known]:
-            marked = [w for w in new if w[-1:] in _MARKS and w[-2:-1].isalnum()]
-            plain = set(new).difference(marked).union([w[:-1] for w in marked])
-            fresh = self._word_ids([w for w in plain if w not in known])
-            for w in marked:
-                fresh[w] = (known.get(w[:-1]) or fresh[w[:-1]]) + known[w[-1:]]
-            if len(known) < REMEMBERED:
-                known.update(fresh)
-        return b"".join([known.get(w) or fresh.get(w, b"") for w in words])
+            return self.words.whole(text.encode())
+        return b"".join(map(self.words.__getitem__, text.encode().lower().split()))
 
 
 _encoders: dict[str, Encoder] = {}
