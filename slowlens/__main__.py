@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from slowlens import jobs
 from slowlens.operators.filters import PRESET_SPANS
+from slowlens.session import intermediates_removed
 
 HELPERS = {"log_of", "snapshots_of", "registry_of", "imported_cursors_of", "archive_of", "upgrade_snapshots_of"}
 
@@ -69,8 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         if not takes(args.job, name):
             parser.error(f"{args.job} has no parameter {name}")
     spark = SparkSession.builder.appName(f"slowlens-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables, **chosen)
-    result.write.mode("errorifexists").parquet(args.output)
+    with intermediates_removed(spark):
+        result = getattr(jobs, args.job)(spark, args.tables, **chosen)
+        result.write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -63,9 +63,9 @@ def _two_dp_text(c):
 def overview_kpis(log: DataFrame, filters: Filters | None = None) -> DataFrame:
     """Five headline figures as (Metric, Value) text rows.
 
-    Three independent aggregates (duration statistics, distinct clusters,
-    distinct verbs), each one row, stacked with a union. With no rows the
-    counts are '0' and the durations null.
+    Duration statistics come from one aggregate; distinct clusters and verbs
+    are counted together on the few pairs of both. With no rows the counts are
+    '0' and the durations null.
     """
     f = _filtered(log, filters)
     stats = group_stats(f, [], "Duration_us", [99])
@@ -80,19 +80,20 @@ def overview_kpis(log: DataFrame, filters: Filters | None = None) -> DataFrame:
             _two_dp_text(us_to_ms_2dp("p99")),
         ).alias("Metric", "Value")
     )
-    clusters = (
-        f.select("ClusterName")
-        .distinct()
-        .agg(F.count(F.lit(1)).cast("string").alias("Value"))
-        .select(F.lit("Active Clusters").alias("Metric"), "Value")
-    )
-    verbs = (
-        f.select(verb().alias("Cmd"))
-        .distinct()
-        .agg(F.count(F.lit(1)).cast("string").alias("Value"))
-        .select(F.lit("Unique Commands").alias("Metric"), "Value")
+    pairs = f.select("ClusterName", verb().alias("Cmd")).distinct()
+    # A struct is never null, so a missing verb counts as one.
+    counts = pairs.agg(
+        F.count_distinct(F.struct("ClusterName")).alias("clusters"), F.count_distinct(F.struct("Cmd")).alias("verbs")
+    ).select(
+        F.stack(
+            F.lit(2),
+            F.lit("Active Clusters"),
+            F.col("clusters").cast("string"),
+            F.lit("Unique Commands"),
+            F.col("verbs").cast("string"),
+        ).alias("Metric", "Value")
     )
-    return durations.unionByName(clusters).unionByName(verbs)
+    return durations.unionByName(counts)
 
 
 def overview_kpis_approx(log: DataFrame, filters: Filters | None = None) -> DataFrame:

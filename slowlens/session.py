@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders that lineage cuts of this process wrote and that are still there.
+_cuts: list[str] = []
+
 
 def use_utc(spark: SparkSession) -> None:
     """Times in the log are UTC; ISO formatting and day bins must not shift."""
@@ -19,13 +24,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir``; when the session names none, the
-    checkpoint folder already set on the context is used, and as a last resort
-    a folder under the SQL warehouse (shared storage on a cluster).
+    checkpoint folder already set on the context is used. A local session may
+    do without either and gets a folder under its SQL warehouse; on a cluster
+    that could be one machine's disk, so there it is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_slowlens_work"
     return root.rstrip("/")
@@ -46,10 +54,27 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, f"lineage-{label}")
+    _cuts.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that lineage cuts wrote inside it.
+
+    Results that read them must be written before the block ends.
+    """
+    first = len(_cuts)
+    try:
+        yield
+    finally:
+        for path in _cuts[first:]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        del _cuts[first:]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whichever store the path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

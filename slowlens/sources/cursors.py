@@ -109,5 +109,5 @@ def write_cursor_table(cursors: DataFrame, root: str, version: int | None = None
 def read_cursor_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of a cursor table, as one row per (endpoint, node)."""
     versions = spark.read.schema(VERSIONED_CURSOR).parquet(root)
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(newest, "version", "left_semi").select(*[f.name for f in CURSOR.fields])
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).select(*[f.name for f in CURSOR.fields])

@@ -20,6 +20,20 @@ def test_cli_writes_result_once(spark, sf_tiny, tmp_path):
         main(["cluster_counts", sf_tiny, out])
 
 
+def test_cli_leaves_no_intermediate_folders(spark, sf_tiny, tmp_path):
+    import os
+
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), "slowlens")
+
+    def cuts():
+        return {name for name in os.listdir(folder) if name.startswith("lineage-")} if os.path.isdir(folder) else set()
+
+    before, out = cuts(), str(tmp_path / "result")
+    assert main(["log_upsert", sf_tiny, out]) == 0
+    assert cuts() == before
+    assert spark.read.parquet(out).count() > 0
+
+
 def test_report_parameters(spark, sf_tiny, tmp_path):
     from slowlens import jobs
     from slowlens.session import fresh_dir
