@@ -132,7 +132,7 @@ def _failed_row(endpoint: str, node: str, seq: int, polled_at, error: str) -> tu
 
 def _fetch(connect: Callable[[dict], SlowlogClient], poll_seq: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        clients: dict[str, Any] = {}
+        clients: dict[tuple, Any] = {}
         for pdf in frames:
             out = []
             for row in pdf.to_dict("records"):
@@ -142,9 +142,10 @@ def _fetch(connect: Callable[[dict], SlowlogClient], poll_seq: int):
                     continue
                 polled_at = _now()
                 try:
-                    client = clients.get(endpoint)
+                    own = row.get("shard")
+                    client = clients.get((endpoint, own))
                     if client is None:
-                        client = clients[endpoint] = connect(json.loads(row["settings"]))
+                        client = clients[endpoint, own] = connect(json.loads(row["settings"]) | {"shard": own})
                     entries = client.slowlog(node or None, int(row["batch_size"]))
                 except Exception as exc:  # one failed shard lands as one error row
                     out.append(_failed_row(endpoint, node, poll_seq, polled_at, f"{exc}"))
@@ -160,14 +161,17 @@ def collect(
     connect: Callable[[dict], SlowlogClient],
     poll_seq: int,
     shard_partitions: int | None = None,
+    shard_settings: DataFrame | None = None,
 ) -> DataFrame:
     """One poll of every valid registry entry, as snapshot rows.
 
     ``registry`` is the output of ``cluster_registry`` (entries with a
     ``problem`` should be filtered out first) plus any extra columns
     ``connect`` needs. An endpoint that several entries name is polled once, with the
-    settings of the least deployment and then ordinal. ``landed_at`` is left
-    null for the landing step to set.
+    settings of the least deployment and then ordinal. ``shard_settings``, one
+    row of ``endpoint``, ``node`` and a text ``shard``, holds what only one
+    shard's client needs (as ``shard`` among its settings). ``landed_at`` is
+    left null for the landing step to set.
     """
     n = shard_partitions or registry.sparkSession.sparkContext.defaultParallelism
     # Spread before discovery: the registry is small and often comes as one partition.
@@ -176,6 +180,8 @@ def collect(
     clusters = clusters.groupBy("endpoint").agg(chosen).select("_chosen.*")
     clusters = clusters.withColumn("batch_size", F.coalesce(F.col("batch_size"), F.lit(128)))
     shards = clusters.mapInPandas(_discover(connect), SHARDS)
+    if shard_settings is not None:
+        shards = shards.join(shard_settings.select("endpoint", "node", "shard"), ["endpoint", "node"], "left")
     spread = shards.repartition(n, "endpoint", "node")
     return spread.mapInPandas(_fetch(connect, poll_seq), SNAPSHOT)
 
