@@ -48,7 +48,11 @@ def test_archive_append_round_trip(spark, odd):
 
 def test_log_table_append_keeps_every_row(spark, odd):
     df = jobs.log_table_append(spark, odd)
-    assert df.count() == len(model.load(odd, "slow_log"))
+    expected = collections.Counter(
+        tuple(_naive(v) for v in (dict(r, ClusterName=r["ClusterName"] or "")[c] for c in LOG_COLUMNS))
+        for r in model.load(odd, "slow_log")
+    )
+    assert collections.Counter(tuple(r) for r in df.select(*LOG_COLUMNS).collect()) == expected
     assert df.where("event_date <> to_date(TimeGenerated)").count() == 0
 
 
@@ -173,3 +177,17 @@ def test_compact_into_leaves_source_and_is_idempotent(spark, odd):
     assert kept.count() == jobs.log_compaction(spark, odd).count()
     LT.compact_into(spark, target, again)
     assert LT.read_log_table(spark, again).count() == kept.count()
+
+
+def test_merging_or_backfilling_again_adds_nothing(spark, odd):
+    from slowlens.session import fresh_dir
+    from slowlens.sources import log_table as LT
+
+    path = fresh_dir(spark, "log-table-test")
+    log = jobs.conform_log_schema(spark, odd)
+    LT.append_log(log, path)
+    records, _ = jobs.archive_of(spark, odd)
+    added = jobs.merge_landed(spark, odd, path).count() + jobs.backfill(spark, records, path).count()
+    assert added > 0
+    assert jobs.merge_landed(spark, odd, path).count() == jobs.backfill(spark, records, path).count() == 0
+    assert LT.read_log_table(spark, path).count() == log.count() + added
