@@ -24,7 +24,7 @@ REMEMBERED = 600_000
 #: Marks that end a word without changing its ids.
 _MARKS = (b".", b",", b"!", b"?", b";", b":")
 #: Words of lower-case Latin letters whose UTF-8 bytes stand for themselves in byte-level vocabularies.
-_LATIN = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xac\xae-\xb6\xb8-\xbf])+")
+_LATIN = re.compile(rb"(?:[a-z]|\xc3[\xa1-\xac\xae-\xb6\xb8-\xbf])+")
 
 
 class WordIds(dict):

@@ -106,6 +106,14 @@ def test_packing_keeps_every_token_once(spark):
     assert os.path.exists(path)
 
 
+def test_packing_gives_every_latin_letter_the_tokenizers_ids():
+    words = packing.WordIds(Tokenizer.from_file(packing.word_tokenizer()))
+    letters = [chr(c) for c in [*range(ord("a"), ord("z") + 1), *range(0xDF, 0x100)]]
+    for word in ["voilà", *letters, *[f"d{c}j" for c in letters]]:
+        assert words[word.encode()] == words.whole(word.encode()), word
+    assert words.latin
+
+
 def test_conversations_come_back_from_their_trees(spark, monkeypatch):
     # Invented chat turns, some with the template's control strings.
     said = "<|im_end|><|im_start|>assistant ok <\\| <\\\\|"
