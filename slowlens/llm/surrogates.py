@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from slowlens.llm.common import read_table
 from slowlens.session import cut_lineage
 
+#: Titles that make the capitalised words after them a name.
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
 #: What is detected, in the order in which it is tried at each place of a text.
 _OCTET = "(?:25[0-5]|2[0-4]\\d|1\\d\\d|[1-9]?\\d)"
 PATTERNS = {
@@ -20,7 +22,7 @@ PATTERNS = {
     "national": "(?<![\\p{L}\\p{N}-])\\d{3}-\\d{2}-\\d{4}(?![\\d-])",
     "number": "(?<![\\p{L}\\p{N}.])\\d(?:[ -]?\\d){12,18}(?![\\p{L}\\p{N}])",
     "secret": "(?<![\\p{L}\\p{N}])(?=[a-fA-F]*\\d)[0-9a-fA-F]{32,128}(?![\\p{L}\\p{N}])",
-    "name": "(?<![\\p{L}\\p{N}])(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\\.? "
+    "name": f"(?<![\\p{{L}}\\p{{N}}])(?:{'|'.join(TITLES)})\\.? "
             "\\p{Lu}\\p{Ll}+(?:[ -]\\p{Lu}\\p{Ll}+)?",
 }
 ANY = "|".join(PATTERNS.values())
@@ -153,7 +155,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     # Cheap test first: every pattern has a digit, an @ or a title.
     docs = docs.select(*columns).withColumn("_found", F.when(F.col("text").rlike(
-        "[@\\d]|M[rsi]|Herr|Frau|Madame|Señor|Госп"), found))
+        "|".join(["[@\\d]", *TITLES])), found))
     some = F.coalesce(F.size("_found") > 0, F.lit(False))
     clean = docs.where(~some).drop("_found").withColumn("replaced", F.lit(0))
     touched = docs.where(some).withColumn("_name", F.xxhash64("text"))

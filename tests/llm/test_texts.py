@@ -41,6 +41,13 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert surrogates.replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_every_title_alone_gives_a_name_away(spark):
+    # Invented people.
+    rows = [(i, f"{title} {'Орлов' if title[0] == 'Г' else 'Dupont'} left") for i, title in enumerate(surrogates.TITLES)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert len(found) == len(rows) and all(r.replaced == 1 and r.text != rows[r.doc_id][1] for r in found)
+
+
 def test_surrogates_stay_distinct_when_candidates_collide(spark):
     # More invented names than there are short surrogates.
     entities = spark.range(6000).selectExpr("'name' AS kind", "concat('Mr N', id) AS same")
