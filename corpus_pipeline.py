@@ -28,9 +28,18 @@ def keep_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of rows that share an id."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are compared by their texts alone: those that share an id, or have none, count one by one.
+    """
+    docs = cut_lineage(docs.select(*COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"))
+    repeats = cut_lineage(found.where("NOT kept").select(F.col("doc_id").alias("_row"), "component_id"), "repeats")
+    members = repeats.unionByName(repeats.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_row"))
+    first = members.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    dropped = members.join(first.select("_row"), "_row", "left_anti").select("_row")
+    return docs.join(dropped, "_row", "left_anti").select(*COLUMNS)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from slowlens.llm import near_text
 from slowlens.llm.near_text import linked_groups, near_duplicates, sketch
 from slowlens.llm.shingles import shingle_sets
@@ -87,6 +88,16 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    same, other = "five words make one shingle", "this text stands here only once"
+    rows = [(None, same), (4, same), (4, same), (2, same), (2, other), (2, same), (7, "a third text of its own"), (None, "and one without any id")]
+    docs = spark.createDataFrame([(i, t, "aa", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "and one without any id"), (2, same), (2, other), (7, "a third text of its own")]
+
+
 def test_linked_groups_follows_chains():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in range(5)] + [np.arange(90, 99, dtype=np.uint64)]
     assert linked_groups(sets, 0.9).tolist() == [0, 0, 0, 0, 0, 5]
