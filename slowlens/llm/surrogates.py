@@ -15,11 +15,28 @@ from slowlens.session import cut_lineage
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
 #: What is detected, in the order in which it is tried at each place of a text.
 _OCTET = "(?:25[0-5]|2[0-4]\\d|1\\d\\d|[1-9]?\\d)"
+#: Phone numbers without a country code: area code in brackets, North American, French, and others with a leading 0.
+_HOME_PHONES = (
+    "\\((?:\\d{3}\\) ?\\d{3}[ .-]?\\d{4}|0\\d{1,4}\\) ?\\d{2,4}(?:[ -]?\\d{2,4}){1,3})",
+    "(?:1[ .-])?(?:\\d{3}-\\d{3}-|[2-9]\\d\\d\\.[2-9]\\d\\d\\.|[2-9]\\d\\d [2-9]\\d\\d[ -])\\d{4}",
+    "0[1-9](?:(?: \\d\\d){4}|(?:\\.\\d\\d){4}|(?:-\\d\\d){4}|[ -]\\d{8}|[ -]\\d{4} \\d{4})",
+    "0[1-9]\\d{1,3}[ /-]\\d{3,4}(?:[ -]?\\d{2,5}){1,2}",
+)
+#: Countries by the length of their account numbers (IBAN).
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{names})\\d\\d(?: ?[A-Z\\d]){{{size - 4}}}" for size, names in _IBAN_COUNTRIES.items())
 PATTERNS = {
     "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[\\p{L}\\p{N}-]++(?:\\.[\\p{L}\\p{N}-]++)+",
-    "phone": "(?<![\\p{L}\\p{N}+])\\+\\d{1,3}[ .-]?\\(?\\d{2,4}\\)?(?:[ .-]?\\d{2,4}){2,4}(?!\\d)",
+    "phone": "(?<![\\p{L}\\p{N}+])\\+\\d{1,3}[ .-]?\\(?\\d{2,4}\\)?(?:[ .-]?\\d{2,4}){2,4}(?!\\d)"
+             f"|(?<![\\p{{L}}\\p{{N}}+])(?<!\\d[ ./-])(?:{'|'.join(_HOME_PHONES)})(?![ ./-]?\\d|\\p{{L}})",
     "ip": f"(?<![\\p{{L}}\\p{{N}}.])(?:{_OCTET}\\.){{3}}{_OCTET}(?!\\.?\\d)",
     "national": "(?<![\\p{L}\\p{N}-])\\d{3}-\\d{2}-\\d{4}(?![\\d-])",
+    # At least eight digits, so that no words in capitals fit.
+    "iban": f"(?<![\\p{{L}}\\p{{N}}])(?=[A-Z]{{2}}\\d\\d(?:[A-Z ]*\\d){{6}})(?:{_IBAN})(?![\\p{{L}}\\p{{N}}])",
     "number": "(?<![\\p{L}\\p{N}.])\\d(?:[ -]?\\d){12,18}(?![\\p{L}\\p{N}])",
     "secret": "(?<![\\p{L}\\p{N}])(?=[a-fA-F]*\\d)[0-9a-fA-F]{32,128}(?![\\p{L}\\p{N}])",
     "name": f"(?<![\\p{{L}}\\p{{N}}])(?:{'|'.join(TITLES)})\\.? "
@@ -59,6 +76,7 @@ def _kind(entity: Column) -> Column:
 def _same(kind: Column, entity: Column) -> Column:
     """One spelling for all mentions of an entity: digits without their format, the rest in lower case."""
     return (F.when(kind.isin("phone", "national", "number"), F.regexp_replace(entity, "\\D", ""))
+            .when(kind == "iban", F.regexp_replace(entity, " ", ""))
             .when(kind == "name", F.regexp_replace(entity, "\\. ", " ")).otherwise(F.lower(entity)))
 
 
@@ -91,12 +109,17 @@ def _candidate(key: str, kind: Column, same: Column, attempt: int) -> Column:
         words = F.size(F.split(same, "[ -]"))
         return F.concat(F.substring_index(same, " ", 1), F.lit(" "), F.when(words > 2, F.concat(first, F.lit(" "), family)).otherwise(family))
 
-    # A phone keeps its country's first digit; a first digit that is not zero stays so.
+    letters = F.translate(h, "0123456789", "GHJKLMNPQR")
+    # An IBAN keeps its country, and letters and digits their places.
+    iban = F.concat(F.substring(same, 1, 2), F.array_join(F.transform(F.sequence(F.lit(3), F.length(same)), lambda i: F.substring(
+        F.when(F.substring(same, i, F.lit(1)).rlike("\\d"), digits).otherwise(F.upper(letters)), i, F.lit(1))), ""))
+    # A phone keeps its first digit, with a country code that country's; a first digit that is not zero stays so.
     number = F.concat(F.when(kind == "phone", F.substring(same, 1, 1)).otherwise(
         F.when(same.startswith("0"), "0").otherwise((F.substring(digits, 40, 1).cast("int") % 9 + 1).cast("string"))),
         F.substring(digits, 1, 40))
     return (F.when(kind == "email", F.concat(F.lit("user."), F.substring(h, 1, 12), F.lit("@mail.example")))
             .when(kind == "ip", ip)
+            .when(kind == "iban", iban)
             .when(kind == "secret", F.substring(F.concat(h, _keyed(key, h)), F.lit(1), F.length(same)))
             .when(kind == "name", F.when(same.rlike("\\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
             .otherwise(F.substring(number, F.lit(1), F.length(same))))
@@ -105,15 +128,15 @@ def _candidate(key: str, kind: Column, same: Column, attempt: int) -> Column:
 def _formatted(kind: Column, entity: Column, surrogate: Column) -> Column:
     """A surrogate in the format of one mention: its separators, or its upper case."""
     def place(state: Column, char: Column) -> Column:
-        digit = char.rlike("\\d")
+        taken = char.rlike("[A-Z\\d]")
         return F.struct(
-            F.concat(state["text"], F.when(digit, F.substring(surrogate, state["next"], F.lit(1))).otherwise(char)).alias("text"),
-            (state["next"] + digit.cast("int")).alias("next"))
+            F.concat(state["text"], F.when(taken, F.substring(surrogate, state["next"], F.lit(1))).otherwise(char)).alias("text"),
+            (state["next"] + taken.cast("int")).alias("next"))
 
     spaced = F.aggregate(F.split(entity, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), place, lambda s: s["text"])
     upper = F.when(F.upper(entity) == entity, F.upper(surrogate)).otherwise(surrogate)
     dotted = F.when(entity.rlike("^\\p{L}+\\. "), F.regexp_replace(surrogate, "^(\\p{L}+) ", "$1. ")).otherwise(surrogate)
-    return (F.when(kind.isin("phone", "national", "number"), spaced).when(kind.isin("secret", "email"), upper)
+    return (F.when(kind.isin("phone", "national", "number", "iban"), spaced).when(kind.isin("secret", "email"), upper)
             .when(kind == "name", dotted).otherwise(surrogate))
 
 
@@ -150,6 +173,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     different ones. Surrogates depend on ``key``: digits keep their number and
     separators, names their title, gender and script. Texts without such data, null
     and empty ones stay as they are.
+
+    Phone numbers have a country code after a +, or a national format with
+    separators or brackets; digits in one run could be any number and stay. A
+    phone number with and without its country code counts as two entities.
     """
     columns = [c for c in docs.columns if c != "replaced"]
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))

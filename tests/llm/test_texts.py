@@ -48,6 +48,26 @@ def test_every_title_alone_gives_a_name_away(spark):
     assert len(found) == len(rows) and all(r.replaced == 1 and r.text != rows[r.doc_id][1] for r in found)
 
 
+def test_national_phones_and_account_numbers_are_replaced_and_clean_numbers_stay(spark):
+    # Invented phone numbers, and the account numbers that banks print as examples.
+    private = ["(212) 555-7713", "(212)555-7713", "555-123-4567", "1-800-555-0199", "212.555.7713", "212 555 7713", "(030) 1234567",
+               "030 12345678", "030/1234567", "0171-1234567", "020 7946 0958", "01 23 45 67 89", "06-12345678", "07700 900123",
+               "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO9386011117947",
+               "FR1420041010050500013M02606", "MT84MALT011000012345MTLCAST001S", "BE68 5390 0754 7034"]
+    clean = ["2024-01-02", "01.02.2024 12:30", "02-03-2024", "1 234 567 890", "1,234,567.89", "100 200 3000", "3.141592653", "10.5-12.5",
+             "0-306-40615-2", "(2020) 123-145", "555-1234", "1700000000", "01 02 03 04 05 06", "2024-2025", "IT20 WORDS IN CAPITALS ONLY HERE",
+             "12:30:45", "AB12CD34", "(100) 200", "0.25 1000 2000"]
+    rows = [(i, f"See {x}, or PAY {x} NOW.") for i, x in enumerate(private + clean)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    shape = lambda text: re.sub("[A-Z]", "A", re.sub(r"\d", "0", text))
+    for r in found:
+        old = rows[r.doc_id][1]
+        if r.doc_id < len(private):
+            assert r.replaced == 2 and private[r.doc_id] not in r.text and shape(r.text) == shape(old), (old, r.text)
+        else:
+            assert r.text == old, (old, r.text)
+
+
 def test_surrogates_stay_distinct_when_candidates_collide(spark):
     # More invented names than there are short surrogates.
     entities = spark.range(6000).selectExpr("'name' AS kind", "concat('Mr N', id) AS same")
