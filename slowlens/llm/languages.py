@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,13 @@ _CODE[_OTHER] = _CODE[0x20]
 
 
 def gram_counts(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, how often each hashed three-byte sequence occurs; all ASCII non-letters count as a space."""
-    data, starts = utf8_buffers(texts)
+    """For each text, how often each hashed three-byte sequence occurs; all ASCII non-letters count as a space.
+
+    Texts get a space on both sides, so every letter is in a sequence.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    space, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    data, starts = utf8_buffers(pc.binary_join_element_wise(space, texts, space, none))
     code = _CODE[data]
     grams = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA6B) + code[2:] * np.uint32(0xC2B2AE35)
     blank = (code[:-2] == _CODE[0x20]) & (code[1:-1] == _CODE[0x20])
