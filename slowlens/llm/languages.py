@@ -16,7 +16,7 @@ from slowlens.llm.common import map_batches, read_table, seeds, text_slices, utf
 #: Documents per language that the models are fitted on, about.
 FIT_ROWS = 4000
 UNKNOWN = "und"
-#: Weight below which a language is dropped from a mixture at once.
+#: Languages with shares below this are first tried to be dropped all at once.
 FAINT = 0.02
 
 _GRAMS = 1 << 15
@@ -54,9 +54,9 @@ class LanguageModels:
         """The languages of a text and their shares.
 
         Expectation-maximisation finds the shares that make the n-grams most
-        likely. The faintest language is then dropped as long as that lowers
-        the likelihood by less than its penalty, half the logarithm of the
-        n-gram count.
+        likely. Languages are then dropped, the least needed first, as long as that
+        lowers the likelihood by less than a penalty, half the logarithm of
+        the n-gram count.
         """
         seen = np.flatnonzero(counts)
         weight = counts[seen].astype(float)
@@ -66,14 +66,23 @@ class LanguageModels:
         held = self.chances[:, seen]
         chosen = np.arange(len(self.names))
         shares, likelihood = _expect(held, weight, np.full(len(chosen), 1 / len(chosen)))
+        penalty = 0.5 * np.log(total)
         clear = shares >= min(FAINT, shares.max())
         if not clear.all():
-            chosen = chosen[clear]
-            shares, likelihood = _expect(held[chosen], weight, shares[clear] / shares[clear].sum())
+            # What is lost in all bounds what is lost with each.
+            fewer, less = _expect(held[clear], weight, shares[clear] / shares[clear].sum())
+            if likelihood - less <= penalty:
+                chosen, shares, likelihood = chosen[clear], fewer, less
         while len(chosen) > 1:
-            rest = np.delete(np.arange(len(chosen)), shares.argmin())
-            fewer, less = _expect(held[chosen[rest]], weight, shares[rest] / shares[rest].sum())
-            if likelihood - less > 0.5 * np.log(total):
+            # Dropping a language costs at most this much, which is what it costs with the others' proportions unchanged.
+            parts = shares[:, None] * held[chosen]
+            others = np.maximum(parts.sum(axis=0) - parts, 1e-300) / (1 - shares[:, None])
+            for least in np.argsort(-(np.log(others) @ weight)):
+                rest = np.delete(np.arange(len(chosen)), least)
+                fewer, less = _expect(held[chosen[rest]], weight, shares[rest] / shares[rest].sum())
+                if likelihood - less <= penalty:
+                    break
+            else:
                 break
             chosen, shares, likelihood = chosen[rest], fewer, less
         return {self.names[i]: float(s) for i, s in zip(chosen, shares, strict=True)}

@@ -89,6 +89,9 @@ def test_languages_are_found_in_held_out_and_mixed_texts(spark):
     found = {r.doc_id: r for r in languages.identify(spark.createDataFrame(odd, "doc_id long, text string"), models).collect()}
     assert found[1].lang_pred == "aa" and set(found[1].languages) == {"aa", "cc"} and 0.6 < found[1].score < 0.85
     assert all((found[i].lang_pred, found[i].score) == ("und", 0.0) for i in (2, 3, 4))
+    faint = invented_sentence(rng, syllables["aa"], 20_000) + " " + invented_sentence(rng, syllables["cc"], 200)
+    faint = languages.identify(spark.createDataFrame([(1, faint)], "doc_id long, text string"), models).first()
+    assert set(faint.languages) == {"aa", "cc"} and 0 < faint.languages["cc"] < 0.02
     short = spark.createDataFrame([(1, "A."), (2, "k"), (3, "ö"), (4, ".")], "doc_id long, text string")
     assert {r.doc_id for r in languages.identify(short, models).collect() if r.lang_pred == "und"} == {4}
     nothing = languages.fit_languages(docs.limit(0))
