@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowlens.llm.common import groups_in_order
+from slowlens.session import cut_lineage
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: The role whose texts are trained on.
@@ -104,7 +104,8 @@ def prefix_trees(turns: DataFrame, tree_chars: int = TREE_CHARS) -> DataFrame:
     the last turn of each.
 
     A conversation is one training record and is held in memory as such. A first turn
-    that very many conversations share is dealt to several trees.
+    that very many conversations share is dealt to several trees, in an order that
+    keeps conversations together that also share their next turns.
     """
     turns = turns.select(F.col("conv_id").cast("long"), F.struct(
         F.col("turn").isNull().alias("last"), F.col("turn").cast("long").alias("turn"),
@@ -113,18 +114,34 @@ def prefix_trees(turns: DataFrame, tree_chars: int = TREE_CHARS) -> DataFrame:
     whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     whole = whole.withColumn("root", F.xxhash64(F.col("turns")[0]["role"], F.col("turns")[0]["text"]))
     chars = F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + F.length(t["text"]) + 30)
-    trees = whole.groupBy("root").agg(F.ceil(F.sum(chars) / tree_chars).cast("int").alias("trees")).where("trees > 1")
-    whole = whole.join(trees, "root", "left").withColumn(
-        "tree", F.pmod(F.xxhash64("conv_id"), F.coalesce("trees", F.lit(1))).cast("int"))
+    whole = whole.withColumn("chars", chars)
+    large = cut_lineage(whole.groupBy("root").agg(F.sum("chars").alias("all_chars")).where(F.col("all_chars") > tree_chars), "roots")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups_in_order(batches, ["root", "tree"]):
-            found = [(c, [(t["role"], t["text"]) for t in turns])
-                     for c, turns in zip(group.column("conv_id").to_pylist(), group.column("turns").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_pylist([build_tree(found)], schema=_TREE)
-
-    keys = ["root", "tree"]
-    return whole.select("conv_id", "turns", *keys).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, _TREE_DDL)
+        held, size, last = [], 0, None
+        for batch in batches:
+            for conv_id, turns, root, more in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if held and (root != last or size + more > tree_chars):
+                    yield pa.RecordBatch.from_pylist([build_tree(held)], schema=_TREE)
+                    held, size = [], 0
+                held.append((conv_id, [(t["role"], t["text"]) for t in turns]))
+                size, last = size + more, root
+        if held:
+            yield pa.RecordBatch.from_pylist([build_tree(held)], schema=_TREE)
+
+    columns = ["conv_id", "turns", "root", "chars"]
+    total = large.agg(F.sum("all_chars")).first()[0]
+    small = whole.join(large, "root", "left_anti") if total else whole
+    trees = small.select(*columns).repartition("root").sortWithinPartitions("root").mapInArrow(run, _TREE_DDL)
+    if not total:
+        return trees
+    # Sorted by their turns' hashes, conversations with a common beginning are neighbours, so a cut repeats one path only.
+    order = ["root", "path", "conv_id"]
+    split = whole.join(large, "root", "left_semi").withColumn(
+        "path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"])))
+    parts = min(-(-total // tree_chars), int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    split = split.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return trees.unionByName(split.select(*columns).mapInArrow(run, _TREE_DDL))
 
 
 def conversation_digests(trees: DataFrame) -> DataFrame:

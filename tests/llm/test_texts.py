@@ -172,6 +172,18 @@ def test_conversations_come_back_from_their_trees(spark, monkeypatch):
     assert chat_tree.prefix_trees(table.limit(0)).count() == 0
 
 
+def test_large_groups_of_conversations_share_more_than_their_first_turn(spark):
+    # Invented chat turns: one first turn for all, 20 second and 100 third ones, and different ends.
+    turns = spark.range(2000).selectExpr("id AS conv_id", """explode(array(
+        struct(0 AS turn, 'system' AS role, 'be kind' AS text),
+        struct(1 AS turn, 'user' AS role, concat(id % 20, repeat(' hello', 20)) AS text),
+        struct(2 AS turn, 'assistant' AS role, concat(id % 100, repeat(' hi', 20)) AS text),
+        struct(3 AS turn, 'user' AS role, concat('bye ', id) AS text))) AS t""").select("conv_id", "t.*")
+    trees = chat_tree.prefix_trees(turns, tree_chars=50_000).collect()
+    assert len(trees) > 5 and sum(len(t.conversations) for t in trees) == 2000
+    assert sum(len(t.nodes) for t in trees) <= 1 + 20 + 100 + 2000 + 3 * len(trees)
+
+
 def test_archives_come_back_merged_in_order(spark):
     # Invented pages, some with text that looks like a record.
     tricky = "WARC/1.1\r\nContent-Length: 5\r\n\r\n\r\n\r\nWARC/1.1\r\n"
