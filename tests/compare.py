@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["slowlog_snapshots", "upgrade_snapshots", "slow_log", "archive_lines", "cluster_configs", "exporter_state"]
+TABLES = ["slowlog_snapshots", "upgrade_snapshots", "slow_log", "archive_lines", "cluster_configs", "exporter_state", "pages"]
 
 
 def data_dir(scale: str) -> str:
