@@ -30,7 +30,7 @@ _IBAN_COUNTRIES = {
     29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 _IBAN = "|".join(f"(?:{names})\\d\\d(?: ?[A-Z\\d]){{{size - 4}}}" for size, names in _IBAN_COUNTRIES.items())
 PATTERNS = {
-    "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[\\p{L}\\p{N}-]++(?:\\.[\\p{L}\\p{N}-]++)+",
+    "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[\\p{L}\\p{N}-]++(?:\\.[\\p{L}\\p{N}-]++)++",
     "phone": "(?<![\\p{L}\\p{N}+])\\+\\d{1,3}[ .-]?\\(?\\d{2,4}\\)?(?:[ .-]?\\d{2,4}){2,4}(?!\\d)"
              f"|(?<![\\p{{L}}\\p{{N}}+])(?<!\\d[ ./-])(?:{'|'.join(_HOME_PHONES)})(?![ ./-]?\\d|\\p{{L}})",
     "ip": f"(?<![\\p{{L}}\\p{{N}}.])(?:{_OCTET}\\.){{3}}{_OCTET}(?!\\.?\\d)",

@@ -68,6 +68,16 @@ def test_national_phones_and_account_numbers_are_replaced_and_clean_numbers_stay
             assert r.text == old, (old, r.text)
 
 
+def test_very_long_texts_of_every_kind(spark):
+    """Made-up texts of a megabyte that each pattern could try to read as one entity."""
+    size = 1_000_000
+    texts = ["a@b" + ".c" * size, "a." * size + "@b.c", "+49 " + "12 " * size, "1." * size, "1-" * size, "DE12" + " 34" * size,
+             "af1" * size, "Mr " + "Abc-" * size, "(0" + "1" * size, "Mr" * size]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert len(got) == len(texts) and got[0].endswith("@mail.example") and got[9] == texts[9]
+
+
 def test_surrogates_stay_distinct_when_candidates_collide(spark):
     # More invented names than there are short surrogates.
     entities = spark.range(6000).selectExpr("'name' AS kind", "concat('Mr N', id) AS same")
@@ -117,7 +127,8 @@ def test_quality_separates_held_out_texts(spark):
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(8)
     texts = [invented_sentence(rng, ["The", "ing,", "über", "é", "İ", "x.", "'s"], n) for n in (1, 5, 300, 900, 5000)] * 6
-    rows = [(i, t) for i, t in enumerate([*texts, None, "", "  ", "<|endoftext|> a"])]
+    rows = [(i, t) for i, t in enumerate([*texts, None, "", "  ", "<|endoftext|> a",
+                                        "<|ENDOFTEXT|> A<|EndOfText|>x a<|endoftext|>B. <|endoftext|>. THE"])]
     path = packing.word_tokenizer()
     pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), path).toPandas()
     tokenizer = Tokenizer.from_file(path)
