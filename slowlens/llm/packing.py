@@ -19,8 +19,10 @@ from slowlens.llm.common import read_table
 TIERS = (2048, 1024, 512, 256)
 #: Tokens of one training step.
 STEP_TOKENS = 8 * TIERS[0]
-#: Words whose ids a worker remembers: the first it meets, which has the frequent ones among them.
-REMEMBERED = 600_000
+#: Bytes of words and ids that a worker remembers: the first it meets, which has the frequent ones among them.
+REMEMBERED_BYTES = 32 << 20
+#: What an entry takes beside its word and ids, about.
+_ENTRY_BYTES = 170
 #: Marks that end a word without changing its ids.
 _MARKS = (b".", b",", b"!", b"?", b";", b":")
 #: Words of lower-case Latin letters whose UTF-8 bytes stand for themselves in byte-level vocabularies.
@@ -36,7 +38,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.room = tokenizer, tokenizer.model, REMEMBERED_BYTES
         self.marks = {mark: self.whole(mark) for mark in _MARKS}
         self.latin = all(self.direct(w.encode()) == self.whole(w.encode())
                          for w in ("the", "unforeseeably", "über", "préférée"))
@@ -52,7 +54,8 @@ class WordIds(dict):
         if word[-1:] in self.marks and word[-2:-1].isalnum():
             return self[word[:-1]] + self.marks[word[-1:]]
         ids = self.direct(word) if self.latin and _LATIN.fullmatch(word) else self.whole(word)
-        if len(self) < REMEMBERED:
+        if self.room > 0:
+            self.room -= _ENTRY_BYTES + len(word) + len(ids)
             self[word] = ids
         return ids
 
@@ -74,7 +77,11 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self.words.whole(text.encode())
-        return b"".join(map(self.words.__getitem__, text.encode().lower().split()))
+        words = text.encode().lower().split()
+        if "<|" in text:
+            # The strings of special tokens count only as they are written.
+            words = [word if b"<|" in word else word.lower() for word in text.encode().split()]
+        return b"".join(map(self.words.__getitem__, words))
 
 
 _encoders: dict[str, Encoder] = {}
@@ -87,7 +94,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
     path of a tokenizer file that every executor has. A document is its ids
     and then ``end_id``.
 
-    A document goes to the longest context size it fills, or to the shortest.
+    A document goes to the shortest context size that holds it, or to the longest.
     Each size is packed by itself, documents following one another and cut
     where a sequence is full, so long documents keep long contexts. What the
     sizes have left over at the end of a partition fills long windows
@@ -145,7 +152,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.encode(text.as_py() or "") + end
                 total = len(ids) // 4
-                add(next((t for t in TIERS if total >= t), TIERS[-1]), doc_id, 0, ids, total)
+                add(next((t for t in reversed(TIERS) if total <= t), TIERS[0]), doc_id, 0, ids, total)
                 if len(rows) >= 5000:
                     yield flush()
         longest = TIERS[0]
@@ -157,6 +164,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
             close(waiting[longest], filled[longest])
         if rows:
             yield flush()
+        # The worker stays for later stages, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_id"]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
