@@ -21,7 +21,7 @@ from slowlens.llm.shingles import word_hashes
 from slowlens.session import cut_lineage
 
 #: Words of one shard, about.
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 21
 #: Bytes of text that are split into words at a time.
 SLICE_BYTES = 1 << 20
 #: Rows in one batch of results.
@@ -53,9 +53,9 @@ class _Shard:
 
     def row(self, shard: int, lang: str) -> pa.RecordBatch:
         words = pa.array([list(self.numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
-        text = pa.array([np.concatenate(self.parts).tobytes()], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([lang]), words, text],
-                                          ["shard", "lang", "words", "text"])
+        text = np.concatenate(self.parts)
+        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([lang]), words, pa.array([text.tobytes()], pa.binary()),
+                                           pa.array([len(text)], pa.int64())], ["shard", "lang", "words", "text", "size"])
 
 
 def _slices(text: bytes) -> Iterator[bytes]:
@@ -88,16 +88,20 @@ def word_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(run, "shard long, lang string, words array<string>, text binary")
+    return texts.mapInArrow(run, "shard long, lang string, words array<string>, text binary, size long")
 
 
-def _pairs(lang: str, words: pa.Array, text: np.ndarray) -> np.ndarray:
-    """A hash for each two neighbouring words of a text; 0 where a piece ends."""
+def _pairs(lang: str, words: pa.Array, text: np.ndarray, blocks: int) -> np.ndarray:
+    """A code for each two neighbouring words of a text: one of ``blocks`` blocks, and 32 bits of a hash. -1 where a piece ends."""
     hashes, _ = word_hashes(pa.concat_arrays([words[1:], pa.array([lang + "."])]))
     hashes, lang_hash = np.concatenate([[np.uint64(0)], hashes]), hashes[-1]
-    pairs = mix64(hashes[text[:-1]] * np.uint64(3) + hashes[text[1:]] + lang_hash)
-    pairs[(text[:-1] == 0) | (text[1:] == 0)] = 0
-    return pairs.view(np.int64)
+    pairs = np.empty(max(0, len(text) - 1), np.int64)
+    for at in range(0, len(pairs), BATCH_ROWS):
+        left, right = text[at : at + BATCH_ROWS], text[at + 1 : at + BATCH_ROWS + 1]
+        code = mix64(hashes[left[: len(right)]] * np.uint64(3) + hashes[right] + lang_hash)
+        code = (code >> np.uint64(32)) % np.uint64(blocks) << np.uint64(32) | code & np.uint64(0xFFFFFFFF)
+        pairs[at : at + BATCH_ROWS] = np.where((left[: len(right)] == 0) | (right == 0), -1, code.view(np.int64))
+    return pairs
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -107,19 +111,34 @@ def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield shard.as_py(), lang.as_py(), words.values, np.frombuffer(text.as_buffer(), np.int32), *more
 
 
-def pair_counts(shards: DataFrame) -> DataFrame:
-    """How often each pair of neighbouring words, by its hash, occurs in each shard."""
+def frequent_pairs(shards: DataFrame, least: int, blocks: int) -> DataFrame:
+    """For each shard, its word pairs that occur at least ``least`` times in all shards together.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, lang, words, text in _shard_rows(batches):
-            pairs = _pairs(lang, words, text)
-            pairs, counts = np.unique(pairs[pairs != 0], return_counts=True)
-            for at in range(0, len(pairs), BATCH_ROWS):
-                part = pairs[at : at + BATCH_ROWS]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), shard)), pa.array(part),
-                                                  pa.array(counts[at : at + BATCH_ROWS])], ["shard", "pair", "n"])
+    Pairs are counted by a code. Two pairs with the same one only let a rare pair through, which costs some work later on.
+    A block of codes gets every pair once from each shard, so no frequent pair fills a task.
+    """
 
-    return shards.mapInArrow(run, "shard long, pair long, n long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, lang, words, text in _shard_rows(batches):
+            pairs = _pairs(lang, words, text, blocks)
+            pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+            block = pairs >> 32
+            starts = np.flatnonzero(np.diff(block, prepend=-1))
+            ends = np.append(starts[1:], len(pairs))[: len(starts)]
+            columns = [[c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] for c in (pairs.astype(np.uint32), counts.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(block[starts]), pa.array(np.full(len(starts), shard)),
+                                              *[pa.array(c, pa.binary()) for c in columns]], ["block", "shard", "pairs", "counts"])
+
+    def choose(rows: pa.Table) -> pa.Table:
+        pairs, counts = ([np.frombuffer(v.as_buffer(), kind) for v in rows[c]] for c, kind in (("pairs", np.uint32), ("counts", np.int32)))
+        known, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        frequent = known[np.bincount(place, weights=np.concatenate(counts)) >= least]
+        found = [p[np.isin(p, frequent)].astype(np.int64) + (b << 32) for p, b in zip(pairs, rows["block"].to_pylist(), strict=True)]
+        return pa.table({"shard": rows["shard"], "pairs": pa.array(found, pa.list_(pa.int64()))})
+
+    counted = shards.select("shard", "lang", "words", "text").mapInArrow(count, "block long, shard long, pairs binary, counts binary")
+    chosen = counted.groupBy("block").applyInArrow(choose, "shard long, pairs array<long>")
+    return chosen.groupBy("shard").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
 
 
 class WordIndex:
@@ -191,7 +210,7 @@ def _runs(text: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return runs
 
 
-def phrase_counts(shards: DataFrame, longest: int) -> DataFrame:
+def phrase_counts(shards: DataFrame, longest: int, blocks: int) -> DataFrame:
     """Phrases of each shard with their counts and their only left and right neighbours.
 
     ``shards`` also has the frequent ``pairs`` of each shard. Single words are counted in the whole text, and a phrase of
@@ -214,7 +233,7 @@ def phrase_counts(shards: DataFrame, longest: int) -> DataFrame:
             yield from rows(lang, words[1:], 1, single, none, none)
             if not frequent.is_valid:
                 continue
-            linked = np.isin(_pairs(lang, words, text), frequent.values.to_numpy())
+            linked = np.isin(_pairs(lang, words, text, blocks), frequent.values.to_numpy())
             beside = pa.concat_arrays([pa.nulls(1, pa.string()), words[1:]])
             for found, counts, before, after in phrases_of(_runs(text, linked), longest):
                 phrases = pc.binary_join_element_wise(*[words.take(pa.array(w)) for w in found.T], " ")
@@ -231,10 +250,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shard_
     ``extends`` tells that every occurrence stands beside the same word.
     """
     shards = cut_lineage(word_shards(docs, shard_words), "shards")
-    pairs = cut_lineage(pair_counts(shards), "pairs")
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair")
-    chosen = pairs.join(frequent, "pair", "left_semi").groupBy("shard").agg(F.collect_list("pair").alias("pairs"))
-    counts = phrase_counts(shards.join(chosen, "shard", "left"), longest)
+    blocks = (shards.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS + 1
+    counts = phrase_counts(shards.join(frequent_pairs(shards, least, blocks), "shard", "left"), longest, blocks)
 
     def same(side: str) -> Column:
         return (F.count(side) == F.count("*")) & (F.min(side) == F.max(side))
