@@ -22,6 +22,9 @@ DURATION_BUCKETS = [
 ]
 LAST_BUCKET = "6: > 1s"
 
+#: Stands behind a JSON text to show that all of it was read.
+END_MARK = "end of text"
+
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -77,6 +80,21 @@ def decode_command(command: Column | str = "command") -> Column:
     return F.coalesce(F.make_valid_utf8(col_(command).cast("string")), F.lit(""))
 
 
+def one_json_value(text: Column | str) -> Column:
+    """The text if it is exactly one JSON value, else null.
+
+    JSON functions stop reading after the first value. Read as an array with a known last item, a text that is cut
+    short or followed by anything gives another array, or none.
+    """
+    c = col_(text)
+    return F.when(F.try_variant_get(with_end_mark(c), "$[1]", "string") == END_MARK, c)
+
+
+def with_end_mark(text: Column) -> Column:
+    """A text parsed as the first item of an array of two, of which the second is ``END_MARK``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
 def epoch_seconds_to_ts(seconds: Column | str) -> Column:
     """Epoch seconds (null as 0) to a timestamp."""
     return F.timestamp_seconds(F.coalesce(col_(seconds), F.lit(0)).cast("long"))

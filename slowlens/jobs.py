@@ -24,14 +24,17 @@ from slowlens.operators import cursor_rule as CR
 from slowlens.operators import filters as flt
 from slowlens.operators import normalize as NZ
 from slowlens.operators import polls as PL
+from slowlens.operators import restart_cursors as RC
 from slowlens.operators import restarts as RS
 from slowlens.operators.filters import Filters, day_end_after_newest, hour_end_after_newest
 from slowlens.plans import diagnostics as DG
 from slowlens.plans import ingest as IN
 from slowlens.plans import reports as R
 from slowlens.plans import fleet as FL
+from slowlens.plans import latency_history as LH
 from slowlens.plans import presets as PS
 from slowlens.plans import storms as SS
+from slowlens.plans import templates as TP
 from slowlens.plans.dashboard import refresh_as_rows
 from slowlens.schemas import LOG_COLUMNS
 from slowlens.schemas import REGISTRY as RG_SCHEMA
@@ -39,6 +42,7 @@ from slowlens.schemas import RESET as RESET_SCHEMA
 from slowlens.session import cut_lineage, fresh_dir, use_utc
 from slowlens.sources import archive as AR
 from slowlens.sources import cursors as CU
+from slowlens.sources import keyword_index as KI
 from slowlens.sources import log_table as LT
 from slowlens.sources import registry as RG
 from slowlens.sources.tables import (
@@ -54,6 +58,7 @@ from slowlens.sources.tables import (
 )
 from slowlens.streaming import cursor_state as CS
 from slowlens.streaming import ingest as SI
+from slowlens.streaming import silence as SL
 from slowlens.streaming import trends as ST
 
 
@@ -286,6 +291,25 @@ def slow_storms(spark: SparkSession, tables: str) -> DataFrame:
     return SS.slow_storms(log_of(spark, tables))
 
 
+def command_templates(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole history's commands grouped by shape, with count, total duration and P95."""
+    return TP.command_templates(log_of(spark, tables))
+
+
+def rolling_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster and hour, P95 and P99 of the trailing seven days, from stored hourly summaries."""
+    path = fresh_dir(spark, "latency-summaries")
+    LH.append_summaries(log_of(spark, tables), path)
+    return LH.rolling_latency(LH.read_summaries(spark, path))
+
+
+def keyword_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The clusters and days in which each word of a command occurs, written as an index and read back."""
+    path = fresh_dir(spark, "keyword-index")
+    KI.append_index(log_of(spark, tables), path)
+    return KI.read_index(spark, path)
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -361,6 +385,11 @@ def fleet_health(spark: SparkSession, tables: str) -> DataFrame:
     return FL.fleet_health(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
+def restart_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per poll, the saved cursor in force and the entries that a restart just before it would repeat or skip."""
+    return RC.restart_repeats(snapshots_of(spark, tables), read_exporter_state(spark, tables), registry_of(spark, tables))
+
+
 def merge_shards(spark: SparkSession, tables: str) -> DataFrame:
     """New entries of each cluster poll numbered across shards by time."""
     return PL.merged_new_entries(snapshots_of(spark, tables))
@@ -612,6 +641,15 @@ def stream_reset_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return CS.read_batches(spark, out, "resets", RESET_SCHEMA)
 
 
+def silent_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed snapshots replayed as a stream; one alert per shard that missed three polls in a row."""
+    use_utc(spark)
+    out, chk = fresh_dir(spark, "silent-shards"), fresh_dir(spark, "silent-shards-checkpoint")
+    snapshots = SI.snapshot_stream(spark, table_path(tables, "slowlog_snapshots"))
+    SL.start_silence_alerts(snapshots, registry_of(spark, tables), out, chk).awaitTermination()
+    return SL.standing_alerts(spark, out)
+
+
 def stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshots to archive, then archive to log table, as two streaming queries."""
     use_utc(spark)

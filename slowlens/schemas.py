@@ -144,6 +144,37 @@ RESET = T.StructType(
     ]
 )
 
+# A change in the alerts of silent shards: raised, or withdrawn after a late answer.
+SILENCE = T.StructType(
+    [
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("node", T.StringType()),
+        T.StructField("last_answer_at", T.TimestampType()),
+        T.StructField("alert_at", T.TimestampType()),
+        T.StructField("raised", T.BooleanType()),
+    ]
+)
+
+# Stored latency summaries: a mergeable sketch of durations per cluster and hour.
+LATENCY_SUMMARY = T.StructType(
+    [
+        T.StructField("ClusterName", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("Count", T.LongType()),
+        T.StructField("durations", T.BinaryType()),
+    ]
+)
+
+# Stored keyword index: entries per word, cluster and day.
+KEYWORD_INDEX = T.StructType(
+    [
+        T.StructField("word", T.StringType()),
+        T.StructField("ClusterName", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("entries", T.LongType()),
+    ]
+)
+
 # Snapshots that also carry the server's own log length and start time.
 UPGRADE_SNAPSHOT = T.StructType(
     SNAPSHOT.fields

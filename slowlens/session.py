@@ -15,7 +15,11 @@ _cuts: list[str] = []
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Times in the log are UTC; ISO formatting and day bins must not shift."""
+    """Times in the log are UTC; ISO formatting and day bins must not shift.
+
+    Of a key that occurs twice in a JSON object, the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

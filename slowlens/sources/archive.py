@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowlens.functions.columns import END_MARK, with_end_mark
 from slowlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_RECORD
 
 # ISO-8601 date-time with an explicit offset (or Z), optional fraction.
@@ -36,10 +37,13 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     A valid line is a JSON object with integer ``id`` and ``duration_us``,
     numeric ``duration_ms``, string ``timestamp``, ``command``, ``redis_host``,
     ``cluster_name`` and ``exported_at`` (both times ISO-8601 with an offset),
-    and ``node`` either absent or a string. Other keys are ignored.
+    and ``node`` either absent or a string. Other keys are ignored. Text after
+    the object makes the line invalid.
     """
     # Inlined from an array of one, a line is parsed once, and later filters are not pushed below the parse.
-    record = F.transform(F.array(F.try_parse_json(F.col("line"))), _record)
+    line = F.transform(F.array(with_end_mark(F.col("line"))), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == END_MARK, F.try_variant_get(v, "$[0]", "variant")))
+    record = F.transform(line, _record)
     return lines.select("source_file", "line_no", "line", F.col("line").rlike(r"^\s*$").alias("blank"), F.inline_outer(record))
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slowlens.functions.columns import one_json_value
 from slowlens.schemas import CURSOR
 
 VERSIONED_CURSOR = T.StructType(CURSOR.fields + [T.StructField("version", T.LongType())])
@@ -30,6 +31,22 @@ def latest_state_copies(state: DataFrame) -> DataFrame:
     return best.select("state_path", "_s.*")
 
 
+def located_copies(state: DataFrame, registry: DataFrame) -> DataFrame:
+    """Copies of state files as ``endpoint, state_path, saved_at, state``; a body in neither shape has a null state.
+
+    Copies of pods whose ordinal has no cluster entry, or one with an empty host, are left out.
+    """
+    pods = registry.where((F.col("redis_host") != "") & F.col("endpoint").isNotNull()).select("deployment", "ordinal", "endpoint")
+    parsed = F.from_json(one_json_value("body"), STATE_BODY).alias("state")
+    return state.select("deployment", "ordinal", "state_path", "saved_at", parsed).join(pods, ["deployment", "ordinal"]).select(
+        "endpoint", "state_path", "saved_at", "state")
+
+
+def saved_cursor(state: Column, node: Column) -> Column:
+    """A shard's cursor in a parsed state body, or null."""
+    return F.when(state["nodes"].isNotNull(), F.element_at(state["nodes"], node)).when(node == "", state["last_id"])
+
+
 def import_cursors(state: DataFrame, registry: DataFrame) -> DataFrame:
     """Cursor rows from the latest copy of every state file.
 
@@ -38,21 +55,10 @@ def import_cursors(state: DataFrame, registry: DataFrame) -> DataFrame:
     two files give the same (endpoint, node), the later save wins.
     ``last_poll_seq`` is -1: imported cursors predate every landed poll.
     """
-    latest = latest_state_copies(state)
-    parsed = latest.select(
-        "deployment", "ordinal", "saved_at", F.from_json(F.col("body"), STATE_BODY).alias("_b")
-    )
-    single = parsed.where(F.col("_b.nodes").isNull() & F.col("_b.last_id").isNotNull()).select(
-        "deployment", "ordinal", "saved_at", F.lit("").alias("node"), F.col("_b.last_id").alias("last_id")
-    )
-    sharded = parsed.where(F.col("_b.nodes").isNotNull()).select(
-        "deployment", "ordinal", "saved_at", F.explode("_b.nodes").alias("node", "last_id")
-    )
-    rows = single.unionByName(sharded).where(F.col("last_id").isNotNull())
-    pods = registry.where((F.col("redis_host") != "") & F.col("endpoint").isNotNull()).select(
-        "deployment", "ordinal", "endpoint"
-    )
-    located = rows.join(pods, ["deployment", "ordinal"], "inner")
+    parsed = located_copies(latest_state_copies(state), registry)
+    nodes = F.when(F.col("state.nodes").isNull(), F.array(F.lit(""))).otherwise(F.map_keys("state.nodes"))
+    located = parsed.select("endpoint", "saved_at", "state", F.explode(nodes).alias("node"))
+    located = located.withColumn("last_id", saved_cursor(F.col("state"), F.col("node"))).where(F.col("last_id").isNotNull())
     best = located.groupBy("endpoint", "node").agg(F.max_by("last_id", "saved_at").alias("last_id"))
     return best.select("endpoint", "node", "last_id", F.lit(-1).cast("long").alias("last_poll_seq"))
 

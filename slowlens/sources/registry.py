@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slowlens.functions.columns import one_json_value
+
 DEFAULT_PORT = 10000
 DEFAULT_POLICY = "enterprise"
 SHARDED_POLICY = "oss"
@@ -49,7 +51,7 @@ def registry_items(configs: DataFrame) -> DataFrame:
     A document that is not a JSON array gives no rows; an item that is not an
     object gives a row with an empty setting map.
     """
-    raw = F.from_json(F.col("clusters_json"), "array<string>")
+    raw = F.from_json(one_json_value("clusters_json"), "array<string>")
     items = configs.select("deployment", F.posexplode(raw).alias("ordinal", "_raw"))
     return items.select(
         "deployment",
@@ -119,3 +121,10 @@ def endpoint_labels(registry: DataFrame) -> DataFrame:
     return best.select(
         "endpoint", F.col("_l.redis_host").alias("redis_host"), F.col("_l.cluster_name").alias("cluster_name")
     )
+
+
+def poll_intervals(registry: DataFrame) -> DataFrame:
+    """``(endpoint, poll_interval_s)``: the setting of the least deployment and then ordinal that names the endpoint."""
+    named = registry.where((F.col("redis_host") != "") & F.col("endpoint").isNotNull())
+    return named.groupBy("endpoint").agg(
+        F.min_by(F.struct("poll_interval_s"), F.struct("deployment", "ordinal")).alias("_s")).select("endpoint", "_s.poll_interval_s")

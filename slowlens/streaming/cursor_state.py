@@ -14,7 +14,8 @@ or starts afresh; what a failed attempt left is in ``_staged`` and is never read
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,14 +29,18 @@ ENTRY_SCHEMA = T.StructType([SNAPSHOT[c] for c in ENTRY_COLUMNS])
 
 
 def polls_in_landing_order(snapshots: DataFrame) -> DataFrame:
-    """The non-empty polls that did not come late, with their highest and lowest id.
+    """The non-empty polls that did not come late, with their highest and lowest id."""
+    ok = snapshots.where("error IS NULL AND id IS NOT NULL")
+    return in_landing_order(ok.groupBy(*CR.POLL).agg(
+        F.max("id").alias("max_id"), F.min("id").alias("min_id"), F.min("landed_at").alias("_landed")))
+
+
+def in_landing_order(polls: DataFrame) -> DataFrame:
+    """Of polls with the time they ``_landed``, those whose number is above all that landed before.
 
     The highest poll number so far is found within each hour of landing, and
     then carried over the hours, so a long backlog of one shard is split.
     """
-    ok = snapshots.where("error IS NULL AND id IS NOT NULL")
-    polls = ok.groupBy(*CR.POLL).agg(
-        F.max("id").alias("max_id"), F.min("id").alias("min_id"), F.min("landed_at").alias("_landed"))
     polls = polls.withColumn("_hour", F.date_trunc("hour", "_landed"))
     hours = polls.groupBy(*CR.SHARD, "_hour").agg(F.max("poll_seq").alias("_highest"))
     earlier = Window.partitionBy(*CR.SHARD).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,13 +48,21 @@ def polls_in_landing_order(snapshots: DataFrame) -> DataFrame:
     before = Window.partitionBy(*CR.SHARD, "_hour").orderBy("_landed", "poll_seq").rowsBetween(Window.unboundedPreceding, -1)
     polls = polls.withColumn("_before", F.max("poll_seq").over(before)).join(hours, [*CR.SHARD, "_hour"])
     taken = F.col("poll_seq") > F.coalesce(F.greatest("_before", "_carried"), F.lit(-1))
-    return polls.where(taken).select(*CR.POLL, "max_id", "min_id")
+    return polls.where(taken).drop("_landed", "_hour", "_before", "_carried")
 
 
 def batch_folder(out_path: str, batch_id: int) -> str:
     return f"{out_path.rstrip('/')}/batch={batch_id:09d}"
 
 
+@contextmanager
+def published(spark: SparkSession, out_path: str, target: str) -> Iterator[str]:
+    """A new folder that gets its final name when the block has written everything to it."""
+    staged = f"{out_path.rstrip('/')}/_staged/{uuid.uuid4().hex}"
+    yield staged
+    publish(spark, staged, target)
+
+
 def cursor_step(out_path: str, write: Callable[[DataFrame, DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that advances the cursors saved under ``out_path``.
 
@@ -62,10 +75,9 @@ def cursor_step(out_path: str, write: Callable[[DataFrame, DataFrame, str], None
             return
         saved = spark.read.schema(CURSOR).parquet(f"{batch_folder(out_path, batch_id - 1)}/cursors") if batch_id else None
         polls = cut_lineage(CR.with_previous_poll(polls_in_landing_order(snapshots), saved), "polls")
-        staged = f"{out_path.rstrip('/')}/_staged/{uuid.uuid4().hex}"
-        write(snapshots, polls, staged)
-        CR.cursors_of_polls(polls, saved).coalesce(1).write.parquet(f"{staged}/cursors")
-        publish(spark, staged, target)
+        with published(spark, out_path, target) as staged:
+            write(snapshots, polls, staged)
+            CR.cursors_of_polls(polls, saved).coalesce(1).write.parquet(f"{staged}/cursors")
 
     return step
 
