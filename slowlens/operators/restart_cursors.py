@@ -43,8 +43,9 @@ def restart_repeats(snapshots: DataFrame, state: DataFrame, registry: DataFrame)
     saved = F.coalesce("saved_id", F.lit(-1)).cast("long")
     polls = polls.withColumn("saved_id", saved).withColumn("last_id", F.when(F.col("is_first"), saved).otherwise(F.col("last_id")))
     rows = CR.rows_by_poll(snapshots, ["id"]).join(polls, CR.POLL)
-    going_on, restarted = (_exported(F.col("rows"), F.col("max_id"), F.col(c)) for c in ("last_id", "saved_id"))
+    for name, cursor in (("_going_on", "last_id"), ("_restarted", "saved_id")):
+        rows = rows.withColumn(name, _exported(F.col("rows"), F.col("max_id"), F.col(cursor)))
     # Under either cursor the newest entries are exported, so the smaller set lies in the larger one.
-    return rows.select(*CR.POLL, "saved_at", F.col("saved_id").alias("last_id"),
-                       F.greatest(restarted - going_on, F.lit(0)).cast("long").alias("repeated"),
-                       F.greatest(going_on - restarted, F.lit(0)).cast("long").alias("skipped"))
+    more = (F.col("_restarted") - F.col("_going_on")).cast("long")
+    return rows.select(*CR.POLL, "saved_at", F.col("saved_id").alias("last_id"), F.greatest(more, F.lit(0)).cast("long").alias("repeated"),
+                       F.greatest(-more, F.lit(0)).cast("long").alias("skipped"))

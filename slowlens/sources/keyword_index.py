@@ -60,3 +60,14 @@ def search_log(table: DataFrame, index: DataFrame, keyword: str) -> DataFrame:
     rows = command_contains(rows_on_dates(table, days), keyword)
     return rows.join(places.withColumnRenamed("ClusterName", "_cluster").withColumnRenamed("event_date", "_day"),
                      (named == F.col("_cluster")) & (F.col("event_date") == F.col("_day")), "left_semi")
+
+
+# DuckDB statement stating what the index of the whole log table holds.
+KEYWORD_INDEX_SQL = """
+WITH w AS (
+  SELECT list_distinct(list_filter(string_split(lower(Command), ' '), lambda x: x <> '')) AS words,
+         coalesce(ClusterName, '') AS ClusterName, CAST(TimeGenerated AS DATE) AS event_date
+  FROM slow_log)
+SELECT word, ClusterName, event_date, count(*) AS entries
+FROM (SELECT unnest(words) AS word, ClusterName, event_date FROM w) GROUP BY ALL
+"""

@@ -86,23 +86,10 @@ def test_summaries_of_several_runs_answer_any_range(spark):
         assert allowed(values, 50)[0] <= got[cluster].P50Duration_ms <= allowed(values, 50)[1]
 
 
-KEYWORD_INDEX_SQL = """
-WITH w AS (
-  SELECT list_distinct(list_filter(string_split(lower(Command), ' '), lambda x: x <> '')) AS words,
-         coalesce(ClusterName, '') AS ClusterName, CAST(TimeGenerated AS DATE) AS event_date
-  FROM slow_log)
-SELECT word, ClusterName, event_date, count(*) AS entries
-FROM (SELECT unnest(words) AS word, ClusterName, event_date FROM w) GROUP BY ALL
-"""
-
-
 @pytest.mark.parametrize("tables_fixture", ["sf_small", "odd"])
 def test_keyword_index_matches_sql(spark, request, tables_fixture):
     tables = request.getfixturevalue(tables_fixture)
-    con = duck(tables)
-    want = {(r[0], r[1], r[2]): r[3] for r in con.execute(KEYWORD_INDEX_SQL).fetchall()}
-    got = {(r.word, r.ClusterName, r.event_date): r.entries for r in jobs.keyword_index(spark, tables).collect()}
-    assert got == want
+    assert_same(jobs.keyword_index(spark, tables), duck(tables), KI.KEYWORD_INDEX_SQL)
 
 
 def test_search_finds_what_a_full_scan_finds_and_opens_only_named_days(spark, odd):
