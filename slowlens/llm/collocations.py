@@ -91,17 +91,24 @@ def word_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     return texts.mapInArrow(run, "shard long, lang string, words array<string>, text binary, size long")
 
 
-def _pairs(lang: str, words: pa.Array, text: np.ndarray, blocks: int) -> np.ndarray:
-    """A code for each two neighbouring words of a text: one of ``blocks`` blocks, and 32 bits of a hash. -1 where a piece ends."""
+def _codes(lang: str, words: pa.Array, text: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each word, and for each two neighbouring words of a text (-1 where a piece ends).
+
+    A code is one of ``blocks`` blocks and 32 bits of a hash.
+    """
     hashes, _ = word_hashes(pa.concat_arrays([words[1:], pa.array([lang + "."])]))
     hashes, lang_hash = np.concatenate([[np.uint64(0)], hashes]), hashes[-1]
+
+    def code(left: np.ndarray | np.uint64, right: np.ndarray) -> np.ndarray:
+        mixed = mix64(left * np.uint64(3) + right + lang_hash)
+        return ((mixed >> np.uint64(32)) % np.uint64(blocks) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)).view(np.int64)
+
     pairs = np.empty(max(0, len(text) - 1), np.int64)
     for at in range(0, len(pairs), BATCH_ROWS):
-        left, right = text[at : at + BATCH_ROWS], text[at + 1 : at + BATCH_ROWS + 1]
-        code = mix64(hashes[left[: len(right)]] * np.uint64(3) + hashes[right] + lang_hash)
-        code = (code >> np.uint64(32)) % np.uint64(blocks) << np.uint64(32) | code & np.uint64(0xFFFFFFFF)
-        pairs[at : at + BATCH_ROWS] = np.where((left[: len(right)] == 0) | (right == 0), -1, code.view(np.int64))
-    return pairs
+        right = text[at + 1 : at + BATCH_ROWS + 1]
+        left = text[at : at + len(right)]
+        pairs[at : at + BATCH_ROWS] = np.where((left == 0) | (right == 0), -1, code(hashes[left], hashes[right]))
+    return code(np.uint64(0), hashes[1:-1]), pairs
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -111,34 +118,37 @@ def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield shard.as_py(), lang.as_py(), words.values, np.frombuffer(text.as_buffer(), np.int32), *more
 
 
-def frequent_pairs(shards: DataFrame, least: int, blocks: int) -> DataFrame:
-    """For each shard, its word pairs that occur at least ``least`` times in all shards together.
+def frequent_codes(shards: DataFrame, least: int, blocks: int) -> DataFrame:
+    """For each shard, the codes of its words and word pairs that occur at least ``least`` times in all shards together.
 
-    Pairs are counted by a code. Two pairs with the same one only let a rare pair through, which costs some work later on.
-    A block of codes gets every pair once from each shard, so no frequent pair fills a task.
+    Where two have the same code, a rare one may be let through, which only costs some work later on. A block of codes
+    gets each word or pair once from each shard, so no frequent one fills a task.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, lang, words, text in _shard_rows(batches):
-            pairs = _pairs(lang, words, text, blocks)
+            single, pairs = _codes(lang, words, text, blocks)
             pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
-            block = pairs >> 32
+            codes = np.concatenate([single, pairs])
+            order = np.argsort(codes)
+            codes, counts = codes[order], np.concatenate([np.bincount(text, minlength=len(words))[1:], counts])[order]
+            block = codes >> 32
             starts = np.flatnonzero(np.diff(block, prepend=-1))
-            ends = np.append(starts[1:], len(pairs))[: len(starts)]
-            columns = [[c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] for c in (pairs.astype(np.uint32), counts.astype(np.int32))]
+            ends = np.append(starts[1:], len(codes))[: len(starts)]
+            columns = [[c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] for c in (codes.astype(np.uint32), counts.astype(np.int32))]
             yield pa.RecordBatch.from_arrays([pa.array(block[starts]), pa.array(np.full(len(starts), shard)),
-                                              *[pa.array(c, pa.binary()) for c in columns]], ["block", "shard", "pairs", "counts"])
+                                              *[pa.array(c, pa.binary()) for c in columns]], ["block", "shard", "codes", "counts"])
 
     def choose(rows: pa.Table) -> pa.Table:
-        pairs, counts = ([np.frombuffer(v.as_buffer(), kind) for v in rows[c]] for c, kind in (("pairs", np.uint32), ("counts", np.int32)))
-        known, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        codes, counts = ([np.frombuffer(v.as_buffer(), kind) for v in rows[c]] for c, kind in (("codes", np.uint32), ("counts", np.int32)))
+        known, place = np.unique(np.concatenate(codes), return_inverse=True)
         frequent = known[np.bincount(place, weights=np.concatenate(counts)) >= least]
-        found = [p[np.isin(p, frequent)].astype(np.int64) + (b << 32) for p, b in zip(pairs, rows["block"].to_pylist(), strict=True)]
-        return pa.table({"shard": rows["shard"], "pairs": pa.array(found, pa.list_(pa.int64()))})
+        found = [c[np.isin(c, frequent)].astype(np.int64) + (b << 32) for c, b in zip(codes, rows["block"].to_pylist(), strict=True)]
+        return pa.table({"shard": rows["shard"], "codes": pa.array(found, pa.list_(pa.int64()))})
 
-    counted = shards.select("shard", "lang", "words", "text").mapInArrow(count, "block long, shard long, pairs binary, counts binary")
-    chosen = counted.groupBy("block").applyInArrow(choose, "shard long, pairs array<long>")
-    return chosen.groupBy("shard").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
+    counted = shards.select("shard", "lang", "words", "text").mapInArrow(count, "block long, shard long, codes binary, counts binary")
+    chosen = counted.groupBy("block").applyInArrow(choose, "shard long, codes array<long>")
+    return chosen.groupBy("shard").agg(F.flatten(F.collect_list("codes")).alias("codes"))
 
 
 class WordIndex:
@@ -213,7 +223,7 @@ def _runs(text: np.ndarray, linked: np.ndarray) -> np.ndarray:
 def phrase_counts(shards: DataFrame, longest: int, blocks: int) -> DataFrame:
     """Phrases of each shard with their counts and their only left and right neighbours.
 
-    ``shards`` also has the frequent ``pairs`` of each shard. Single words are counted in the whole text, and a phrase of
+    ``shards`` also has the frequent ``codes`` of each shard. Single words are counted in the whole text, and a phrase of
     no words stands for all words of a shard.
     """
     names = ["lang", "phrase", "length", "n", "before", "after"]
@@ -226,20 +236,22 @@ def phrase_counts(shards: DataFrame, longest: int, blocks: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lang, words, text, frequent in _shard_rows(batches):
-            single = np.bincount(text, minlength=len(words))[1:]
-            none = pa.nulls(len(single), pa.string())
-            yield from rows(lang, pa.array([""]), 0, single.sum(keepdims=True), none[:1] if len(none) else pa.nulls(1, pa.string()),
-                            pa.nulls(1, pa.string()))
-            yield from rows(lang, words[1:], 1, single, none, none)
+            counts = np.bincount(text, minlength=len(words))[1:]
+            yield from rows(lang, pa.array([""]), 0, counts.sum(keepdims=True), pa.nulls(1, pa.string()), pa.nulls(1, pa.string()))
             if not frequent.is_valid:
                 continue
-            linked = np.isin(_pairs(lang, words, text, blocks), frequent.values.to_numpy())
+            frequent = frequent.values.to_numpy()
+            single, pairs = _codes(lang, words, text, blocks)
+            chosen = np.flatnonzero(np.isin(single, frequent))
+            none = pa.nulls(len(chosen), pa.string())
+            yield from rows(lang, words[1:].take(pa.array(chosen)), 1, counts[chosen], none, none)
+            linked = np.isin(pairs, frequent)
             beside = pa.concat_arrays([pa.nulls(1, pa.string()), words[1:]])
             for found, counts, before, after in phrases_of(_runs(text, linked), longest):
                 phrases = pc.binary_join_element_wise(*[words.take(pa.array(w)) for w in found.T], " ")
                 yield from rows(lang, phrases, found.shape[1], counts, beside.take(pa.array(before)), beside.take(pa.array(after)))
 
-    return shards.select("shard", "lang", "words", "text", "pairs").mapInArrow(
+    return shards.select("shard", "lang", "words", "text", "codes").mapInArrow(
         run, "lang string, phrase string, length int, n long, before string, after string")
 
 
@@ -251,7 +263,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shard_
     """
     shards = cut_lineage(word_shards(docs, shard_words), "shards")
     blocks = (shards.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS + 1
-    counts = phrase_counts(shards.join(frequent_pairs(shards, least, blocks), "shard", "left"), longest, blocks)
+    # The codes grow with the corpus, so they are never sent to all tasks.
+    chosen = frequent_codes(shards, least, blocks).hint("merge")
+    counts = phrase_counts(shards.join(chosen, "shard", "left"), longest, blocks)
 
     def same(side: str) -> Column:
         return (F.count(side) == F.count("*")) & (F.min(side) == F.max(side))
