@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm_value(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if type(v) is dt.date:
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
