@@ -2,7 +2,8 @@
 
 The corpus is cut into shards, each with an index of its own, and the counts of
 all shards are added up. Only word pairs that are frequent in the whole corpus
-are indexed, as no phrase is more frequent than the pairs in it.
+are indexed, as no phrase is more frequent than the pairs in it. Rare words and
+phrases are recognised by short codes, so that only frequent ones are written out.
 """
 
 from __future__ import annotations
@@ -91,24 +92,51 @@ def word_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     return texts.mapInArrow(run, "shard long, lang string, words array<string>, text binary, size long")
 
 
-def _codes(lang: str, words: pa.Array, text: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each word, and for each two neighbouring words of a text (-1 where a piece ends).
-
-    A code is one of ``blocks`` blocks and 32 bits of a hash.
-    """
+def _hashes(lang: str, words: pa.Array) -> tuple[np.ndarray, np.uint64]:
+    """A hash for each word number, and one for the language."""
     hashes, _ = word_hashes(pa.concat_arrays([words[1:], pa.array([lang + "."])]))
-    hashes, lang_hash = np.concatenate([[np.uint64(0)], hashes]), hashes[-1]
+    return np.concatenate([[np.uint64(0)], hashes[:-1]]), hashes[-1]
 
-    def code(left: np.ndarray | np.uint64, right: np.ndarray) -> np.ndarray:
-        mixed = mix64(left * np.uint64(3) + right + lang_hash)
-        return ((mixed >> np.uint64(32)) % np.uint64(blocks) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)).view(np.int64)
 
+def _code(mixed: np.ndarray, blocks: int) -> np.ndarray:
+    """One of ``blocks`` blocks and 32 bits of a hash."""
+    return ((mixed >> np.uint64(32)) % np.uint64(blocks) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+
+def _codes(lang: str, words: pa.Array, text: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each word, and for each two neighbouring words of a text (-1 where a piece ends)."""
+    hashes, seed = _hashes(lang, words)
     pairs = np.empty(max(0, len(text) - 1), np.int64)
     for at in range(0, len(pairs), BATCH_ROWS):
         right = text[at + 1 : at + BATCH_ROWS + 1]
         left = text[at : at + len(right)]
-        pairs[at : at + BATCH_ROWS] = np.where((left == 0) | (right == 0), -1, code(hashes[left], hashes[right]))
-    return code(np.uint64(0), hashes[1:-1]), pairs
+        mixed = mix64(hashes[left] * np.uint64(3) + hashes[right] + seed)
+        pairs[at : at + BATCH_ROWS] = np.where((left == 0) | (right == 0), -1, _code(mixed, blocks))
+    return _code(mix64(hashes[1:] + seed), blocks), pairs
+
+
+def _phrase_codes(lang: str, words: pa.Array, phrases: np.ndarray, blocks: int) -> np.ndarray:
+    """A code for each phrase, given by its word numbers."""
+    hashes, seed = _hashes(lang, words)
+    mixed = np.full(len(phrases), seed)
+    for column in phrases.T:
+        mixed = mix64(hashes[column] + mixed * np.uint64(3))
+    return _code(mixed, blocks)
+
+
+def _packed(shard: int, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Codes and counts of one shard, a row for each block."""
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order]
+    block = codes >> 32
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    ends = np.append(starts[1:], len(codes))[: len(starts)]
+    columns = [[c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] for c in (codes.astype(np.uint32), counts.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([pa.array(block[starts]), pa.array(np.full(len(starts), shard)),
+                                       *[pa.array(c, pa.binary()) for c in columns]], ["block", "shard", "codes", "counts"])
+
+
+_PACKED = "block long, shard long, codes binary, counts binary"
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -118,27 +146,13 @@ def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield shard.as_py(), lang.as_py(), words.values, np.frombuffer(text.as_buffer(), np.int32), *more
 
 
-def frequent_codes(shards: DataFrame, least: int, blocks: int) -> DataFrame:
-    """For each shard, the codes of its words and word pairs that occur at least ``least`` times in all shards together.
+def frequent_codes(packed: DataFrame, least: int) -> DataFrame:
+    """For each shard, those of its codes that count at least ``least`` in all shards together.
 
-    Where two have the same code, a rare one may be let through, which only costs some work later on. A block of codes
-    gets each word or pair once from each shard, so no frequent one fills a task.
+    Where two words or phrases have the same code, a rare one may be let through, which only costs some work later on.
+    A block of codes gets each of them once from each shard, so no frequent one fills a task.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, lang, words, text in _shard_rows(batches):
-            single, pairs = _codes(lang, words, text, blocks)
-            pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
-            codes = np.concatenate([single, pairs])
-            order = np.argsort(codes)
-            codes, counts = codes[order], np.concatenate([np.bincount(text, minlength=len(words))[1:], counts])[order]
-            block = codes >> 32
-            starts = np.flatnonzero(np.diff(block, prepend=-1))
-            ends = np.append(starts[1:], len(codes))[: len(starts)]
-            columns = [[c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] for c in (codes.astype(np.uint32), counts.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(block[starts]), pa.array(np.full(len(starts), shard)),
-                                              *[pa.array(c, pa.binary()) for c in columns]], ["block", "shard", "codes", "counts"])
-
     def choose(rows: pa.Table) -> pa.Table:
         codes, counts = ([np.frombuffer(v.as_buffer(), kind) for v in rows[c]] for c, kind in (("codes", np.uint32), ("counts", np.int32)))
         known, place = np.unique(np.concatenate(codes), return_inverse=True)
@@ -146,9 +160,46 @@ def frequent_codes(shards: DataFrame, least: int, blocks: int) -> DataFrame:
         found = [c[np.isin(c, frequent)].astype(np.int64) + (b << 32) for c, b in zip(codes, rows["block"].to_pylist(), strict=True)]
         return pa.table({"shard": rows["shard"], "codes": pa.array(found, pa.list_(pa.int64()))})
 
-    counted = shards.select("shard", "lang", "words", "text").mapInArrow(count, "block long, shard long, codes binary, counts binary")
-    chosen = counted.groupBy("block").applyInArrow(choose, "shard long, codes array<long>")
-    return chosen.groupBy("shard").agg(F.flatten(F.collect_list("codes")).alias("codes"))
+    chosen = packed.groupBy("block").applyInArrow(choose, "shard long, codes array<long>")
+    # The codes grow with the corpus, so they are never sent to all tasks.
+    return chosen.groupBy("shard").agg(F.flatten(F.collect_list("codes")).alias("codes")).hint("merge")
+
+
+def word_and_pair_codes(shards: DataFrame, blocks: int) -> DataFrame:
+    """The codes of all words and of all pairs of neighbouring words, with their counts in each shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, lang, words, text in _shard_rows(batches):
+            single, pairs = _codes(lang, words, text, blocks)
+            pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+            yield _packed(shard, np.concatenate([single, pairs]), np.concatenate([np.bincount(text, minlength=len(words))[1:], counts]))
+
+    return shards.select("shard", "lang", "words", "text").mapInArrow(run, _PACKED)
+
+
+def frequent_runs(shards: DataFrame, blocks: int) -> DataFrame:
+    """Shards cut down to runs of words in which each two neighbours are a frequent pair.
+
+    ``shards`` has the frequent ``codes`` of each. The frequent words stay, with their ``counts`` in the whole shard;
+    the first count is that of all words.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, lang, words, text, frequent in _shard_rows(batches):
+            codes = frequent.values.to_numpy() if frequent.is_valid else np.empty(0, np.int64)
+            single, pairs = _codes(lang, words, text, blocks)
+            counts = np.bincount(text, minlength=len(words))
+            counts[0] = counts[1:].sum()
+            runs = _runs(text, np.isin(pairs, codes))
+            kept = np.concatenate([[True], np.isin(single, codes)])
+            kept[runs] = True
+            numbers = np.cumsum(kept) - 1
+            columns = [pa.array([shard]), pa.array([lang]), pa.array([words.filter(pa.array(kept)).to_pylist()], pa.list_(pa.string())),
+                       pa.array([numbers[runs].astype(np.int32).tobytes()], pa.binary()), pa.array([counts[kept]], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "words", "text", "counts"])
+
+    return shards.select("shard", "lang", "words", "text", "codes").mapInArrow(
+        run, "shard long, lang string, words array<string>, text binary, counts array<long>")
 
 
 class WordIndex:
@@ -220,11 +271,22 @@ def _runs(text: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return runs
 
 
-def phrase_counts(shards: DataFrame, longest: int, blocks: int) -> DataFrame:
+def long_phrase_codes(runs: DataFrame, longest: int, blocks: int) -> DataFrame:
+    """The codes of all phrases of three and more words, with their counts in each shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, lang, words, text in _shard_rows(batches):
+            found = [(_phrase_codes(lang, words, phrases, blocks), counts) for phrases, counts, *_ in phrases_of(text, longest) if phrases.shape[1] > 2]
+            if found:
+                yield _packed(shard, *[np.concatenate(column) for column in zip(*found, strict=True)])
+
+    return runs.select("shard", "lang", "words", "text").mapInArrow(run, _PACKED)
+
+
+def phrase_counts(runs: DataFrame, longest: int, blocks: int) -> DataFrame:
     """Phrases of each shard with their counts and their only left and right neighbours.
 
-    ``shards`` also has the frequent ``codes`` of each shard. Single words are counted in the whole text, and a phrase of
-    no words stands for all words of a shard.
+    ``runs`` also has the frequent ``codes`` of each shard's long phrases. A phrase of no words stands for all words of a shard.
     """
     names = ["lang", "phrase", "length", "n", "before", "after"]
 
@@ -235,23 +297,23 @@ def phrase_counts(shards: DataFrame, longest: int, blocks: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([same[0], part[0], same[1], *part[1:]], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lang, words, text, frequent in _shard_rows(batches):
-            counts = np.bincount(text, minlength=len(words))[1:]
-            yield from rows(lang, pa.array([""]), 0, counts.sum(keepdims=True), pa.nulls(1, pa.string()), pa.nulls(1, pa.string()))
-            if not frequent.is_valid:
-                continue
-            frequent = frequent.values.to_numpy()
-            single, pairs = _codes(lang, words, text, blocks)
-            chosen = np.flatnonzero(np.isin(single, frequent))
-            none = pa.nulls(len(chosen), pa.string())
-            yield from rows(lang, words[1:].take(pa.array(chosen)), 1, counts[chosen], none, none)
-            linked = np.isin(pairs, frequent)
+        for _, lang, words, text, counts, frequent in _shard_rows(batches):
+            counts = counts.values.to_numpy()
+            none = pa.nulls(len(words), pa.string())
+            yield from rows(lang, pa.array([""]), 0, counts[:1], none[:1], none[:1])
+            yield from rows(lang, words[1:], 1, counts[1:], none[1:], none[1:])
+            codes = frequent.values.to_numpy() if frequent.is_valid else np.empty(0, np.int64)
             beside = pa.concat_arrays([pa.nulls(1, pa.string()), words[1:]])
-            for found, counts, before, after in phrases_of(_runs(text, linked), longest):
-                phrases = pc.binary_join_element_wise(*[words.take(pa.array(w)) for w in found.T], " ")
-                yield from rows(lang, phrases, found.shape[1], counts, beside.take(pa.array(before)), beside.take(pa.array(after)))
-
-    return shards.select("shard", "lang", "words", "text", "codes").mapInArrow(
+            for found in phrases_of(text, longest):
+                if found[0].shape[1] > 2:
+                    chosen = np.isin(_phrase_codes(lang, words, found[0], blocks), codes)
+                    found = [column[chosen] for column in found]
+                phrases, counts, before, after = found
+                if len(phrases):
+                    joined = pc.binary_join_element_wise(*[words.take(pa.array(w)) for w in phrases.T], " ")
+                    yield from rows(lang, joined, phrases.shape[1], counts, beside.take(pa.array(before)), beside.take(pa.array(after)))
+
+    return runs.select("shard", "lang", "words", "text", "counts", "codes").mapInArrow(
         run, "lang string, phrase string, length int, n long, before string, after string")
 
 
@@ -263,9 +325,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shard_
     """
     shards = cut_lineage(word_shards(docs, shard_words), "shards")
     blocks = (shards.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS + 1
-    # The codes grow with the corpus, so they are never sent to all tasks.
-    chosen = frequent_codes(shards, least, blocks).hint("merge")
-    counts = phrase_counts(shards.join(chosen, "shard", "left"), longest, blocks)
+    pairs = frequent_codes(word_and_pair_codes(shards, blocks), least)
+    runs = cut_lineage(frequent_runs(shards.join(pairs, "shard", "left"), blocks), "runs")
+    counts = phrase_counts(runs.join(frequent_codes(long_phrase_codes(runs, longest, blocks), least), "shard", "left"), longest, blocks)
 
     def same(side: str) -> Column:
         return (F.count(side) == F.count("*")) & (F.min(side) == F.max(side))
