@@ -33,6 +33,18 @@ UNKNOWN_LANGUAGE = "und"
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Word numbers, compressed: their lowest bytes first, then the next ones, and so on."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = pa.decompress(packed[8:], decompressed_size=4 * size, codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(4, size).T.copy().view("<i4").ravel()
+
+
 class _Numbers(dict):
     """Numbers words from 1 in the order they come; 0 ends a piece."""
 
@@ -55,7 +67,7 @@ class _Shard:
     def row(self, shard: int, lang: str) -> pa.RecordBatch:
         words = pa.array([list(self.numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
         text = np.concatenate(self.parts)
-        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([lang]), words, pa.array([text.tobytes()], pa.binary()),
+        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([lang]), words, pa.array([_pack(text)], pa.binary()),
                                            pa.array([len(text)], pa.int64())], ["shard", "lang", "words", "text", "size"])
 
 
@@ -72,7 +84,7 @@ def _slices(text: bytes) -> Iterator[bytes]:
 
 
 def word_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The texts as shards of one language each: their distinct words, and the text as little-endian 32-bit word numbers."""
+    """The texts as shards of one language each: their distinct words, and the text as packed word numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, _Shard] = {}
@@ -143,7 +155,7 @@ def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for i in range(batch.num_rows):
             shard, lang, words, text, *more = (column[i] for column in batch.columns)
-            yield shard.as_py(), lang.as_py(), words.values, np.frombuffer(text.as_buffer(), np.int32), *more
+            yield shard.as_py(), lang.as_py(), words.values, _unpack(text.as_py()), *more
 
 
 def frequent_codes(packed: DataFrame, least: int) -> DataFrame:
@@ -195,7 +207,7 @@ def frequent_runs(shards: DataFrame, blocks: int) -> DataFrame:
             kept[runs] = True
             numbers = np.cumsum(kept) - 1
             columns = [pa.array([shard]), pa.array([lang]), pa.array([words.filter(pa.array(kept)).to_pylist()], pa.list_(pa.string())),
-                       pa.array([numbers[runs].astype(np.int32).tobytes()], pa.binary()), pa.array([counts[kept]], pa.list_(pa.int64()))]
+                       pa.array([_pack(numbers[runs])], pa.binary()), pa.array([counts[kept]], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "words", "text", "counts"])
 
     return shards.select("shard", "lang", "words", "text", "codes").mapInArrow(
