@@ -32,6 +32,7 @@ from slowlens.plans import ingest as IN
 from slowlens.plans import reports as R
 from slowlens.plans import fleet as FL
 from slowlens.plans import latency_history as LH
+from slowlens.plans import poll_plan as PP
 from slowlens.plans import presets as PS
 from slowlens.plans import storms as SS
 from slowlens.plans import templates as TP
@@ -385,6 +386,11 @@ def fleet_health(spark: SparkSession, tables: str) -> DataFrame:
     return FL.fleet_health(snapshots_of(spark, tables), registry_of(spark, tables))
 
 
+def poll_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster, what other poll intervals and batch sizes would have lost."""
+    return PP.poll_plan(snapshots_of(spark, tables))
+
+
 def restart_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Per poll, the saved cursor in force and the entries that a restart just before it would repeat or skip."""
     return RC.restart_repeats(snapshots_of(spark, tables), read_exporter_state(spark, tables), registry_of(spark, tables))

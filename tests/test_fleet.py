@@ -6,6 +6,7 @@ import pytest
 
 from slowlens import jobs
 from slowlens.operators import restarts as RS
+from slowlens.plans import poll_plan as PP
 from slowlens.plans import presets as PS
 from slowlens.plans import storms as SS
 from slowlens.schemas import LOG, UPGRADE_SNAPSHOT
@@ -18,6 +19,7 @@ UTC = dt.timezone.utc
 CASES = {
     "recover_skipped": RS.RECOVER_SKIPPED_SQL,
     "loss_causes": RS.LOSS_CAUSES_SQL,
+    "poll_plan": PP.POLL_PLAN_SQL,
     "slow_storms": SS.SLOW_STORMS_SQL,
     "dashboard_presets": PS.DASHBOARD_PRESETS_SQL,
 }
