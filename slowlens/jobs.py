@@ -27,6 +27,7 @@ from slowlens.operators import polls as PL
 from slowlens.operators import restart_cursors as RC
 from slowlens.operators import restarts as RS
 from slowlens.operators.filters import Filters, day_end_after_newest, hour_end_after_newest
+from slowlens.plans import coverage as CV
 from slowlens.plans import diagnostics as DG
 from slowlens.plans import ingest as IN
 from slowlens.plans import reports as R
@@ -36,6 +37,7 @@ from slowlens.plans import poll_plan as PP
 from slowlens.plans import presets as PS
 from slowlens.plans import storms as SS
 from slowlens.plans import templates as TP
+from slowlens.plans import turnover as TO
 from slowlens.plans.dashboard import refresh_as_rows
 from slowlens.schemas import LOG_COLUMNS
 from slowlens.schemas import REGISTRY as RG_SCHEMA
@@ -44,6 +46,7 @@ from slowlens.session import cut_lineage, fresh_dir, use_utc
 from slowlens.sources import archive as AR
 from slowlens.sources import cursors as CU
 from slowlens.sources import keyword_index as KI
+from slowlens.sources import log_layout as LL
 from slowlens.sources import log_table as LT
 from slowlens.sources import registry as RG
 from slowlens.sources.tables import (
@@ -58,6 +61,7 @@ from slowlens.sources.tables import (
     table_path,
 )
 from slowlens.streaming import cursor_state as CS
+from slowlens.streaming import hot_commands as HC
 from slowlens.streaming import ingest as SI
 from slowlens.streaming import silence as SL
 from slowlens.streaming import trends as ST
@@ -311,6 +315,19 @@ def keyword_index(spark: SparkSession, tables: str) -> DataFrame:
     return KI.read_index(spark, path)
 
 
+def command_turnover(
+    spark: SparkSession,
+    tables: str,
+    first_day: dt.date = dt.date(2026, 2, 16),
+    change: dt.date = dt.date(2026, 2, 23),
+    end: dt.date = dt.date(2026, 3, 2),
+) -> DataFrame:
+    """Per cluster, the estimated numbers of commands that vanished, appeared or stayed from one week to the next."""
+    path = fresh_dir(spark, "command-sets")
+    TO.append_command_sets(log_of(spark, tables), path)
+    return TO.command_turnover(TO.read_command_sets(spark, path), first_day, change, end)
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -549,6 +566,28 @@ def merge_landed(spark: SparkSession, tables: str, table: str) -> DataFrame:
     return inserted
 
 
+def id_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per shard and life of its id counter, the id ranges that log table, archive and landing hold, and those lost."""
+    landed = NZ.label_clusters(CR.new_entries(snapshots_of(spark, tables), payload=["polled_at"]), registry_of(spark, tables))
+    landed = landed.select(F.col("redis_host").alias("RedisHost"), F.col("node").alias("Node"), F.col("id").alias("SlowlogId"),
+                           F.col("polled_at").alias("ExportedAt"))
+    archived = AR.records_to_log_rows(archive_of(spark, tables)[0], keep_position=False)
+    return CV.id_coverage(log_of(spark, tables), archived, landed)
+
+
+def log_clustering(spark: SparkSession, tables: str) -> DataFrame:
+    """The log table rewritten so that a cluster's hour lies in few files of its day, and read back.
+
+    The share of files that such a query opens is written beside the table, per day.
+    """
+    use_utc(spark)
+    path, index = fresh_dir(spark, "clustered-log"), fresh_dir(spark, "clustered-log-files")
+    LL.write_clustered(read_log(spark, tables), path)
+    LL.index_files(spark, path, index)
+    LL.opened_share(LL.read_file_index(spark, index)).coalesce(1).write.parquet(fresh_dir(spark, "clustered-log-opened"))
+    return LT.read_log_table(spark, path).select(*LOG_COLUMNS)
+
+
 def ingest_to_report(spark: SparkSession, tables: str) -> DataFrame:
     """One full cycle: landed entries merged into a log table, then its last 24 hours by cluster."""
     path = fresh_dir(spark, "log-table")
@@ -686,3 +725,11 @@ def stream_duration_trend(spark: SparkSession, tables: str) -> DataFrame:
     chk = fresh_dir(spark, "stream-duration-trend-checkpoint")
     ST.start_trend(ST.live_mean_durations(log), out, chk).awaitTermination()
     return ST.read_trend(spark, out, "ClusterName string, TimeGenerated timestamp, AvgDuration_ms double")
+
+
+def stream_hot_commands(spark: SparkSession, tables: str) -> DataFrame:
+    """The log rows replayed as a stream; the 20 most frequent full commands, from a bounded summary."""
+    use_utc(spark)
+    out, chk = fresh_dir(spark, "hot-commands"), fresh_dir(spark, "hot-commands-checkpoint")
+    HC.start_hot_commands(ST.log_stream(spark, table_path(tables, "slow_log")), out, chk).awaitTermination()
+    return HC.hot_commands(spark, out)

@@ -175,6 +175,29 @@ KEYWORD_INDEX = T.StructType(
     ]
 )
 
+# Stored sets of commands: a sketch per cluster and day.
+COMMAND_SETS = T.StructType(
+    [
+        T.StructField("ClusterName", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("commands", T.BinaryType()),
+    ]
+)
+
+# Counters of the most frequent full commands.
+COMMAND_COUNTS = T.StructType([T.StructField("Command", T.StringType()), T.StructField("Count", T.LongType())])
+
+# Which files of the clustered log table hold rows of a cluster and hour.
+FILE_INDEX = T.StructType(
+    [
+        T.StructField("event_date", T.DateType()),
+        T.StructField("ClusterName", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("entries", T.LongType()),
+    ]
+)
+
 # Snapshots that also carry the server's own log length and start time.
 UPGRADE_SNAPSHOT = T.StructType(
     SNAPSHOT.fields
