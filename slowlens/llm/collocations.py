@@ -9,6 +9,7 @@ phrases are recognised by short codes, so that only frequent ones are written ou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +58,12 @@ class _Shard:
     """Texts of one language as word numbers."""
 
     def __init__(self):
-        self.numbers, self.parts = _Numbers({b".": 0}), []
+        self.numbers, self.parts, self.size = _Numbers({b".": 0}), [], 0
 
     def add(self, text: bytes) -> int:
         words = text.translate(_LETTERS).replace(b".", b" . ").split()
         self.parts += [np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
+        self.size += len(words)
         return len(words)
 
     def row(self, shard: int, lang: str) -> pa.RecordBatch:
@@ -84,20 +86,26 @@ def _slices(text: bytes) -> Iterator[bytes]:
 
 
 def word_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The texts as shards of one language each: their distinct words, and the text as packed word numbers."""
+    """The texts as shards of one language each: their distinct words, and the text as packed word numbers.
+
+    A task holds up to twice the words of a shard. When they are reached, the longest shard is written, so that each
+    language gets few long shards, and a frequent phrase is counted in few of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, _Shard] = {}
-        first, done, size = TaskContext.get().partitionId() << 32, 0, 0
+        numbers, size = count(TaskContext.get().partitionId() << 32), 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 for part in _slices(text.as_py()):
-                    size += held.setdefault(lang, _Shard()).add(part)
-                    if size >= shard_words:
-                        yield from (shard.row(first + done + i, lang) for i, (lang, shard) in enumerate(held.items()))
-                        done, size = done + len(held), 0
-                        held.clear()
-        yield from (shard.row(first + done + i, lang) for i, (lang, shard) in enumerate(held.items()))
+                    shard = held.setdefault(lang, _Shard())
+                    size += shard.add(part)
+                    if shard.size < shard_words and size < 2 * shard_words:
+                        continue
+                    longest = max(held, key=lambda name: held[name].size)
+                    size -= held[longest].size
+                    yield held.pop(longest).row(next(numbers), longest)
+        yield from (shard.row(next(numbers), lang) for lang, shard in held.items())
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
