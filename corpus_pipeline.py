@@ -16,6 +16,7 @@ from slowlens.llm.mixing import mix_documents
 from slowlens.llm.near_text import near_duplicates
 from slowlens.llm.packing import pack, word_tokenizer
 from slowlens.llm.surrogates import replace_personal_data
+from slowlens.operators.normalize import join_dimension
 from slowlens.session import cut_lineage
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -38,8 +39,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     members = repeats.unionByName(repeats.select(F.col("component_id").alias("_row"), "component_id").distinct())
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_row"))
     first = members.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    dropped = members.join(first.select("_row"), "_row", "left_anti").select("_row")
-    return docs.join(dropped, "_row", "left_anti").select(*COLUMNS)
+    dropped = cut_lineage(members.join(first.select("_row"), "_row", "left_anti").select("_row"), "dropped")
+    # Sent to all tasks up to a number of rows, so that texts are not shuffled.
+    return join_dimension(docs, dropped, "_row", "left_anti").select(*COLUMNS)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
