@@ -26,7 +26,7 @@ import sys
 import datetime as dt
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import Any, Protocol
 
 import pandas as pd
@@ -82,13 +82,13 @@ def _settings_json(row: dict) -> str:
     return json.dumps({k: _plain(v) for k, v in row.items()})
 
 
-def _discover(connect: Callable[[dict], SlowlogClient]):
+def _discover(connect: Callable[[dict], SlowlogClient], discovery_settings: Collection[str]):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:
             out = []
             for row in pdf.to_dict("records"):
-                settings = _settings_json(row)
-                row = json.loads(settings)
+                row = json.loads(_settings_json(row))
+                settings = json.dumps({k: v for k, v in row.items() if k not in discovery_settings})
                 if row.get("policy") != SHARDED_POLICY:
                     out.append((row["endpoint"], "", row["batch_size"], settings, None, None))
                     continue
@@ -162,6 +162,7 @@ def collect(
     poll_seq: int,
     shard_partitions: int | None = None,
     shard_settings: DataFrame | None = None,
+    discovery_settings: Collection[str] = (),
 ) -> DataFrame:
     """One poll of every valid registry entry, as snapshot rows.
 
@@ -170,8 +171,10 @@ def collect(
     ``connect`` needs. An endpoint that several entries name is polled once, with the
     settings of the least deployment and then ordinal. ``shard_settings``, one
     row of ``endpoint``, ``node`` and a text ``shard``, holds what only one
-    shard's client needs (as ``shard`` among its settings). ``landed_at`` is
-    left null for the landing step to set.
+    shard's client needs (as ``shard`` among its settings). The registry columns
+    named in ``discovery_settings`` are given to the client that lists the
+    shards, but not repeated for each shard. ``landed_at`` is left null for the
+    landing step to set.
     """
     n = shard_partitions or registry.sparkSession.sparkContext.defaultParallelism
     # Spread before discovery: the registry is small and often comes as one partition.
@@ -179,7 +182,7 @@ def collect(
     chosen = F.min_by(F.struct(*registry.columns), F.struct("deployment", "ordinal")).alias("_chosen")
     clusters = clusters.groupBy("endpoint").agg(chosen).select("_chosen.*")
     clusters = clusters.withColumn("batch_size", F.coalesce(F.col("batch_size"), F.lit(128)))
-    shards = clusters.mapInPandas(_discover(connect), SHARDS)
+    shards = clusters.mapInPandas(_discover(connect, frozenset(discovery_settings)), SHARDS)
     if shard_settings is not None:
         shards = shards.join(shard_settings.select("endpoint", "node", "shard"), ["endpoint", "node"], "left")
     spread = shards.repartition(n, "endpoint", "node")
