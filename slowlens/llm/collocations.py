@@ -1,13 +1,14 @@
 """Collocations: phrases whose words occur together far more often than their parts would by chance.
 
 The corpus is cut into shards, each with an index of its own, and the counts of
-all shards are added up. Only word pairs that are frequent in the whole corpus
+all shards are added up, first within bundles of shards. Only word pairs that are frequent in the whole corpus
 are indexed, as no phrase is more frequent than the pairs in it. Rare words and
 phrases are recognised by short codes, so that only frequent ones are written out.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import count
 
@@ -24,6 +25,10 @@ from slowlens.session import cut_lineage
 
 #: Words of one shard, about.
 SHARD_WORDS = 1 << 21
+#: Tasks whose shards go into one bundle, and shards of each language from each of them.
+BUNDLE_TASKS, BUNDLE_SHARDS = 8, 2
+#: Rows of a bundle that are added up before they are given out.
+BUNDLE_ROWS = 1 << 20
 #: Bytes of text that are split into words at a time.
 SLICE_BYTES = 1 << 20
 #: Rows in one batch of results.
@@ -66,11 +71,12 @@ class _Shard:
         self.size += len(words)
         return len(words)
 
-    def row(self, shard: int, lang: str) -> pa.RecordBatch:
+    def row(self, shard: int, lang: str, bundle: int) -> pa.RecordBatch:
         words = pa.array([list(self.numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
         text = np.concatenate(self.parts)
         return pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([lang]), words, pa.array([_pack(text)], pa.binary()),
-                                           pa.array([len(text)], pa.int64())], ["shard", "lang", "words", "text", "size"])
+                                           pa.array([len(text)], pa.int64()), pa.array([bundle], pa.int64())],
+                                          ["shard", "lang", "words", "text", "size", "bundle"])
 
 
 def _slices(text: bytes) -> Iterator[bytes]:
@@ -89,12 +95,21 @@ def word_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """The texts as shards of one language each: their distinct words, and the text as packed word numbers.
 
     A task holds up to twice the words of a shard. When they are reached, the longest shard is written, so that each
-    language gets few long shards, and a frequent phrase is counted in few of them.
+    language gets few long shards, and a frequent phrase is counted in few of them. Shards of one language with the
+    same number of a ``bundle`` are counted together later on.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, _Shard] = {}
-        numbers, size = count(TaskContext.get().partitionId() << 32), 0
+        written: Counter[str] = Counter()
+        task, size = TaskContext.get().partitionId(), 0
+        numbers = count(task << 32)
+
+        def row(lang: str) -> pa.RecordBatch:
+            bundle = (task // BUNDLE_TASKS << 32) + written[lang] // BUNDLE_SHARDS
+            written[lang] += 1
+            return held.pop(lang).row(next(numbers), lang, bundle)
+
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 for part in _slices(text.as_py()):
@@ -104,12 +119,12 @@ def word_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
                         continue
                     longest = max(held, key=lambda name: held[name].size)
                     size -= held[longest].size
-                    yield held.pop(longest).row(next(numbers), longest)
-        yield from (shard.row(next(numbers), lang) for lang, shard in held.items())
+                    yield row(longest)
+        yield from map(row, list(held))
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(run, "shard long, lang string, words array<string>, text binary, size long")
+    return texts.mapInArrow(run, "shard long, lang string, words array<string>, text binary, size long, bundle long")
 
 
 def _hashes(lang: str, words: pa.Array) -> tuple[np.ndarray, np.uint64]:
@@ -144,19 +159,19 @@ def _phrase_codes(lang: str, words: pa.Array, phrases: np.ndarray, blocks: int)
     return _code(mixed, blocks)
 
 
-def _packed(shard: int, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Codes and counts of one shard, a row for each block."""
+def _packed(owner: int, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Codes and counts of one shard, a row for each block. The owner is the shard or its bundle."""
     order = np.argsort(codes)
     codes, counts = codes[order], counts[order]
     block = codes >> 32
     starts = np.flatnonzero(np.diff(block, prepend=-1))
     ends = np.append(starts[1:], len(codes))[: len(starts)]
     columns = [[c[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] for c in (codes.astype(np.uint32), counts.astype(np.int32))]
-    return pa.RecordBatch.from_arrays([pa.array(block[starts]), pa.array(np.full(len(starts), shard)),
-                                       *[pa.array(c, pa.binary()) for c in columns]], ["block", "shard", "codes", "counts"])
+    return pa.RecordBatch.from_arrays([pa.array(block[starts]), pa.array(np.full(len(starts), owner)),
+                                       *[pa.array(c, pa.binary()) for c in columns]], ["block", "owner", "codes", "counts"])
 
 
-_PACKED = "block long, shard long, codes binary, counts binary"
+_PACKED = "block long, owner long, codes binary, counts binary"
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -167,7 +182,7 @@ def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def frequent_codes(packed: DataFrame, least: int) -> DataFrame:
-    """For each shard, those of its codes that count at least ``least`` in all shards together.
+    """For each owner, those of its codes that count at least ``least`` in all shards together.
 
     Where two words or phrases have the same code, a rare one may be let through, which only costs some work later on.
     A block of codes gets each of them once from each shard, so no frequent one fills a task.
@@ -177,12 +192,16 @@ def frequent_codes(packed: DataFrame, least: int) -> DataFrame:
         codes, counts = ([np.frombuffer(v.as_buffer(), kind) for v in rows[c]] for c, kind in (("codes", np.uint32), ("counts", np.int32)))
         known, place = np.unique(np.concatenate(codes), return_inverse=True)
         frequent = known[np.bincount(place, weights=np.concatenate(counts)) >= least]
-        found = [c[np.isin(c, frequent)].astype(np.int64) + (b << 32) for c, b in zip(codes, rows["block"].to_pylist(), strict=True)]
-        return pa.table({"shard": rows["shard"], "codes": pa.array(found, pa.list_(pa.int64()))})
-
-    chosen = packed.groupBy("block").applyInArrow(choose, "shard long, codes array<long>")
+        owned: dict[int, list[np.ndarray]] = {}
+        for owner, c in zip(rows["owner"].to_pylist(), codes, strict=True):
+            owned.setdefault(owner, []).append(c[np.isin(c, frequent)])
+        block = rows["block"][0].as_py() << 32
+        found = [np.unique(np.concatenate(c)).astype(np.int64) + block for c in owned.values()]
+        return pa.table({"owner": pa.array(list(owned), pa.int64()), "codes": pa.array(found, pa.list_(pa.int64()))})
+
+    chosen = packed.groupBy("block").applyInArrow(choose, "owner long, codes array<long>")
     # The codes grow with the corpus, so they are never sent to all tasks.
-    return chosen.groupBy("shard").agg(F.flatten(F.collect_list("codes")).alias("codes")).hint("merge")
+    return chosen.groupBy("owner").agg(F.flatten(F.collect_list("codes")).alias("codes")).hint("merge")
 
 
 def word_and_pair_codes(shards: DataFrame, blocks: int) -> DataFrame:
@@ -205,7 +224,7 @@ def frequent_runs(shards: DataFrame, blocks: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, lang, words, text, frequent in _shard_rows(batches):
+        for bundle, lang, words, text, frequent in _shard_rows(batches):
             codes = frequent.values.to_numpy() if frequent.is_valid else np.empty(0, np.int64)
             single, pairs = _codes(lang, words, text, blocks)
             counts = np.bincount(text, minlength=len(words))
@@ -214,12 +233,13 @@ def frequent_runs(shards: DataFrame, blocks: int) -> DataFrame:
             kept = np.concatenate([[True], np.isin(single, codes)])
             kept[runs] = True
             numbers = np.cumsum(kept) - 1
-            columns = [pa.array([shard]), pa.array([lang]), pa.array([words.filter(pa.array(kept)).to_pylist()], pa.list_(pa.string())),
+            columns = [pa.array([bundle]), pa.array([lang]), pa.array([words.filter(pa.array(kept)).to_pylist()], pa.list_(pa.string())),
                        pa.array([_pack(numbers[runs])], pa.binary()), pa.array([counts[kept]], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "words", "text", "counts"])
+            yield pa.RecordBatch.from_arrays(columns, ["bundle", "lang", "words", "text", "counts"])
 
-    return shards.select("shard", "lang", "words", "text", "codes").mapInArrow(
-        run, "shard long, lang string, words array<string>, text binary, counts array<long>")
+    # Bundles of different languages get different numbers.
+    return shards.select(F.xxhash64("lang", "bundle"), "lang", "words", "text", "codes").mapInArrow(
+        run, "bundle long, lang string, words array<string>, text binary, counts array<long>")
 
 
 class WordIndex:
@@ -295,45 +315,65 @@ def long_phrase_codes(runs: DataFrame, longest: int, blocks: int) -> DataFrame:
     """The codes of all phrases of three and more words, with their counts in each shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, lang, words, text in _shard_rows(batches):
+        for bundle, lang, words, text in _shard_rows(batches):
             found = [(_phrase_codes(lang, words, phrases, blocks), counts) for phrases, counts, *_ in phrases_of(text, longest) if phrases.shape[1] > 2]
             if found:
-                yield _packed(shard, *[np.concatenate(column) for column in zip(*found, strict=True)])
+                yield _packed(bundle, *[np.concatenate(column) for column in zip(*found, strict=True)])
 
-    return runs.select("shard", "lang", "words", "text").mapInArrow(run, _PACKED)
+    return runs.select("bundle", "lang", "words", "text").mapInArrow(run, _PACKED)
+
+
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    """One row for each phrase, with its neighbour on a side if all parts have the same one there."""
+    every = pc.CountOptions(mode="all")
+    sides = [(side, *how) for side in ("before", "after") for how in (("min",), ("count_distinct", every))]
+    total = pa.concat_tables(parts).group_by(["phrase", "length"]).aggregate([("n", "sum"), *sides]).combine_chunks()
+    only = {side: pc.if_else(pc.equal(total[f"{side}_count_distinct"], 1), total[f"{side}_min"], None) for side in ("before", "after")}
+    return pa.table({"phrase": total["phrase"], "length": total["length"], "n": total["n_sum"], **only})
 
 
 def phrase_counts(runs: DataFrame, longest: int, blocks: int) -> DataFrame:
-    """Phrases of each shard with their counts and their only left and right neighbours.
+    """Phrases of each bundle of shards with their counts and their only left and right neighbours.
 
-    ``runs`` also has the frequent ``codes`` of each shard's long phrases. A phrase of no words stands for all words of a shard.
+    ``runs`` also has the frequent ``codes`` of each bundle's long phrases, and has the shards of a bundle one after the
+    other. A phrase of no words stands for all words.
     """
-    names = ["lang", "phrase", "length", "n", "before", "after"]
 
-    def rows(lang: str, phrases: pa.Array, length: int, counts: np.ndarray, before: pa.Array, after: pa.Array):
-        for at in range(0, len(phrases), BATCH_ROWS):
-            part = [c[at : at + BATCH_ROWS] for c in (phrases, pa.array(counts, pa.int64()), before, after)]
-            same = [pa.array([v] * len(part[0]), kind) for v, kind in ((lang, pa.string()), (length, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([same[0], part[0], same[1], *part[1:]], names)
+    def table(phrases: pa.Array, length: int, counts: np.ndarray, before: pa.Array, after: pa.Array) -> pa.Table:
+        return pa.table({"phrase": phrases, "length": pa.array(np.full(len(phrases), length, np.int32)), "n": pa.array(counts, pa.int64()),
+                         "before": before, "after": after})
+
+    def tables(lang: str, words: pa.Array, text: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> Iterator[pa.Table]:
+        none = pa.nulls(len(words), pa.string())
+        yield table(pa.array([""]), 0, counts[:1], none[:1], none[:1])
+        yield table(words[1:], 1, counts[1:], none[1:], none[1:])
+        beside = pa.concat_arrays([pa.nulls(1, pa.string()), words[1:]])
+        for found in phrases_of(text, longest):
+            if found[0].shape[1] > 2:
+                chosen = np.isin(_phrase_codes(lang, words, found[0], blocks), codes)
+                found = [column[chosen] for column in found]
+            phrases, counts, before, after = found
+            if len(phrases):
+                joined = pc.binary_join_element_wise(*[words.take(pa.array(w)) for w in phrases.T], " ")
+                yield table(joined, phrases.shape[1], counts, beside.take(pa.array(before)), beside.take(pa.array(after)))
+
+    def rows(lang: str, total: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in total.combine_chunks().to_batches(BATCH_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(batch), pa.string()), *batch.columns], ["lang", *batch.schema.names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lang, words, text, counts, frequent in _shard_rows(batches):
-            counts = counts.values.to_numpy()
-            none = pa.nulls(len(words), pa.string())
-            yield from rows(lang, pa.array([""]), 0, counts[:1], none[:1], none[:1])
-            yield from rows(lang, words[1:], 1, counts[1:], none[1:], none[1:])
+        held, last = None, None
+        for bundle, lang, words, text, counts, frequent in _shard_rows(batches):
+            if held and ((bundle, lang) != last or len(held) > BUNDLE_ROWS):
+                yield from rows(last[1], held)
+                held = None
             codes = frequent.values.to_numpy() if frequent.is_valid else np.empty(0, np.int64)
-            beside = pa.concat_arrays([pa.nulls(1, pa.string()), words[1:]])
-            for found in phrases_of(text, longest):
-                if found[0].shape[1] > 2:
-                    chosen = np.isin(_phrase_codes(lang, words, found[0], blocks), codes)
-                    found = [column[chosen] for column in found]
-                phrases, counts, before, after = found
-                if len(phrases):
-                    joined = pc.binary_join_element_wise(*[words.take(pa.array(w)) for w in phrases.T], " ")
-                    yield from rows(lang, joined, phrases.shape[1], counts, beside.take(pa.array(before)), beside.take(pa.array(after)))
-
-    return runs.select("shard", "lang", "words", "text", "counts", "codes").mapInArrow(
+            found = list(tables(lang, words, text, counts.values.to_numpy(), codes))
+            held, last = _added_up([held, *found] if held else found), (bundle, lang)
+        if held:
+            yield from rows(last[1], held)
+
+    return runs.select("bundle", "lang", "words", "text", "counts", "codes").mapInArrow(
         run, "lang string, phrase string, length int, n long, before string, after string")
 
 
@@ -346,8 +386,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shard_
     shards = cut_lineage(word_shards(docs, shard_words), "shards")
     blocks = (shards.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS + 1
     pairs = frequent_codes(word_and_pair_codes(shards, blocks), least)
-    runs = cut_lineage(frequent_runs(shards.join(pairs, "shard", "left"), blocks), "runs")
-    counts = phrase_counts(runs.join(frequent_codes(long_phrase_codes(runs, longest, blocks), least), "shard", "left"), longest, blocks)
+    runs = cut_lineage(frequent_runs(shards.join(pairs.withColumnRenamed("owner", "shard"), "shard", "left"), blocks), "runs")
+    long = frequent_codes(long_phrase_codes(runs, longest, blocks), least).withColumnRenamed("owner", "bundle")
+    counts = phrase_counts(runs.join(long, "bundle", "left"), longest, blocks)
 
     def same(side: str) -> Column:
         return (F.count(side) == F.count("*")) & (F.min(side) == F.max(side))

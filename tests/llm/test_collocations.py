@@ -3,8 +3,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from slowlens.llm import collocations as mining
 from slowlens.llm.collocations import collocations, phrases_of
 
 SCHEMA = "lang string, text string, phrase string"
@@ -74,3 +76,31 @@ def test_phrases_of_a_text_and_their_neighbours():
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_shards_of_a_bundle_give_each_phrase_once(spark, monkeypatch):
+    given = []
+    counts = mining.phrase_counts
+    monkeypatch.setattr(mining, "phrase_counts", lambda *args: given.append(counts(*args)) or given[-1])
+    # Made-up texts, the same in each of eight tasks.
+    docs = spark.range(8, numPartitions=8).select(F.lit("en").alias("lang"), F.lit("one two three, one two. " * 50).alias("text"))
+    found = {r.phrase: r.n for r in mining.frequent_phrases(docs).collect()}
+    assert found == {"": 2000, "one": 800, "two": 800, "three": 400, "one two": 800, "two three": 400, "one two three": 400}
+    assert given[0].count() == len(found)
+
+
+def test_many_phrases_are_added_up_with_their_neighbours():
+    rng = random.Random(3)
+    rows = [(f"phrase {rng.randrange(90_000)}", 2, 1, rng.choice(["a", "a", "a", None, "b"]), rng.choice(["é", "é", "é", "é", "x"])) for _ in range(200_000)]
+    names = ["phrase", "length", "n", "before", "after"]
+    parts = [pa.table(dict(zip(names, map(list, zip(*rows[at::3])))), pa.schema(
+        [("phrase", pa.string()), ("length", pa.int32()), ("n", pa.int64()), ("before", pa.string()), ("after", pa.string())])) for at in range(3)]
+    sides = {}
+    for phrase, _, _, before, after in rows:
+        sides.setdefault(phrase, []).append((before, after))
+    total = mining._added_up(parts)
+    assert total.column_names == names and len(total) == len(sides)
+    for row in total.to_pylist():
+        before, after = map(set, zip(*sides[row["phrase"]]))
+        assert row["n"] == len(sides[row["phrase"]])
+        assert (row["before"], row["after"]) == tuple(min(s) if len(s) == 1 else None for s in (before, after))
