poll_summary: compare copies of a row by a digest instead of its texts

Symptom: poll_summary shuffled 167 MB to summarize 40 MB of landed snapshots (1.92 million rows), with every command and client text in it.
Evidence: Telling copies apart grouped the rows by all their columns, so texts that no line shows were sent along; a greatest error text then made Spark sort all rows.
Fix: A 128-bit digest stands for the columns that are only compared, and rows are grouped by error before the greatest one is taken, so only a few lines are sorted.
Effect: at 1 GB of input CPU 296 -> 227 s, shuffle 2.57 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 377 MB; at 6 GB of input CPU 1426 -> 729 s, shuffle 18.37 -> 10.34 GB, spill 7.82 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 289 -> 213 s, shuffle 2.57 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 377 MB.

@@ -80,6 +80,16 @@ def decode_command(command: Column | str = "command") -> Column:
     return F.coalesce(F.make_valid_utf8(col_(command).cast("string")), F.lit(""))
 
 
+def digest(*columns: str) -> list[Column]:
+    """Two 64-bit hashes that stand for the values of ``columns`` where rows are only compared, not shown.
+
+    Rows are equal in ``columns`` exactly when both hashes are; 128 bits leave no chance of a mix-up among the few
+    rows that are equal in all else. Hashing skips nulls, so each value goes with a mark for whether it is there.
+    """
+    values = [v for c in columns for v in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(i), *values).alias(f"_digest_{i}") for i in range(2)]
+
+
 def one_json_value(text: Column | str) -> Column:
     """The text if it is exactly one JSON value, else null.
 

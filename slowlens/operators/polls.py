@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slowlens.functions.columns import digest
 from slowlens.operators.cursor_rule import POLL, SHARD, distinct_rows, new_entries, rows_by_poll, successful
 from slowlens.schemas import ENTRY_COLUMNS
 
@@ -42,14 +43,27 @@ def newest_per_poll(snapshots: DataFrame, n: int = DEFAULT_BATCH_SIZE) -> DataFr
 
 
 def poll_summary(snapshots: DataFrame) -> DataFrame:
-    """One line per landed poll of each shard, failed ones included."""
-    rows = distinct_rows(snapshots)
-    return rows.groupBy(*POLL).agg(
+    """One line per landed poll of each shard, failed ones included.
+
+    Commands, clients and the other columns that no line shows only matter for telling copies of a row from other
+    rows, so a digest stands for them in the shuffle.
+    """
+    shown = [*POLL, "polled_at", "landed_at", "id", "error"]
+    rows = distinct_rows(snapshots.select(*shown, *digest(*[c for c in snapshots.columns if c not in shown])))
+    # The greatest of texts is found by sorting. Grouped by error first, only a line or two per poll are sorted.
+    by_error = rows.groupBy(*POLL, "error").agg(
         F.min("polled_at").alias("polled_at"),
         F.min("landed_at").alias("landed_at"),
         F.count("id").alias("entries"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
+    )
+    return by_error.groupBy(*POLL).agg(
+        F.min("polled_at").alias("polled_at"),
+        F.min("landed_at").alias("landed_at"),
+        F.sum("entries").alias("entries"),
+        F.min("min_id").alias("min_id"),
+        F.max("max_id").alias("max_id"),
         F.max(F.col("error").isNotNull()).alias("failed"),
         F.max("error").alias("error"),
     )

@@ -1,10 +1,13 @@
 """Snapshot and cursor-rule queries against DuckDB statements and a sequential model."""
 
+import datetime as dt
+
 import pytest
 
 from slowlens import jobs
 from slowlens.operators import cursor_rule as CR
 from slowlens.operators import polls as PL
+from slowlens.schemas import SNAPSHOT
 
 import model
 from compare import assert_same, duck
@@ -30,6 +33,26 @@ def test_snapshot_query_matches_sql(spark, request, name, tables_fixture):
     assert_same(getattr(jobs, name)(spark, tables), duck(tables), SQL[name])
 
 
+def test_poll_summary_counts_rows_that_differ_anywhere(spark):
+    """Copies count once; rows of one id that differ in any column, or hold a value in another one, count each."""
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    row = ("h:1", None, 1, at, at, 7, 5, 5, b"GET k", "x", None, None)
+    others = [(*row[:9], None, "x", None), (*row[:9], None, None, None), (*row[:9], "", None, None), (*row[:8], None, "x", None, None),
+              (*row[:6], None, 5, *row[8:]), (*row[:6], 5, None, *row[8:])]
+    idless = [(*row[:5], None, None, None, None, None, None, e) for e in ("lost", "timeout", "timeout")]
+    landed = spark.createDataFrame([row, row, *others, *others[:3], *idless], SNAPSHOT)
+    (got,) = PL.poll_summary(landed).collect()
+    assert (got.node, got.entries, got.min_id, got.max_id, got.failed, got.error) == (None, 7, 7, 7, True, "timeout")
+    assert PL.poll_summary(landed.limit(0)).isEmpty()
+
+
+def test_poll_summary_does_not_shuffle_commands(spark, sf_tiny):
+    plan = jobs.poll_summary(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line]
+    # The aggregate next to the scan reads the commands to hash them; nothing passes them on.
+    assert grouped and not any(text in line for line in grouped for text in ("command#", "client_addr#", "client_name#"))
+
+
 def _keys(rows):
     return sorted((r["endpoint"], r["node"], r["poll_seq"], r["id"]) for r in rows)
 
