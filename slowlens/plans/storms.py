slow_storms: find storms in one pass over the log, without its commands

Symptom: slow_storms shuffled 192 MB to search 30 MB of log (0.72 million rows) and read the log twice.
Evidence: Telling repeats apart sent whole command texts, linking blocks of time joined the entries with a table made from the same entries again, and calm entries were only dropped in the last step.
Fix: A digest stands for what a storm does not show; entries with too few others around them are dropped where each hour is put in order; a window over the few rows left links the hours instead of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 413 -> 268 s, shuffle 2.27 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.23 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 152 MB; at 6 GB of input CPU 1334 -> 712 s, shuffle 14.06 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.36 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 435 -> 264 s, shuffle 2.32 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 152 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowlens.functions.columns import MICROS_PER_SECOND, verb
@@ -13,42 +13,49 @@ SHARD = ["RedisHost", "Node"]
 BLOCK_S = 3600
 
 
+def with_run_start(rows: DataFrame, within: list[str], first: str, last: str, gap: int) -> DataFrame:
+    """Add ``_run``, the start of the run that a row belongs to among the rows equal in ``within``.
+
+    A row lasts from ``first`` to ``last``, and a run opens more than ``gap`` after all that began earlier.
+    """
+    in_order = Window.partitionBy(*within).orderBy(first)
+    before = F.max(last).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opened = rows.withColumn("_opens", F.when(before.isNull() | (F.col(first) - before > gap), F.col(first)))
+    return opened.withColumn("_run", F.max("_opens").over(in_order)).drop("_opens")
+
+
 def slow_storms(log: DataFrame, gap_s: int = 10, least_entries: int = 10, block_s: int = BLOCK_S) -> DataFrame:
     """Longest runs of at least ``least_entries`` entries, each at most ``gap_s`` after the one before.
 
     Repeated deliveries count once, and entries without a start time (1970-01-01)
-    are left out. Entries are first counted per shard, time and verb. Gaps are
-    then found within blocks of time, and one row per block links each block to
-    those before it, so a busy shard's history is spread over its blocks and a
-    storm may cross any of them.
+    are left out. Runs are first found within blocks of time, so a busy shard's
+    history is spread over its blocks. Entries with too few others around them
+    for a storm are dropped there. Runs that reach the edge of a block are then
+    linked across blocks, so a storm may cross any of them.
     """
-    entries = compact_log(log).where(F.unix_micros("TimeGenerated") != 0)
-    at = F.unix_micros("TimeGenerated")
-    counted = (
-        entries.select(*SHARD, at.alias("_at"), verb().alias("_verb"), "Duration_us")
-        .groupBy(*SHARD, "_at", "_verb")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("Duration_us").alias("_sum"), F.max("Duration_us").alias("_max"))
-        .withColumn("_block", F.floor(F.col("_at") / F.lit(block_s * MICROS_PER_SECOND)).cast("long"))
-    )
-    gap = gap_s * MICROS_PER_SECOND
-    inside = Window.partitionBy(*SHARD, "_block").orderBy("_at")
-    opens = F.when(F.col("_at") - F.lag("_at").over(inside) > gap, F.col("_at"))
-    # Equal times share a frame, so all of them see the storm that one of them opens.
-    marked = counted.withColumn("_opens", opens).withColumn("_start", F.max("_opens").over(inside))
+    gap, block = gap_s * MICROS_PER_SECOND, block_s * MICROS_PER_SECOND
+    entries = compact_log(log, [*SHARD, F.unix_micros("TimeGenerated").alias("_at"), verb().alias("_verb"), "Duration_us"])
+    entries = entries.where((F.col("_at") != 0) & F.col("RedisHost").isNotNull())
+    entries = entries.withColumn("_block", F.col("_at") - F.pmod("_at", F.lit(block)))
+    runs = with_run_start(entries, [*SHARD, "_block"], "_at", "_at", gap)
 
-    across = Window.partitionBy(*SHARD).orderBy("_block")
-    blocks = marked.groupBy(*SHARD, "_block").agg(
-        F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.max("_opens").alias("_latest")
-    )
-    before = F.lag("_last").over(across)
-    blocks = blocks.withColumn("_lead", F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_first")))
-    # The storm that a block's first entries belong to: opened by them, or the latest one opened earlier.
-    earlier = F.max(F.coalesce("_latest", "_lead")).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select(*SHARD, "_block", F.coalesce("_lead", earlier).alias("_carried"))
+    def near_edge(time: str, reach: int) -> Column:
+        return (F.col(time) < F.col("_block") + reach) | (F.col(time) >= F.col("_block") + (block - reach))
 
-    storm = marked.join(blocks, [*SHARD, "_block"]).withColumn("_storm", F.coalesce("_start", "_carried"))
-    per_verb = storm.groupBy(*SHARD, "_storm", "_verb").agg(
-        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.max("_max").alias("_max"), F.max("_at").alias("_end")
+    # An entry of a storm has at least half of the others before it or at least half behind it, none far away.
+    half = least_entries // 2
+    in_order = Window.partitionBy(*SHARD, "_block").orderBy("_at")
+    crowded = (F.col("_at") - F.lag("_at", half).over(in_order) <= half * gap) | (F.lead("_at", half).over(in_order) - F.col("_at") <= half * gap)
+    runs = runs.withColumn("_crowded", crowded).where(F.col("_crowded") | near_edge("_at", half * gap))
+
+    # What can't go on in another block is a group of its own here, so a shard with many storms isn't ordered in one task.
+    alone = F.when(~(near_edge("_run", gap) | near_edge("_at", gap)), F.col("_run"))
+    parts = runs.groupBy(*SHARD, alone.alias("_alone"), F.col("_run").alias("_start"), "_verb").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("Duration_us").alias("_sum"), F.max("Duration_us").alias("_max"), F.max("_at").alias("_end")
+    )
+    linked = with_run_start(parts, [*SHARD, "_alone"], "_start", "_end", gap)
+    per_verb = linked.groupBy(*SHARD, F.col("_run").alias("_storm"), "_verb").agg(
+        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.max("_max").alias("_max"), F.max("_end").alias("_end")
     )
     found = per_verb.groupBy(*SHARD, "_storm").agg(
         F.max("_end").alias("_end"),

@@ -7,10 +7,10 @@ so whole days are pruned before any file is opened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowlens.functions.columns import event_date
+from slowlens.functions.columns import digest, event_date
 from slowlens.schemas import LOG_COLUMNS, LOG_PARTITIONED
 from slowlens.session import cut_lineage
 from slowlens.sources.tables import conform_log
@@ -50,17 +50,26 @@ def read_log_table_for_reports(spark: SparkSession, path: str) -> DataFrame:
     return conform_log(read_log_table(spark, path), keep_partition=True)
 
 
-def compact_log(log: DataFrame) -> DataFrame:
+def compact_log(log: DataFrame, shown: list[Column | str] | None = None) -> DataFrame:
     """One row per delivered entry: exact repeats and later re-sends collapse.
 
     Rows equal in every column but ``ExportedAt`` form a group that keeps the
     least ``ExportedAt``. A grouping with partial aggregation, so a batch sent
     many times is reduced before the shuffle. Running it again changes
     nothing.
+
+    A caller that needs little of an entry names it in ``shown``. The groups
+    stay the same, but a digest stands for their columns in the shuffle, and
+    the rows have only what is shown and ``ExportedAt``.
     """
     rows = conform_log(log)
     keys = [c for c in LOG_COLUMNS if c != "ExportedAt"]
-    return rows.groupBy(*keys).agg(F.min("ExportedAt").alias("ExportedAt")).select(*LOG_COLUMNS)
+    if shown is None:
+        return rows.groupBy(*keys).agg(F.min("ExportedAt").alias("ExportedAt")).select(*LOG_COLUMNS)
+    alike = digest(*keys)
+    rows = rows.select(*shown, "ExportedAt", *alike)
+    groups = rows.groupBy(*[c for c in rows.columns if c != "ExportedAt"]).agg(F.min("ExportedAt").alias("ExportedAt"))
+    return groups.select(*rows.columns[:-len(alike)])
 
 
 def compact_into(spark: SparkSession, source: str, target: str, dates: list | None = None) -> None:

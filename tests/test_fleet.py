@@ -1,6 +1,8 @@
 """Restarts, late polls, storms, presets and fleet health, against DuckDB statements and hand-built rows."""
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -67,6 +69,52 @@ def test_storms_do_not_depend_on_blocks(spark, block_s):
     assert (storm.ended_at - storm.started_at).total_seconds() == 110
 
 
+def storms_one_by_one(rows, gap_s=10, least=10):
+    """Storms of log rows found by walking over each shard's distinct entries in order of time."""
+    shards = defaultdict(list)
+    for at, _, us, _, command, host, _, node in sorted({r[:8] for r in rows if r[5] is not None}, key=lambda r: r[0]):
+        runs = shards[host, node]
+        if not runs or (at - runs[-1][-1][0]).total_seconds() > gap_s:
+            runs.append([])
+        runs[-1].append((at, us, command.split(" ")[0]))
+    found = []
+    for shard, runs in shards.items():
+        for run in (r for r in runs if len(r) >= least):
+            n, top = min((-k, v) for v, k in Counter(v for _, _, v in run).items())
+            us = [us for _, us, _ in run]
+            found.append((*shard, run[0][0], run[-1][0], len(run), sum(us) / 1000, max(us) / 1000, top, -n))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("block_s, least", [(1, 10), (45, 3), (300, 10), (3600, 10), (3600, 1)])
+def test_storms_equal_a_walk_over_the_entries(spark, block_s, least):
+    rng, start, rows = random.Random(block_s), dt.datetime(2026, 3, 1, 22, 50, tzinfo=UTC), []
+    for host, node in (("h", "a"), ("h", "b"), ("i", ""), (None, "a")):
+        at = start
+        for i in range(400):
+            at += dt.timedelta(seconds=rng.choice([0, 0, 3, 9, 10, 10, 10, 11 if rng.random() < 0.3 else 2, 300 if rng.random() < 0.2 else 1]))
+            us = rng.randrange(1, 9000)
+            row = (at, i % 50, us, us / 1000, rng.choice(["GET k", "GET l", "SET k", "DEL", " x"]), host, "c", node)
+            # Some entries are delivered again, at another time.
+            rows += [(*row, start + dt.timedelta(days=d)) for d in range(rng.choice([1, 1, 1, 3]))]
+    expected = storms_one_by_one(rows, least=least)
+    assert len(expected) > 5
+    got = SS.slow_storms(spark.createDataFrame(rows, LOG), least_entries=least, block_s=block_s).collect()
+    assert sorted((r[0], r[1], *[t.replace(tzinfo=UTC) for t in r[2:4]], *r[4:]) for r in got) == expected
+
+
+def test_storms_read_the_log_once_and_leave_commands_where_they_are(spark, sf_tiny):
+    plan = jobs.slow_storms(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert not any("Command#" in line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line)
+
+
+def test_compacting_for_a_few_columns_keeps_the_groups(spark, odd):
+    log = jobs.log_of(spark, odd)
+    few = ["RedisHost", "Duration_us", "ExportedAt"]
+    assert spark_rows(LT.compact_log(log, few[:2]).orderBy(*few)) == spark_rows(LT.compact_log(log).select(*few).orderBy(*few))
+
+
 def test_presets_without_recent_entries(spark):
     as_of = dt.datetime(2026, 3, 2, tzinfo=UTC)
     at = as_of - dt.timedelta(hours=30)
