id_coverage: shuffle export batches and entry ids once each

Symptom: id_coverage wrote 137 MB and read 138 MB of shuffles over 70 MB of input.
Evidence: Export batches were built twice, as two sides of a join filtered them differently, and the ids of each life were shuffled once to merge what the stores hold and again to find ranges.
Fix: Both sides of the join now filter alike, so Spark shares their shuffle, and the window that finds the ranges also merges what the stores hold of an id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 684 -> 557 s, shuffle 1.85 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.41 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 294 -> 239 MB; at 6 GB of input CPU 2194 -> 2029 s, shuffle 12.38 -> 8.11 GB, spill 0.85 -> 0.85 GB, read 3.25 -> 2.58 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 554 -> 741 MB; with hot keys, at 1 GB of input CPU 656 -> 589 s, shuffle 2.06 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 294 -> 277 MB.

@@ -40,7 +40,9 @@ def counter_lives(entries: DataFrame) -> DataFrame:
     A new life starts where a batch's highest id is below that of the batch before. Lives are counted within days and
     then carried over the days, so no task sorts a shard's whole history.
     """
-    batches = entries.groupBy(*SHARD, "ExportedAt").agg(F.max("id").alias("_top")).withColumn("_day", F.to_date("ExportedAt"))
+    # Batches are joined with their own days. Filtered as a join would do it, both sides read the same shuffled batches.
+    dated = entries.where(F.col("RedisHost").isNotNull() & F.col("Node").isNotNull() & F.to_date("ExportedAt").isNotNull())
+    batches = dated.groupBy(*SHARD, "ExportedAt").agg(F.max("id").alias("_top")).withColumn("_day", F.to_date("ExportedAt"))
     in_day = Window.partitionBy(*SHARD, "_day").orderBy("ExportedAt")
     fell = F.coalesce(F.col("_top") < F.lag("_top").over(in_day), F.lit(False)).cast("int")
     batches = batches.withColumn("_fell", fell).withColumn("_falls", F.sum("_fell").over(in_day))
@@ -58,13 +60,16 @@ def counter_lives(entries: DataFrame) -> DataFrame:
 def id_ranges(ids: DataFrame, per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """The longest ranges of successive ids that the same stores hold, and between them those that none holds.
 
-    ``ids`` has one row per id of a life. Ranges are built within blocks of ids first; only these ranges, not the ids, are
-    then ordered by life.
+    ``ids`` has a row for each time that stores hold an id of a life. Ranges are built within blocks of ids first; only
+    these ranges, not the ids, are then ordered by life.
     """
-    alike = Window.partitionBy(*LIFE, "_block", *STORES).orderBy("id")
+    in_block = Window.partitionBy(*LIFE, "_block").orderBy("id")
     runs = ids.withColumn("_block", F.floor(F.col("id") / F.lit(per_block)))
-    runs = runs.withColumn("_run", F.col("id") - F.row_number().over(alike)).groupBy(*LIFE, "_block", *STORES, "_run").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    runs = runs.withColumns({s: F.max(s).over(in_block.rangeBetween(0, 0)) for s in STORES})
+    follows = (F.col("id") - F.lag("id").over(in_block) <= 1) & F.struct(*STORES).eqNullSafe(F.lag(F.struct(*STORES)).over(in_block))
+    # Rows of one id share a frame, so all of them see the run that one of them begins.
+    runs = runs.withColumn("_begins", F.when(follows, 0).otherwise(1)).withColumn("_run", F.sum("_begins").over(in_block))
+    runs = runs.groupBy(*LIFE, "_block", *STORES, "_run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
 
     in_life = Window.partitionBy(*LIFE).orderBy("first_id")
     # The first life was under way when the capture began; all later ones begin with id 0.
@@ -84,5 +89,5 @@ def id_ranges(ids: DataFrame, per_block: int = IDS_PER_BLOCK) -> DataFrame:
 def id_coverage(table: DataFrame, archived: DataFrame, landed: DataFrame, per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """Per shard and life of its id counter, the id ranges that log table, archive and landing hold, and those lost."""
     entries = cut_lineage(captured_entries(table, archived, landed), "captured-entries")
-    ids = entries.join(counter_lives(entries), [*SHARD, "ExportedAt"]).groupBy(*LIFE, "id").agg(*[F.max(s).alias(s) for s in STORES])
+    ids = entries.join(counter_lives(entries), [*SHARD, "ExportedAt"]).select(*LIFE, "id", *STORES)
     return id_ranges(ids, per_block)

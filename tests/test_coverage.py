@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from slowlens import jobs
 from slowlens.plans import coverage as CV
@@ -82,3 +84,37 @@ def test_coverage_does_not_depend_on_blocks(spark, per_block):
 def test_coverage_of_nothing(spark):
     none = spark.createDataFrame([], LOG)
     assert CV.id_coverage(none, none, none).isEmpty()
+
+
+def test_coverage_of_rows_with_nulls(spark):
+    """Null ids of a life form one range of their own; rows without a host or an export time count nowhere."""
+    at = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    later = at + dt.timedelta(hours=1)
+    given = [[("h", None, at), ("h", None, later), ("h", 3, at), ("h", 4, at), ("h", 4, later), ("h", 1, later), (None, 1, at), ("h", 9, None)],
+             [("h", None, later), ("h", 4, at), ("g", None, at), ("g", 7, at)],
+             [("h", None, at), ("h", 6, at), ("h", 6, at), ("h", 2, later)]]
+    frames = [spark.createDataFrame([(at, i, 5, 0.005, "GET k", host, "c", "n", exported) for host, i, exported in rows], LOG) for rows in given]
+    assert {(r.RedisHost, *tuple(r)[2:]) for r in CV.id_coverage(*frames).collect()} == {
+        ("g", 0, 7, 7, False, True, False), ("h", 0, None, None, True, True, True), ("h", 0, 3, 3, True, False, False),
+        ("h", 0, 4, 4, True, True, False), ("h", 0, 5, 5, False, False, False), ("h", 0, 6, 6, False, False, True),
+        ("h", 1, 0, 0, False, False, False), ("h", 1, 1, 1, True, False, False), ("h", 1, 2, 2, False, False, True)}
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans that show before they run which shuffles they share."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_batches_are_shuffled_once(spark, sf_tiny, fixed_plans):
+    entries = jobs.log_of(spark, sf_tiny).select(*CV.SHARD, "ExportedAt", F.col("SlowlogId").alias("id"))
+    plan = CV.counter_lives(entries)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_ids_are_shuffled_once(spark, sf_tiny, fixed_plans):
+    plan = jobs.id_coverage(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    # Once lives are known, the ids are shuffled by block, and then only their ranges by life.
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*life#", plan)) == 2
