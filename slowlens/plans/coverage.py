id_coverage: let the rows of an often repeated id spill

Symptom: id_coverage ran out of memory where one id of a shard occurs very often: 16 million rows of one id failed on a 1 GB heap.
Evidence: The window that merges what the stores hold of an id slid along with the rows, and Spark keeps such a frame on the heap and cannot spill it.
Fix: The stores of an id are merged over a window of that id alone, which may spill and needs no further shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 684 -> 557 s, shuffle 1.85 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.41 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 294 -> 239 MB; at 6 GB of input CPU 2194 -> 2029 s, shuffle 12.38 -> 8.11 GB, spill 0.85 -> 0.85 GB, read 3.25 -> 2.58 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 554 -> 741 MB; with hot keys, at 1 GB of input CPU 656 -> 589 s, shuffle 2.06 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 294 -> 277 MB.

@@ -63,10 +63,12 @@ def id_ranges(ids: DataFrame, per_block: int = IDS_PER_BLOCK) -> DataFrame:
     ``ids`` has a row for each time that stores hold an id of a life. Ranges are built within blocks of ids first; only
     these ranges, not the ids, are then ordered by life.
     """
-    in_block = Window.partitionBy(*LIFE, "_block").orderBy("id")
+    in_block, of_one_id = Window.partitionBy(*LIFE, "_block").orderBy("id"), Window.partitionBy(*LIFE, "_block", "id")
     runs = ids.withColumn("_block", F.floor(F.col("id") / F.lit(per_block)))
-    runs = runs.withColumns({s: F.max(s).over(in_block.rangeBetween(0, 0)) for s in STORES})
-    follows = (F.col("id") - F.lag("id").over(in_block) <= 1) & F.struct(*STORES).eqNullSafe(F.lag(F.struct(*STORES)).over(in_block))
+    # The step to each id is taken first, which shuffles ids by block. What holds an id is then found without a shuffle, in
+    # a frame that may spill however often the id occurs.
+    runs = runs.withColumn("_step", F.col("id") - F.lag("id").over(in_block)).withColumns({s: F.max(s).over(of_one_id) for s in STORES})
+    follows = (F.col("_step") <= 1) & F.struct(*STORES).eqNullSafe(F.lag(F.struct(*STORES)).over(in_block))
     # Rows of one id share a frame, so all of them see the run that one of them begins.
     runs = runs.withColumn("_begins", F.when(follows, 0).otherwise(1)).withColumn("_run", F.sum("_begins").over(in_block))
     runs = runs.groupBy(*LIFE, "_block", *STORES, "_run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))

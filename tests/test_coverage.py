@@ -118,3 +118,10 @@ def test_ids_are_shuffled_once(spark, sf_tiny, fixed_plans):
     plan = jobs.id_coverage(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     # Once lives are known, the ids are shuffled by block, and then only their ranges by life.
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*life#", plan)) == 2
+
+
+def test_rows_of_an_id_may_spill(spark, sf_tiny, fixed_plans):
+    """Frames that slide along with the rows are kept on the heap, so an id that occurs very often would fill it."""
+    plan = jobs.id_coverage(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    frames = set(re.findall(r"specifiedwindowframe\((\w+, [^,]+, [^)]+\)?)\)", plan))
+    assert frames and not [f for f in frames if f.startswith("RangeFrame") and "unboundedpreceding" not in f]
